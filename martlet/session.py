@@ -7,8 +7,10 @@ that must survive the loss of an executor go under the folder named by
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -63,3 +66,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder path, unique to this call, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/martlet/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED_FLAG = "spark.martlet.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Jobs that run Python on executors (grouped pandas functions, file
+    decoders) need the package there. A cluster normally installs it on
+    every node; when it is not installed, the package is zipped on the
+    driver and distributed with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="martlet-pyfiles-"), "martlet.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
