@@ -116,3 +116,20 @@ def ingest_suppliers(spark, pattern, warehouse=None, decoder=None):
 def run_ingest_orders(spark, folder):
     """Land the order Parquet export of a landed folder as table ``order``."""
     return ingest_orders(spark, landed_path(folder, "order"))
+
+
+def ingest_new_order_item_files(spark, source, warehouse, checkpoint, once=True, max_files=None, fmt="avro"):
+    """Append order-line files landing in ``source`` to table ``order_item``, each file exactly once.
+
+    The streaming file source remembers in ``checkpoint`` which files it
+    has committed, so each run loads only new files, and a run stopped
+    midway resumes without loading a file twice or skipping one.
+    Returns the query and the folder holding the table.
+    """
+    from martlet.sources.files import AVRO_FORMATS
+    from martlet.streaming.jobs import land_files
+
+    # Streams name the Avro source by class: the short name needs the external module registered.
+    source_format = AVRO_FORMATS[1] if fmt == "avro" else fmt
+    return land_files(spark, source, source_format, RAW_SCHEMAS["order_item"], warehouse,
+                      "order_item", checkpoint, once, max_files)
