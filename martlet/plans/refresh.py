@@ -154,3 +154,32 @@ def run_least_popular_product(spark, folder):
 
 def run_daily_modelling_refresh(spark, folder):
     return daily_modelling_refresh(spark, folder).tables
+
+
+def full_warehouse_refresh(spark: SparkSession, sources: dict[str, str],
+                           warehouse: Warehouse | None = None) -> RefreshResult:
+    """Load every raw dataset from its files, then run the modelling on the loaded tables.
+
+    ``sources`` maps each raw table to its path or pattern. All loads
+    finish before modelling starts, every step uses the same session and
+    warehouse, and every table is replaced whole, so a run stopped at any
+    point and started again ends with the same tables. The report lists
+    the eight raw tables, then the fact and the seven marts.
+    """
+    from martlet.plans import ingest
+
+    warehouse = warehouse or Warehouse(spark)
+    loaders = {
+        "customers": ingest.ingest_customers,
+        "login_attempts": ingest.ingest_login_attempts,
+        "coupons": ingest.ingest_coupons,
+        "order": ingest.ingest_orders,
+        "order_item": ingest.ingest_order_items,
+        "product": ingest.ingest_products,
+        "product_category": ingest.ingest_product_categories,
+        "supplier": ingest.ingest_suppliers,
+    }
+    counts = [(table, load(spark, sources[table], warehouse).count()) for table, load in loaders.items()]
+    modelled = build_marts(CatalogTables(spark, ""), warehouse)
+    report = spark.createDataFrame(counts, "table_name string, row_count bigint").unionByName(modelled.tables)
+    return RefreshResult(report, modelled.best_product, modelled.worst_product)
