@@ -89,8 +89,9 @@ def build_marts(tables, warehouse: Warehouse) -> RefreshResult:
 def daily_modelling_refresh(spark: SparkSession, folder: str | None = None,
                             warehouse: Warehouse | None = None) -> RefreshResult:
     """Rebuild all modelled tables from landed raw files, or from catalog tables when ``folder`` is None."""
-    tables = RawTables(spark, folder) if folder else CatalogTables(spark, "")
-    return build_marts(tables, warehouse or Warehouse(spark))
+    warehouse = warehouse or Warehouse(spark)
+    tables = RawTables(spark, folder) if folder else CatalogTables(warehouse)
+    return build_marts(tables, warehouse)
 
 
 def store_mart(spark: SparkSession, folder: str, name: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -180,6 +181,6 @@ def full_warehouse_refresh(spark: SparkSession, sources: dict[str, str],
         "supplier": ingest.ingest_suppliers,
     }
     counts = [(table, load(spark, sources[table], warehouse).count()) for table, load in loaders.items()]
-    modelled = build_marts(CatalogTables(spark, ""), warehouse)
+    modelled = build_marts(CatalogTables(warehouse), warehouse)
     report = spark.createDataFrame(counts, "table_name string, row_count bigint").unionByName(modelled.tables)
     return RefreshResult(report, modelled.best_product, modelled.worst_product)

@@ -67,14 +67,18 @@ class RawTables:
 
 
 class CatalogTables(RawTables):
-    """The same access over warehouse tables registered in the catalog."""
+    """The same access over the raw tables of a warehouse (see ``sources.warehouse``)."""
+
+    def __init__(self, warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.warehouse = warehouse
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
-            self._frames[table] = conform(self.spark.table(f"`{table}`"), RAW_SCHEMAS[table])
+            self._frames[table] = conform(self.warehouse.table(table), RAW_SCHEMAS[table])
         return self._frames[table]
 
     def bound(self, table: str) -> int:
         if table not in self._bounds:
-            self._bounds[table] = self.spark.table(f"`{table}`").count()
+            self._bounds[table] = self.warehouse.table(table).count()
         return self._bounds[table]

@@ -25,24 +25,35 @@ def quote(name: str) -> str:
 
 
 class Warehouse:
-    """Named Parquet tables under one root folder, registered in the catalog."""
+    """Named Parquet tables under one root folder, registered in the catalog.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Table names are global to the session catalog; ``database`` puts this
+    warehouse's tables in their own namespace, so two warehouses (say, a
+    production run and a rehearsal) never see each other's tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         base = root or spark.conf.get("spark.sql.warehouse.dir")
         self.root = base.rstrip("/")
+        self.database = database
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION '{self.root}/_catalog'")
+
+    def qualified(self, name: str) -> str:
+        return f"{quote(self.database)}.{quote(name)}" if self.database else quote(name)
 
     def _new_location(self, name: str) -> str:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         return f"{self.root}/{name}/{version}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name)
+        return self.spark.catalog.tableExists(f"{quote(self.database)}.{quote(name)}" if self.database else name)
 
     def location(self, name: str) -> str | None:
         if not self.exists(name):
             return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         for row in rows:
             if row[0] == "Location":
                 return row[1]
@@ -50,16 +61,17 @@ class Warehouse:
 
     def _point_to(self, name: str, path: str, df: DataFrame, partition_by: list[str] | None) -> None:
         spark = self.spark
-        if self.exists(name) and spark.table(quote(name)).schema == df.schema and not partition_by:
-            spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{path}'")
+        table = self.qualified(name)
+        if self.exists(name) and spark.table(table).schema == df.schema and not partition_by:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
-            spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
             parts = f" PARTITIONED BY ({', '.join(quote(p) for p in partition_by)})" if partition_by else ""
             columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
-            spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING parquet{parts} LOCATION '{path}'")
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{parts} LOCATION '{path}'")
             if partition_by:
-                spark.sql(f"MSCK REPAIR TABLE {quote(name)}")
-        spark.sql(f"REFRESH TABLE {quote(name)}")
+                spark.sql(f"MSCK REPAIR TABLE {table}")
+        spark.sql(f"REFRESH TABLE {table}")
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new whole content of table ``name``."""
@@ -69,7 +81,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._point_to(name, path, df, partition_by)
-        return self.spark.table(quote(name))
+        return self.spark.table(self.qualified(name))
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to table ``name``, creating it on first use."""
@@ -77,7 +89,7 @@ class Warehouse:
             self.replace(df, name)
             return
         df.write.mode("append").parquet(self.location(name))
-        self.spark.sql(f"REFRESH TABLE {quote(name)}")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(quote(name))
+        return self.spark.table(self.qualified(name))
