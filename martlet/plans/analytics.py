@@ -52,7 +52,8 @@ def approx_top_products(lines: DataFrame, share: float = 0.0075) -> DataFrame:
     shares (1% and 0.5% of units).
     """
     units = lines.groupBy("product_id").agg(F.sum("amount").alias("units_estimate"))
-    total = lines.agg(F.sum("amount").alias("n"))
+    # The grand total is summed from the per-product sums, whose shuffle is shared, not from the lines again.
+    total = units.agg(F.sum("units_estimate").alias("n"))
     return (units.crossJoin(F.broadcast(total))  # one row: the grand total
             .filter(F.col("units_estimate") >= F.lit(share) * F.col("n"))
             .select("product_id", "units_estimate")
@@ -130,13 +131,18 @@ def customer_rfm(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 
 
 def cohort_retention(fact: DataFrame) -> DataFrame:
-    """Share of each first-order month's customers active in each later month."""
+    """Share of each first-order month's customers active in each later month.
+
+    One pass over the fact: distinct (customer, month) pairs, the cohort
+    as the minimum month per customer (a window over at most one row per
+    month of the span), then counts per (cohort, month); the cohort size
+    is the count at month 0.
+    """
     active = fact.select("customer_id", month_start("created_at").alias("month")).distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    counts = (active.join(cohorts, "customer_id")
-              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers")))
-    return (counts.join(sizes, "cohort").select(
+    with_cohort = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    counts = with_cohort.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(col("month") == col("cohort"), col("active_customers"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size).select(
         F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
         F.months_between("month", "cohort").cast(T.IntegerType()).alias("months_since"),
         "active_customers", "cohort_size",
