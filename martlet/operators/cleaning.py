@@ -42,16 +42,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def clean(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def clean(df: DataFrame) -> DataFrame:
     """Null removal then de-duplication over all columns.
 
-    ``cluster_by`` names the column the next join uses. The table is then
-    hash-partitioned once on that column: de-duplication over all columns
-    is satisfied by that partitioning (equal rows share the key), and the
-    join downstream reuses it, so the table crosses the network once
-    instead of twice.
+    De-duplication aggregates map-side first, so copies of a row collapse
+    before the shuffle, and the shuffle hashes all columns, so neither a
+    hot key nor a row copied very many times lands in one task. Joins
+    after cleaning shuffle on their own key, where AQE splits skewed
+    partitions.
     """
-    df = drop_null_rows(df)
-    if cluster_by is not None:
-        df = df.repartition(_quoted(cluster_by))
-    return df.dropDuplicates()
+    return drop_null_rows(df).dropDuplicates()

@@ -15,16 +15,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.session import checkpointed
+
 
 def standardise(df: DataFrame, features: list[str]) -> DataFrame:
     """Scale each feature to mean 0, population standard deviation 1 (constant -> 0)."""
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in features],
-                   *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in features])
-    out = df.crossJoin(F.broadcast(stats))  # one row of statistics
+                   *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in features]).first()
+    out = df
     for c in features:
-        scaled = F.when(F.col(f"s_{c}") > 0, (F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}"))
-        out = out.withColumn(c, F.coalesce(scaled, F.lit(0.0)))
-    return out.drop(*[f"m_{c}" for c in features], *[f"s_{c}" for c in features])
+        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if mean is None or not sd:
+            out = out.withColumn(c, F.lit(0.0))
+        else:
+            out = out.withColumn(c, (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd))
+    return out
 
 
 def _nearest(features: list[str], centres: list[list[float]]) -> Column:
@@ -55,7 +60,7 @@ def kmeans_fixed_point(points: DataFrame, features: list[str], k: int, seed: int
     An emptied centre is re-seeded at the point farthest from its centre,
     so all k segments stay non-empty when there are k distinct points.
     """
-    points = points.checkpoint()
+    points = checkpointed(points)
     centres = _initial_centres(points, features, k, seed)
     for _ in range(max_iter):
         assigned = points.withColumn("segment", _nearest(features, centres))

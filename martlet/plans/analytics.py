@@ -24,6 +24,7 @@ from martlet.operators.segments import kmeans_fixed_point, standardise
 from martlet.operators.series import fill_gaps, trailing_sum, with_growth
 from martlet.plans import modelling as m
 from martlet.sources.tables import RawTables
+from martlet.session import checkpointed
 
 # ---------------------------------------------------------------- over lines
 
@@ -46,17 +47,16 @@ def approx_top_products(lines: DataFrame, share: float = 0.0075) -> DataFrame:
 
     One pass over the lines: units per product are summed map-side (partial
     aggregation keeps one counter per product per task, and the catalogue
-    bounds the products), then compared with the grand total. Counting is
+    bounds the products) and checkpointed; the grand total is summed from
+    those sums and compared as a scalar. Counting is
     exact, which is within any error bound a heavy-hitter sketch would
     give; the threshold sits between the must-report and must-not-report
     shares (1% and 0.5% of units).
     """
     units = lines.groupBy("product_id").agg(F.sum("amount").alias("units_estimate"))
-    # The grand total is summed from the per-product sums, whose shuffle is shared, not from the lines again.
-    total = units.agg(F.sum("units_estimate").alias("n"))
-    return (units.crossJoin(F.broadcast(total))  # one row: the grand total
-            .filter(F.col("units_estimate") >= F.lit(share) * F.col("n"))
-            .select("product_id", "units_estimate")
+    units = checkpointed(units)
+    total = units.agg(F.sum("units_estimate")).first()[0] or 0
+    return (units.filter(F.col("units_estimate") >= F.lit(share) * F.lit(total))
             .orderBy(F.desc("units_estimate"), "product_id"))
 
 
@@ -121,12 +121,12 @@ def customer_rfm(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         as_double(F.sum(line_revenue())).alias("monetary"),
     )
     if as_of is None:
-        ref = per.agg(F.date_add(F.max("_last"), 1).alias("_as_of"))
-    else:
-        ref = per.sparkSession.range(1).select(F.lit(as_of).cast(T.DateType()).alias("_as_of"))
-    return (per.crossJoin(F.broadcast(ref))  # one row: the reference date
-            .select("customer_id", F.datediff("_as_of", "_last").cast(T.IntegerType()).alias("recency_days"),
-                    "frequency", "monetary")
+        per = checkpointed(per)
+        latest = per.agg(F.max("_last")).first()[0]
+        as_of = latest + dt.timedelta(days=1) if latest is not None else dt.date.today()
+    return (per.select("customer_id",
+                       F.datediff(F.lit(as_of).cast(T.DateType()), "_last").cast(T.IntegerType()).alias("recency_days"),
+                       "frequency", "monetary")
             .orderBy("customer_id"))
 
 
@@ -229,7 +229,7 @@ def frequent_product_sets(fact: DataFrame, min_support: float = 0.01) -> DataFra
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = fact.groupBy("order_id").agg(F.array_sort(F.collect_set("name")).alias("items")).checkpoint()
+    baskets = checkpointed(fact.groupBy("order_id").agg(F.array_sort(F.collect_set("name")).alias("items")))
     n = baskets.count()
     if n == 0:
         return fact.sparkSession.createDataFrame([], "items array<string>, orders bigint, support double")
@@ -248,40 +248,39 @@ def monthly_units_forecast(trend: DataFrame, horizon: int = 6, season: int = 12)
 
     Model: least-squares linear trend over the gap-filled monthly units
     plus a seasonal index per calendar month (mean residual for that month
-    of year), fitted with aggregates over the monthly series. The interval
-    is +/- two residual standard deviations. Months without sales stay in
-    the fit as zeros, as they are real zero months.
+    of year), fitted with aggregates over the monthly series; only the
+    handful of fitted parameters reach the driver. The interval is +/- two
+    residual standard deviations. Months without sales stay in the fit as
+    zeros, as they are real zero months.
     """
-    monthly = trend.select(F.to_date("created_at").alias("month_end"), "total_sales").withColumn(
-        "x", (F.year("month_end") * 12 + F.month("month_end")).cast("double"))
-    fit = monthly.agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg(col("total_sales").cast("double")).alias("my"),
-        F.covar_pop("x", col("total_sales").cast("double")).alias("cxy"), F.var_pop("x").alias("vx"),
-        F.max("x").alias("last_x"),
-    )
-    fitted = monthly.crossJoin(F.broadcast(fit)).withColumn(  # one row of fit statistics
-        "slope", F.when(col("vx") > 0, col("cxy") / col("vx")).otherwise(F.lit(0.0))
-    ).withColumn("base", col("my") + col("slope") * (col("x") - col("mx"))).withColumn(
-        "resid", col("total_sales").cast("double") - col("base")).withColumn(
-        "moy", F.pmod(col("x").cast("long") - 1, F.lit(season)))
-    seasonal = fitted.groupBy("moy").agg(F.avg("resid").alias("seasonal"))
-    spread = fitted.join(seasonal, "moy").agg(
-        F.coalesce(F.stddev_pop(col("resid") - col("seasonal")), F.lit(0.0)).alias("sd"))
-    ahead = fit.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "*")
-    params = fitted.select("slope").limit(1)
-    out = (ahead.crossJoin(F.broadcast(params)).crossJoin(F.broadcast(spread))  # one-row inputs
-           .withColumn("x", col("last_x") + col("h"))
-           .withColumn("moy", F.pmod(col("x").cast("long") - 1, F.lit(season)))
-           .join(seasonal, "moy", "left")
-           .withColumn("units", col("my") + col("slope") * (col("x") - col("mx")) + F.coalesce(col("seasonal"), F.lit(0.0))))
+    monthly = checkpointed(trend.select(F.to_date("created_at").alias("month_end"), "total_sales").withColumn(
+        "x", (F.year("month_end") * 12 + F.month("month_end")).cast("double")))
+    y = col("total_sales").cast("double")
+    fit = monthly.agg(F.avg("x").alias("mx"), F.avg(y).alias("my"), F.covar_pop("x", y).alias("cxy"),
+                      F.var_pop("x").alias("vx"), F.max("x").alias("last_x")).first()
+    spark = trend.sparkSession
+    schema = "order_month string, months_ahead int, units_forecast double, units_low double, units_high double"
+    if fit["last_x"] is None:
+        return spark.createDataFrame([], schema)
+    slope = fit["cxy"] / fit["vx"] if fit["vx"] else 0.0
+    base = F.lit(fit["my"]) + F.lit(slope) * (col("x") - F.lit(fit["mx"]))
+    moy = F.pmod(col("x").cast("long") - 1, F.lit(season))
+    fitted = monthly.withColumn("resid", y - base).withColumn("moy", moy)
+    seasonal = {r["moy"]: r["s"] for r in fitted.groupBy("moy").agg(F.avg("resid").alias("s")).collect()}
+    season_of = F.element_at(F.create_map(*[F.lit(v) for kv in seasonal.items() for v in kv]), moy) \
+        if seasonal else F.lit(0.0)
+    sd = fitted.agg(F.stddev_pop(col("resid") - F.coalesce(season_of, F.lit(0.0)))).first()[0] or 0.0
+    ahead = spark.range(1, horizon + 1).select(col("id").cast("int").alias("h")).withColumn(
+        "x", F.lit(fit["last_x"]) + col("h"))
+    units = base + F.coalesce(season_of, F.lit(0.0))
     year = F.floor((col("x") - 1) / 12).cast("int")
     month = (F.pmod(col("x").cast("long") - 1, F.lit(12)) + 1).cast("int")
-    return out.select(
+    return ahead.select(
         F.date_format(F.make_date(year, month, F.lit(1)), "yyyy-MM").alias("order_month"),
-        col("h").cast(T.IntegerType()).alias("months_ahead"),
-        F.greatest(col("units"), F.lit(0.0)).alias("units_forecast"),
-        F.greatest(col("units") - 2 * col("sd"), F.lit(0.0)).alias("units_low"),
-        (col("units") + 2 * col("sd")).alias("units_high"),
+        col("h").alias("months_ahead"),
+        F.greatest(units, F.lit(0.0)).alias("units_forecast"),
+        F.greatest(units - F.lit(2 * sd), F.lit(0.0)).alias("units_low"),
+        (units + F.lit(2 * sd)).alias("units_high"),
     ).orderBy("months_ahead")
 
 

@@ -37,6 +37,7 @@ from martlet.operators.joins import bounded_broadcast, merge
 from martlet.plans import modelling as m
 from martlet.schemas import RAW_SCHEMAS, conform
 from martlet.sources.warehouse import Warehouse
+from martlet.session import checkpointed
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -74,7 +75,7 @@ class FactState:
 
     def build(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame) -> None:
         """Full build from a first set of rows; replaces all three tables."""
-        o, i = clean(orders, "id").checkpoint(), clean(items, "order_id").checkpoint()
+        o, i = checkpointed(clean(orders)), checkpointed(clean(items))
         fact = m.order_fact(merge(o, i, "id", "order_id"), product, coupons)
         self.warehouse.replace(fact, self.fact_table)
         self.warehouse.replace(o, self.orders_table)
@@ -89,15 +90,15 @@ class FactState:
         """Merge raw order and line rows; returns the number of fact rows added."""
         wh = self.warehouse
         known_o, known_i = wh.table(self.orders_table), wh.table(self.items_table)
-        new_o = new_rows(conform(orders, RAW_SCHEMAS["order"]), known_o, "id").checkpoint()
-        new_i = new_rows(conform(items, RAW_SCHEMAS["order_item"]), known_i, "id").checkpoint()
+        new_o = checkpointed(new_rows(conform(orders, RAW_SCHEMAS["order"]), known_o, "id"))
+        new_i = checkpointed(new_rows(conform(items, RAW_SCHEMAS["order_item"]), known_i, "id"))
         n_o, n_i = new_o.count(), new_i.count()
         if n_o == 0 and n_i == 0:
             return 0
         small_o, small_i = bounded_broadcast(new_o, n_o), bounded_broadcast(new_i, n_i)
         lines = merge(small_o, known_i.unionByName(new_i), "id", "order_id").unionByName(
             merge(known_o, small_i, "id", "order_id"))
-        added = m.order_fact(lines, product, coupons).checkpoint()
+        added = checkpointed(m.order_fact(lines, product, coupons))
         present = wh.table(self.fact_table).join(added.select("order_id").distinct(), "order_id", "left_semi")
         added = added.join(present, _all_equal(added, present, added.columns), "left_anti")
         n_added = added.count()

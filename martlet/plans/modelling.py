@@ -44,12 +44,8 @@ def clean_dimension(tables, name: str) -> DataFrame:
 
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Clean orders joined to their clean lines on ``id = order_id``.
-
-    Both sides are hash-partitioned on the join key once; that single
-    exchange serves de-duplication and the sort-merge join.
-    """
-    return merge(clean(orders, "id"), clean(items, "order_id"), "id", "order_id")
+    """Clean orders joined to their clean lines on ``id = order_id``."""
+    return merge(clean(orders), clean(items), "id", "order_id")
 
 
 def lines_of(tables) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from martlet.functions import col
 from martlet.operators.cleaning import present_predicate
@@ -58,21 +59,26 @@ def _row_json(df: DataFrame):
     return F.to_json(F.struct(*[col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
-def rejected_rows(df: DataFrame, name: str) -> DataFrame:
+def rejected_rows(df: DataFrame, name: str, salts: int = 64) -> DataFrame:
     """Rows that cleaning removes, with the reason.
 
     Every row with a null is rejected as ``null_value`` (each copy); among
-    complete rows, every copy beyond the first is a ``duplicate``. The
-    copies of a row are counted with a group-by on the full row and
-    re-expanded, so no window has to hold a hot row's copies.
+    complete rows, every copy beyond the first is a ``duplicate``. Copies
+    are counted per (row, salt) with a map-side combining group-by, the
+    salt spreading a row copied very many times over ``salts`` groups, so
+    re-expanding the copies never falls to one task. The first copy kept
+    by cleaning is taken from the row's lowest salt.
     """
     first = df.columns[0]
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    cols = [col(c) for c in df.columns]
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
+    groups = df.withColumn("_salt", salt).groupBy(*cols, "_salt").agg(F.count(F.lit(1)).alias("_copies"))
+    lowest = F.min("_salt").over(Window.partitionBy(*cols))  # at most ``salts`` rows per row value
     complete = present_predicate(df)
-    rejected = groups.withColumn(
-        "_n", F.when(complete, col("_copies") - 1).otherwise(col("_copies"))
-    ).withColumn("reason", F.when(complete, F.lit("duplicate")).otherwise(F.lit("null_value"))).filter(
-        col("_n") > 0)
+    keeps_one = complete & (col("_salt") == lowest)
+    rejected = (groups.withColumn("_n", col("_copies") - F.when(keeps_one, 1).otherwise(0))
+                .withColumn("reason", F.when(complete, F.lit("duplicate")).otherwise(F.lit("null_value")))
+                .filter(col("_n") > 0))
     expanded = rejected.withColumn("_i", F.explode(F.sequence(F.lit(1), col("_n").cast("int"))))
     return expanded.select(
         F.lit(name).alias("table_name"),
@@ -98,13 +104,14 @@ def dangling_reference_report(tables) -> DataFrame:
         keys = (tables[child].filter(col(column).isNotNull())
                 .groupBy(col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_rows")))
         parent_ids = tables[parent].select(col("id").alias("_pid")).distinct()
-        dangling = keys.join(parent_ids, col("_k") == col("_pid"), "left_anti")
-        totals = keys.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType()).alias("child_rows"))
-        lost = dangling.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType()).alias("dangling_rows"),
-                            F.count(F.lit(1)).alias("dangling_keys"))
-        parts.append(totals.crossJoin(lost).select(  # two one-row aggregates
-            F.lit(f"{report_name(child)}.{column}").alias("reference"),
-            "child_rows", "dangling_rows", "dangling_keys"))
+        matched = keys.join(parent_ids, col("_k") == col("_pid"), "left")
+        dangling = col("_pid").isNull()
+        parts.append(matched.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType()).alias("child_rows"),
+            F.coalesce(F.sum(F.when(dangling, col("_rows"))), F.lit(0)).cast(T.LongType()).alias("dangling_rows"),
+            F.count(F.when(dangling, 1)).alias("dangling_keys"),
+        ).select(F.lit(f"{report_name(child)}.{column}").alias("reference"),
+                 "child_rows", "dangling_rows", "dangling_keys"))
     return reduce(DataFrame.unionByName, parts).orderBy("reference")
 
 

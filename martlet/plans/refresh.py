@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from martlet.plans import modelling as m
 from martlet.sources.tables import CatalogTables, RawTables
 from martlet.sources.warehouse import Warehouse
+from martlet.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ class RefreshResult:
 def build_marts(tables, warehouse: Warehouse) -> RefreshResult:
     """Write the fact, then the seven marts, from one set of raw tables."""
     spark = warehouse.spark
-    lines = m.lines_of(tables).checkpoint()
+    lines = checkpointed(m.lines_of(tables))
     product = m.clean_dimension(tables, "product")
     fact = m.order_fact(lines, product, m.clean_dimension(tables, "coupons"))
     stored_fact = warehouse.replace(fact, FACT_TABLE)

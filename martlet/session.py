@@ -63,6 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's checkpoint folder (set from ``spark.checkpoint.dir``).
+
+    Materialises ``df`` once on shared storage and cuts its lineage, so a
+    lost executor never forces recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder path, unique to this call, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/martlet/{purpose}/{uuid.uuid4().hex}"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.operators.cleaning import drop_null_rows
-from martlet.operators.joins import merge
+from martlet.operators.joins import bounded_broadcast, merge
 from martlet.plans import modelling as m
 from martlet.plans.incremental import (
     FactState,
@@ -34,6 +34,7 @@ from martlet.plans.incremental import (
 )
 from martlet.schemas import RAW_SCHEMAS
 from martlet.sources.warehouse import Warehouse
+from martlet.session import checkpointed
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -90,13 +91,13 @@ def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def stream_order_fact(spark: SparkSession, orders_src: str, items_src: str, tables, warehouse: Warehouse,
                       checkpoint: str, once: bool = True, max_files: int | None = None):
     """Keep ``order_fact2`` equal to the fact over every order and line that has arrived."""
-    product = m.clean_dimension(tables, "product").checkpoint()
-    coupons = m.clean_dimension(tables, "coupons").checkpoint()
+    product = checkpointed(m.clean_dimension(tables, "product"))
+    coupons = checkpointed(m.clean_dimension(tables, "coupons"))
     state = FactState(warehouse)
     state.ensure(product, coupons)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        orders, items = _split(batch.checkpoint())
+        orders, items = _split(checkpointed(batch))
         state.merge_batch(orders, items, product, coupons)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
@@ -107,18 +108,19 @@ def stream_customer_purchase_behavior(spark: SparkSession, orders_src: str, item
                                       warehouse: Warehouse, checkpoint: str, once: bool = True,
                                       max_files: int | None = None):
     """Keep ``customer_purchase_behavior`` current: the fact is merged, then the touched customers recomputed."""
-    product = m.clean_dimension(tables, "product").checkpoint()
-    coupons = m.clean_dimension(tables, "coupons").checkpoint()
+    product = checkpointed(m.clean_dimension(tables, "product"))
+    coupons = checkpointed(m.clean_dimension(tables, "coupons"))
     state = FactState(warehouse, fact="cpb_fact", orders="cpb_orders", items="cpb_items")
     state.ensure(product, coupons)
     behaviour = MaintainedAggregate(warehouse, "customer_purchase_behavior_live",
                                     m.customer_purchase_behavior, customer_part)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        orders, items = _split(batch.checkpoint())
+        orders, items = _split(checkpointed(batch))
         state.merge_batch(orders, items, product, coupons)
         fact = warehouse.table(state.fact_table)
-        touched = fact.join(F.broadcast(state.touched_orders(orders, items)), "order_id", "left_semi")
+        ids = checkpointed(state.touched_orders(orders, items))
+        touched = fact.join(bounded_broadcast(ids, ids.count()), "order_id", "left_semi")
         behaviour.refresh_parts(fact, touched)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
@@ -140,8 +142,8 @@ class LineState:
 
     def merge_batch(self, orders: DataFrame, items: DataFrame) -> None:
         wh = self.warehouse
-        new_o = new_rows(orders, wh.table(self.orders_table), "id").checkpoint()
-        new_i = new_rows(items, wh.table(self.items_table), "id").checkpoint()
+        new_o = checkpointed(new_rows(orders, wh.table(self.orders_table), "id"))
+        new_i = checkpointed(new_rows(items, wh.table(self.items_table), "id"))
         if new_o.count():
             wh.append(new_o, self.orders_table)
         if new_i.count():
@@ -161,12 +163,12 @@ def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, w
                                   m.monthly_sales, month_part)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        orders, items = _split(batch.checkpoint())
+        orders, items = _split(checkpointed(batch))
         state.merge_batch(orders, items)
         lines = state.lines()
-        touched_ids = (drop_null_rows(orders).select(F.col("id").alias("order_id"))
-                       .unionByName(drop_null_rows(items).select("order_id")).distinct())
-        touched = lines.join(F.broadcast(touched_ids), "order_id", "left_semi")
+        touched_ids = checkpointed(drop_null_rows(orders).select(F.col("id").alias("order_id"))
+                                   .unionByName(drop_null_rows(items).select("order_id")).distinct())
+        touched = lines.join(bounded_broadcast(touched_ids, touched_ids.count()), "order_id", "left_semi")
         monthly.refresh_parts(lines, touched)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
@@ -203,7 +205,8 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
             F.col("w.start").cast(T.TimestampNTZType()).alias("window_start"),
             F.col("w.end").cast(T.TimestampNTZType()).alias("window_end"),
             "failures",
-        ).withColumn("day", F.to_date("window_start")).checkpoint()
+        ).withColumn("day", F.to_date("window_start"))
+        updated = checkpointed(updated)
         if updated.isEmpty():
             return
         existing = read_windows(spark, path)
@@ -212,7 +215,7 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
             kept = (existing.join(F.broadcast(days), "day", "left_semi")  # days touched by one batch
                     .join(updated.select("customer_id", "window_start"), ["customer_id", "window_start"],
                           "left_anti"))
-            merged = kept.select(*updated.columns).unionByName(updated).checkpoint()
+            merged = checkpointed(kept.select(*updated.columns).unionByName(updated))
         else:
             merged = updated
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

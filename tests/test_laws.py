@@ -141,3 +141,15 @@ def test_forecast_follows_the_trend(tables):
             year, month = year + 1, 1
         assert r["order_month"] == f"{year:04d}-{month:02d}"
         assert 0 <= r["units_low"] <= r["units_forecast"] <= r["units_high"]
+
+
+def test_quarantine_holds_every_row_cleaning_removes(tables):
+    from martlet.plans import quality
+
+    report = {r.table_name: r for r in quality.cleaning_report(tables).collect()}
+    rejected = quality.quarantine_rejected_rows(tables)
+    counts = {(r[0], r[1]): r[2] for r in rejected.groupBy("table_name", "reason").count().collect()}
+    for name, r in report.items():
+        assert r.rows_in >= r.rows_distinct >= r.rows_clean
+        total = counts.get((name, "null_value"), 0) + counts.get((name, "duplicate"), 0)
+        assert total == r.rows_in - r.rows_clean
