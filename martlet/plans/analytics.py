@@ -393,10 +393,12 @@ def order_lateness_histogram(orders: DataFrame, block: int = 1 << 16) -> DataFra
     id minus its own (0 when negative or first). The running maximum is
     computed in two levels: within blocks of ``block`` consecutive ids, and
     across blocks from one summary row per block, so no task holds the
-    whole table.
+    whole table. Copies of a row are counted first and weigh in at the end,
+    so a row repeated many times adds one row to its block.
     """
-    rows = orders.filter(col("id").isNotNull() & col("created_at").isNotNull()).select(
-        "id", "created_at", F.floor(col("id") / block).alias("_b"))
+    rows = (orders.filter(col("id").isNotNull() & col("created_at").isNotNull())
+            .groupBy("id", "created_at").agg(F.count(F.lit(1)).alias("_copies"))  # copies collapse map-side
+            .withColumn("_b", F.floor(col("id") / block)))
     per_block = rows.groupBy("_b").agg(F.max("created_at").alias("_bmax"))
     earlier_blocks = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select("_b", F.max("_bmax").over(earlier_blocks).alias("_carry"))
@@ -406,8 +408,9 @@ def order_lateness_histogram(orders: DataFrame, block: int = 1 << 16) -> DataFra
              .withColumn("_prev", F.greatest(col("_in"), col("_carry"))))
     micros = F.timestamp_diff("MICROSECOND", col("created_at"), col("_prev"))
     late = F.when(col("_prev").isNull() | (micros <= 0), F.lit(0)).otherwise(F.floor(micros / 86_400_000_000))
-    return (prior.select(late.cast(T.LongType()).alias("lateness_days"))
-            .groupBy("lateness_days").agg(F.count(F.lit(1)).alias("orders")).orderBy("lateness_days"))
+    return (prior.select(late.cast(T.LongType()).alias("lateness_days"), "_copies")
+            .groupBy("lateness_days").agg(F.sum("_copies").cast(T.LongType()).alias("orders"))
+            .orderBy("lateness_days"))
 
 
 # ---------------------------------------------------------------- runners over a landed folder

@@ -140,7 +140,7 @@ class MaintainedAggregate:
             F.broadcast(parts), self.part_col, "left_semi")  # partitions touched by one batch
         result = self.compute(rows.drop(self.part_col))
         result = result.withColumn(self.part_col, self.part_key(result))
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (result.repartition(self.part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.part_col).parquet(self._path()))
 
     def read(self) -> DataFrame:

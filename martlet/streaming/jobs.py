@@ -188,8 +188,8 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
     by ``lateness``, so rows that late still reach their window, and
     state for older windows is released. Windows are aligned to whole
     hours. Each batch's updated windows replace their rows in ``table``,
-    which is partitioned by the window's day so only touched days are
-    rewritten.
+    which is partitioned by the window's month so only touched months are
+    rewritten, one file per month.
     """
     rows = file_stream(spark, source, "json", RAW_SCHEMAS["login_attempts"], max_files)
     complete = drop_null_rows(rows).withColumn("_t", F.col("attempted_at").cast(T.TimestampType()))
@@ -205,21 +205,21 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
             F.col("w.start").cast(T.TimestampNTZType()).alias("window_start"),
             F.col("w.end").cast(T.TimestampNTZType()).alias("window_end"),
             "failures",
-        ).withColumn("day", F.to_date("window_start"))
+        ).withColumn("month", F.date_format("window_start", "yyyy-MM"))
         updated = checkpointed(updated)
         if updated.isEmpty():
             return
         existing = read_windows(spark, path)
         if existing is not None:
-            days = updated.select("day").distinct()
-            kept = (existing.join(F.broadcast(days), "day", "left_semi")  # days touched by one batch
+            months = updated.select("month").distinct()
+            kept = (existing.join(F.broadcast(months), "month", "left_semi")  # months touched by one batch
                     .join(updated.select("customer_id", "window_start"), ["customer_id", "window_start"],
                           "left_anti"))
             merged = checkpointed(kept.select(*updated.columns).unionByName(updated))
         else:
             merged = updated
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(path))
+        (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(path))
 
     query = _start(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
     return query, path
