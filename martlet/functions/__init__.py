@@ -111,3 +111,33 @@ def random_choice(values: list[str], seed: int, row_id: Column, label: str) -> C
 def minute_series(start: str, offset: Column) -> Column:
     """``start`` plus ``offset`` minutes, as a timestamp without zone."""
     return F.timestamp_add("MINUTE", offset, F.lit(start).cast(T.TimestampNTZType()))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """A wall-clock timestamp read as UTC, as an instant, whatever the session zone.
+
+    Built from the calendar date and the time of day with integer
+    arithmetic, so no zone rule (such as a daylight-saving gap) applies.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast(T.DateType())).cast(T.LongType())
+    seconds = F.extract(F.lit("SECOND"), ts)
+    micros = (days * _DAY_MICROS + F.hour(ts).cast(T.LongType()) * 3_600_000_000
+              + F.minute(ts).cast(T.LongType()) * 60_000_000 + (seconds * 1_000_000).cast(T.LongType()))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """The inverse of ``ntz_to_instant``: an instant's UTC wall-clock time, without zone rules."""
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / _DAY_MICROS)
+    rest = micros - days * _DAY_MICROS
+    date = F.date_add(F.lit("1970-01-01").cast(T.DateType()), days.cast(T.IntegerType()))
+    return F.make_timestamp_ntz(
+        F.year(date), F.month(date), F.dayofmonth(date),
+        F.floor(rest / 3_600_000_000).cast(T.IntegerType()),
+        F.floor(F.pmod(rest, F.lit(3_600_000_000)) / 60_000_000).cast(T.IntegerType()),
+        (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast(T.DecimalType(8, 6)),
+    )

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.functions import instant_to_ntz, ntz_to_instant
 from martlet.operators.cleaning import drop_null_rows
 from martlet.operators.joins import bounded_broadcast, merge
 from martlet.plans import modelling as m
@@ -184,7 +185,8 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
     """Failed sign-ins per customer per 10-minute window, updated as rows arrive.
 
     Rows are cleaned as a table is (an exact repeat counts once, a row
-    with a null is dropped). The watermark trails the latest event time
+    with a null is dropped). Event time is the wall-clock sign-in time read
+    as UTC, whatever the session zone, since watermarks need instants. The watermark trails the latest event time
     by ``lateness``, so rows that late still reach their window, and
     state for older windows is released. Windows are aligned to whole
     hours. Each batch's updated windows replace their rows in ``table``,
@@ -192,7 +194,7 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
     rewritten, one file per month.
     """
     rows = file_stream(spark, source, "json", RAW_SCHEMAS["login_attempts"], max_files)
-    complete = drop_null_rows(rows).withColumn("_t", F.col("attempted_at").cast(T.TimestampType()))
+    complete = drop_null_rows(rows).withColumn("_t", ntz_to_instant(F.col("attempted_at")))
     counts = (complete.withWatermark("_t", lateness).dropDuplicates()
               .filter(~F.col("succeeded"))
               .groupBy("customer_id", F.window("_t", "10 minutes").alias("w"))
@@ -202,8 +204,8 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select(
             "customer_id",
-            F.col("w.start").cast(T.TimestampNTZType()).alias("window_start"),
-            F.col("w.end").cast(T.TimestampNTZType()).alias("window_end"),
+            instant_to_ntz(F.col("w.start")).alias("window_start"),
+            instant_to_ntz(F.col("w.end")).alias("window_end"),
             "failures",
         ).withColumn("month", F.date_format("window_start", "yyyy-MM"))
         updated = checkpointed(updated)
