@@ -50,24 +50,10 @@ def line_revenue(price: str = "price", amount: str = "amount") -> Column:
     return (col(price) * col(amount)).cast(REVENUE)
 
 
-def exact_sum(expr: Column) -> Column:
-    """Sum kept exact (decimal), for conversion to double after summing."""
-    return F.sum(expr)
-
-
 def as_double(expr: Column) -> Column:
     return expr.cast(T.DoubleType())
 
 
-def mean_of(expr: Column) -> Column:
-    """Mean as exact sum / count of non-null values, then double.
-
-    Dividing the double of an exact sum by the count gives the same value
-    whatever the partitioning.
-    """
-    return F.try_divide(F.sum(expr).cast(T.DoubleType()), F.count(expr).cast(T.DoubleType()))
-
-
 def growth_rate(current: Column, previous: Column) -> Column:
     """``current / previous - 1`` with the semantics of a percent change.
 

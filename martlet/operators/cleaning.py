@@ -37,11 +37,6 @@ def drop_null_rows(df: DataFrame) -> DataFrame:
     return df.filter(present_predicate(df))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Keep one copy of each set of rows equal in every column."""
-    return df.dropDuplicates()
-
-
 def clean(df: DataFrame) -> DataFrame:
     """Null removal then de-duplication over all columns.
 

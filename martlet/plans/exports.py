@@ -115,3 +115,24 @@ def run_order_fact_by_month_partitions(spark, folder, month: str | None = None):
     if month is not None:
         write_fact_by_month(m.fact_of(RawTables(spark, folder)), path, [month])
     return partition_counts(spark, path)
+
+
+def publish_marts_to_database(spark: SparkSession, folder: str, target, warehouse: Warehouse | None = None):
+    """Rebuild the fact and marts, then publish each to the caller's database, replacing tables atomically.
+
+    ``target`` is a ``sources.database.JdbcTarget``; one (table_name,
+    row_count) row per table, counted in the database after the swap.
+    """
+    from martlet.sources.database import publish_tables
+
+    warehouse = warehouse or Warehouse(spark)
+    daily_modelling_refresh(spark, folder, warehouse)
+    return publish_tables(spark, target, {n: warehouse.table(n) for n in [FACT_TABLE] + MART_ORDER})
+
+
+def load_table_from_database(spark: SparkSession, target, table: str = "order", column: str = "id",
+                             lower: int = 0, upper: int = 1 << 20, slices: int = 8) -> DataFrame:
+    """Every row of a database table, read in ``slices`` parallel ranges of ``column``."""
+    from martlet.sources.database import read_table_in_slices
+
+    return read_table_in_slices(spark, target, table, column, lower, upper, slices)

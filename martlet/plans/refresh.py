@@ -95,19 +95,24 @@ def daily_modelling_refresh(spark: SparkSession, folder: str | None = None,
     return build_marts(tables, warehouse)
 
 
+def compute_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One modelled table computed from landed raw files, in its published order, without storing it."""
+    tables = RawTables(spark, folder)
+    if name == FACT_TABLE:
+        return m.fact_of(tables)
+    fact = m.fact_of(tables) if name in ("sales_trend_analysis", "product_sales_performance",
+                                         "customer_purchase_behavior") else None
+    return m.mart_builders()[name](tables, fact)
+
+
 def store_mart(spark: SparkSession, folder: str, name: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Compute one modelled table from landed raw files and replace it whole.
 
     Returns the stored table, in its published row order.
     """
     warehouse = warehouse or Warehouse(spark)
-    tables = RawTables(spark, folder)
-    if name == FACT_TABLE:
-        return warehouse.replace(m.fact_of(tables), FACT_TABLE)
-    fact = m.fact_of(tables) if name in ("sales_trend_analysis", "product_sales_performance",
-                                         "customer_purchase_behavior") else None
-    df = m.mart_builders()[name](tables, fact)
-    return warehouse.replace(df, name).orderBy(*sort_columns(name))
+    stored = warehouse.replace(compute_mart(spark, folder, name), name)
+    return stored if name == FACT_TABLE else stored.orderBy(*sort_columns(name))
 
 
 def run_order_fact(spark, folder):

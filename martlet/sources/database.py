@@ -15,6 +15,7 @@ statements; dialects that differ can pass their own statements.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,20 +55,8 @@ def _connection(spark: SparkSession, target: JdbcTarget):
     return jvm.java.sql.DriverManager.getConnection(target.url, props)
 
 
-def publish_table(spark: SparkSession, target: JdbcTarget, df: DataFrame, table: str,
-                  batch_size: int = 10_000, swap_statements: list[str] | None = None) -> int:
-    """Replace ``table`` atomically with ``df``; returns the rows read back from the database."""
-    staging, retired = f"{table}__staging", f"{table}__retired"
-    (df.write.format("jdbc").mode("overwrite")
-     .option("url", target.url).option("dbtable", target.q(staging))
-     .option("batchsize", str(batch_size)).option("truncate", "false")
-     .options(**target.properties).save())
-    statements = swap_statements or [
-        f"DROP TABLE IF EXISTS {target.q(retired)}",
-        f"ALTER TABLE IF EXISTS {target.q(table)} RENAME TO {target.q(retired)}",
-        f"ALTER TABLE {target.q(staging)} RENAME TO {target.q(table)}",
-        f"DROP TABLE IF EXISTS {target.q(retired)}",
-    ]
+def run_in_transaction(spark: SparkSession, target: JdbcTarget, statements: list[str]) -> None:
+    """Run DDL statements in one transaction through the JVM's JDBC driver."""
     conn = _connection(spark, target)
     try:
         conn.setAutoCommit(False)
@@ -80,6 +69,29 @@ def publish_table(spark: SparkSession, target: JdbcTarget, df: DataFrame, table:
         raise
     finally:
         conn.close()
+
+
+def publish_table(spark: SparkSession, target: JdbcTarget, df: DataFrame, table: str,
+                  batch_size: int = 10_000, swap_statements: list[str] | None = None,
+                  execute: Callable[[list[str]], None] | None = None) -> int:
+    """Replace ``table`` atomically with ``df``; returns the rows read back from the database.
+
+    ``execute`` runs the swap statements in one transaction; by default
+    through the JDBC driver Spark already loaded, or through the caller's
+    own database client when given.
+    """
+    staging, retired = f"{table}__staging", f"{table}__retired"
+    (df.write.format("jdbc").mode("overwrite")
+     .option("url", target.url).option("dbtable", target.q(staging))
+     .option("batchsize", str(batch_size)).option("truncate", "false")
+     .options(**target.properties).save())
+    statements = swap_statements or [
+        f"DROP TABLE IF EXISTS {target.q(retired)}",
+        f"ALTER TABLE IF EXISTS {target.q(table)} RENAME TO {target.q(retired)}",
+        f"ALTER TABLE {target.q(staging)} RENAME TO {target.q(table)}",
+        f"DROP TABLE IF EXISTS {target.q(retired)}",
+    ]
+    (execute or (lambda sqls: run_in_transaction(spark, target, sqls)))(statements)
     return (spark.read.format("jdbc").option("url", target.url).option("dbtable", target.q(table))
             .options(**target.properties).load().count())
 
