@@ -51,14 +51,14 @@ def validate_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     failing = F.lit(None).cast("string")
     for name, ok in reversed(checks):
         failing = F.when(~ok, F.lit(name)).otherwise(failing)
-    judged = parsed.withColumn("failing_column", failing)
-    valid = judged.filter(F.col("failing_column").isNull()).select(
+    checked = parsed.withColumn("failing_column", failing)
+    valid = checked.filter(F.col("failing_column").isNull()).select(
         fields["id"].cast("bigint").alias("id"),
         fields["customer_id"].cast("bigint").alias("customer_id"),
         fields["status"].alias("status"),
         fields["created_at"].cast("timestamp_ntz").alias("created_at"),
     )
-    rejected = judged.filter(F.col("failing_column").isNotNull()).select("file", "failing_column", "line")
+    rejected = checked.filter(F.col("failing_column").isNotNull()).select("file", "failing_column", "line")
     return valid, rejected
 
 
