@@ -130,6 +130,40 @@ def duplicate_id_report(tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "id")
 
 
+# Text labels that group the marts: (reported name, table, column).
+LABELS = [
+    ("shop_orders.status", "order", "status"),
+    ("product.name", "product", "name"),
+    ("product_category.name", "product_category", "name"),
+    ("suppliers.country", "supplier", "country"),
+]
+
+
+def label_variants_report(tables) -> DataFrame:
+    """Label values that differ only by letter case or surrounding spaces.
+
+    The marts compare labels exactly, so 'JP', 'jp' and 'JP ' are three
+    countries and 'Done' is not 'done'. For each label column this lists
+    every raw value whose trimmed, lower-cased form is shared by another
+    value, with the rows holding it: the inputs a data steward would map
+    to one label. Values are first reduced to one row each with a count,
+    so the per-key window sees only distinct spellings.
+    """
+    parts = []
+    for label, table, column in LABELS:
+        values = (tables[table].filter(col(column).isNotNull())
+                  .groupBy(col(column).alias("variant")).agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn("canonical", F.lower(F.trim(col("variant")))))
+        spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
+        parts.append(values.withColumn("variants", spellings).filter(col("variants") >= 2).select(
+            F.lit(label).alias("label"), "canonical", "variant", "rows", "variants"))
+    return reduce(DataFrame.unionByName, parts).orderBy("label", "canonical", "variant")
+
+
+def run_label_variants_report(spark, folder):
+    return label_variants_report(RawTables(spark, folder))
+
+
 def run_cleaning_report(spark, folder):
     return cleaning_report(RawTables(spark, folder))
 
