@@ -142,13 +142,13 @@ class MaintainedAggregate:
         result = result.withColumn(self.part_col, self.part_key(result))
         (result.repartition(self.part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.part_col).parquet(self._path()))
+        self.warehouse.expose(self.name, self._path())
 
-    def read(self) -> DataFrame:
-        """The aggregate as last written (empty until the first batch)."""
-        try:
-            return self.warehouse.spark.read.parquet(self._path()).drop(self.part_col)
-        except Exception:  # nothing written yet
+    def read(self) -> DataFrame | None:
+        """The aggregate as last written (None until the first batch)."""
+        if not self.warehouse.exists(self.name):
             return None
+        return self.warehouse.table(self.name).drop(self.part_col)
 
 
 def month_part(df: DataFrame):

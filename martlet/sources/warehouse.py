@@ -93,3 +93,12 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
+
+    def expose(self, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+        """Name a folder that a streaming job keeps writing, as a view read afresh on every query.
+
+        Reads honour the folder's commit log when a file sink wrote it, and
+        discover partitions when the folder is partitioned.
+        """
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {fmt}.`{path}`")
+        return self.table(name)

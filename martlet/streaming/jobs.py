@@ -63,9 +63,14 @@ def land_files(spark: SparkSession, source: str, fmt: str, schema: T.StructType,
 
     Returns the started query and the table folder; with ``once`` the
     query stops by itself after processing what has landed. Repeats
-    inside files are kept: nothing is cleaned on load.
+    inside files are kept: nothing is cleaned on load. ``table`` is a view
+    over the folder; it shows committed batches only.
     """
     path = f"{warehouse.root}/{table}/stream"
+    if not warehouse.exists(table):
+        # An empty first version gives the view a schema before any batch commits.
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        warehouse.expose(table, path)
     rows = file_stream(spark, source, fmt, schema, max_files)
     query = _start(rows.writeStream.format("parquet").option("path", path), checkpoint, once)
     return query, path
@@ -222,6 +227,7 @@ def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Wa
             merged = updated
         (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(path))
+        warehouse.expose(table, path)
 
     query = _start(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
     return query, path
