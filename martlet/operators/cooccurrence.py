@@ -15,9 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.session import ship_package
+from martlet.session import checkpointed, ship_package
 
 PAIR_SCHEMA = "item_a string, item_b string, baskets long"
+# Target (basket, item) rows per block held in memory by one task.
+BLOCK_ROWS = 1_000_000
 
 
 def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -52,13 +54,16 @@ def pair_counts(basket_items: DataFrame, basket: str, item: str, blocks: int | N
     """(item_a, item_b, baskets) for every pair a < b found in at least one basket.
 
     ``basket_items`` may repeat an item within a basket; it counts once.
-    ``blocks`` defaults to the shuffle partition count.
+    ``blocks`` defaults to enough blocks for about ``BLOCK_ROWS`` (basket,
+    item) rows each, and at least the shuffle partition count.
     """
     spark = basket_items.sparkSession
     ship_package(spark)
-    blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct_items = basket_items.select(
-        F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
+    distinct_items = checkpointed(basket_items.select(
+        F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
+    if blocks is None:
+        n = distinct_items.count()
+        blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // BLOCK_ROWS))
     per_block = (distinct_items
                  .withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(blocks)))
                  .groupBy("block")

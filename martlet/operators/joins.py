@@ -12,20 +12,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that jobs broadcast to every executor. The
-# bound is checked against a proven upper limit on the rows (the raw row
-# count), never against an estimate; above it, the planner chooses a
-# shuffle join and AQE may still broadcast once real sizes are known.
+# Largest dimension that jobs broadcast to every executor, in rows and in
+# bytes. Both are checked against proven upper limits (the raw row count,
+# and the raw bytes of its values), never against estimates; above them
+# the planner chooses a shuffle join, and AQE may still broadcast once
+# real sizes are known.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, row_bound: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when ``row_bound`` proves it small enough."""
-    if row_bound is not None and row_bound <= limit:
+def bounded_broadcast(df: DataFrame, row_bound: int | None, byte_bound: int | None = 0,
+                      rows: int = BROADCAST_ROW_LIMIT, size: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its bounds prove it small enough.
+
+    ``byte_bound`` 0 means the rows are fixed-width and the row bound
+    alone proves the size (a batch of keys, a handful of columns).
+    """
+    if row_bound is not None and row_bound <= rows and byte_bound is not None and byte_bound <= size:
         return F.broadcast(df)
     return df
 
 
+def value_bytes(df: DataFrame) -> int:
+    """An upper bound on the bytes of ``df``'s values: string and binary lengths plus 16 per other value."""
+    from pyspark.sql import types as T
+
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)).cast("long"))
+        else:
+            parts.append(F.lit(16).cast("long"))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return df.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0]
+
+
+def measured_broadcast(df: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast ``df`` (already materialised, with ``row_count`` rows) when its measured size allows."""
+    if row_count > BROADCAST_ROW_LIMIT:
+        return df
+    return bounded_broadcast(df, row_count, value_bytes(df))
+
+
 def _renamed(df: DataFrame, clash: set[str], suffix: str) -> DataFrame:
     return df.select(
         *[F.col(f"`{c}`").alias(c + suffix) if c in clash else F.col(f"`{c}`") for c in df.columns]

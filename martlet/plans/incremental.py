@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import month_label
 from martlet.operators.cleaning import clean, drop_null_rows
-from martlet.operators.joins import bounded_broadcast, merge
+from martlet.operators.joins import measured_broadcast, merge
 from martlet.plans import modelling as m
 from martlet.schemas import RAW_SCHEMAS, conform
 from martlet.sources.warehouse import Warehouse
@@ -95,7 +95,7 @@ class FactState:
         n_o, n_i = new_o.count(), new_i.count()
         if n_o == 0 and n_i == 0:
             return 0
-        small_o, small_i = bounded_broadcast(new_o, n_o), bounded_broadcast(new_i, n_i)
+        small_o, small_i = measured_broadcast(new_o, n_o), measured_broadcast(new_i, n_i)
         lines = merge(small_o, known_i.unionByName(new_i), "id", "order_id").unionByName(
             merge(known_o, small_i, "id", "order_id"))
         added = checkpointed(m.order_fact(lines, product, coupons))

@@ -35,12 +35,13 @@ from martlet.functions import (
     month_start,
 )
 from martlet.operators.cleaning import clean
-from martlet.operators.joins import bounded_broadcast, merge
+from martlet.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, merge
 
 
 def clean_dimension(tables, name: str) -> DataFrame:
-    """A cleaned small table, broadcast when its raw row count allows."""
-    return bounded_broadcast(clean(tables[name]), tables.bound(name))
+    """A cleaned dimension, broadcast when its raw rows and bytes prove it small."""
+    return bounded_broadcast(clean(tables[name]), tables.bound(name),
+                             tables.byte_bound(name, BROADCAST_ROW_LIMIT))
 
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

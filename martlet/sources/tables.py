@@ -65,6 +65,15 @@ class RawTables:
             self._bounds[table] = raw_row_count(self.spark, self.folder, table)
         return self._bounds[table]
 
+    def byte_bound(self, table: str, row_limit: int) -> int | None:
+        """Raw bytes of the table's values, measured only when its rows are within ``row_limit``."""
+        from martlet.operators.joins import value_bytes
+
+        key = f"bytes:{table}"
+        if key not in self._bounds:
+            self._bounds[key] = value_bytes(self[table]) if self.bound(table) <= row_limit else None
+        return self._bounds[key]
+
 
 class CatalogTables(RawTables):
     """The same access over the raw tables of a warehouse (see ``sources.warehouse``)."""

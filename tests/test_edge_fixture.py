@@ -28,6 +28,9 @@ class Tables:
     def bound(self, name):
         return 10
 
+    def byte_bound(self, name, row_limit):
+        return 1000
+
 
 def ts(text):
     return dt.datetime.fromisoformat(text)

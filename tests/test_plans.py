@@ -35,3 +35,20 @@ def test_plan_shape(spark, capsys, name):
     assert not any(node in plan for node in PAIR_NODES), name
     assert "PushedFilters: [IsNotNull(id)" in plan
     assert "WholeStageCodegen" in plan or "HashAggregate" in plan
+
+
+def test_broadcast_needs_both_bounds(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from martlet.operators.joins import bounded_broadcast, value_bytes
+
+    wide = spark.range(50).select(F.col("id"), F.repeat(F.lit("x"), 1000).alias("name"))
+    size = value_bytes(wide)
+    assert size == 50 * (16 + 1000)
+    facts = spark.range(1000).select((F.col("id") % 50).alias("id"))
+    refused = facts.join(bounded_broadcast(wide, 50, size, size=size - 1), "id")
+    refused.explain()
+    assert "ResolvedHint (strategy=broadcast)" not in capsys.readouterr().out
+    allowed = facts.join(bounded_broadcast(wide, 50, size, size=size), "id")
+    allowed.explain("extended")
+    assert "broadcast" in capsys.readouterr().out.lower()
