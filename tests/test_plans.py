@@ -47,8 +47,11 @@ def test_broadcast_needs_both_bounds(spark, capsys):
     assert size == 50 * (16 + 1000)
     facts = spark.range(1000).select((F.col("id") % 50).alias("id"))
     refused = facts.join(bounded_broadcast(wide, 50, size, size=size - 1), "id")
-    refused.explain()
-    assert "ResolvedHint (strategy=broadcast)" not in capsys.readouterr().out
+    refused.explain("extended")
+    assert "strategy=broadcast" not in capsys.readouterr().out
     allowed = facts.join(bounded_broadcast(wide, 50, size, size=size), "id")
     allowed.explain("extended")
-    assert "broadcast" in capsys.readouterr().out.lower()
+    assert "strategy=broadcast" in capsys.readouterr().out
+    too_many = facts.join(bounded_broadcast(wide, 50, size, rows=49), "id")
+    too_many.explain("extended")
+    assert "strategy=broadcast" not in capsys.readouterr().out
