@@ -24,6 +24,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _columns(schema) -> list[tuple[str, str]]:
+    """Names and types, ignoring nullability (stored tables declare every column nullable)."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 class Warehouse:
     """Named Parquet tables under one root folder, registered in the catalog.
 
@@ -62,7 +67,7 @@ class Warehouse:
     def _point_to(self, name: str, path: str, df: DataFrame, partition_by: list[str] | None) -> None:
         spark = self.spark
         table = self.qualified(name)
-        if self.exists(name) and spark.table(table).schema == df.schema and not partition_by:
+        if self.exists(name) and _columns(spark.table(table).schema) == _columns(df.schema) and not partition_by:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
             spark.sql(f"DROP TABLE IF EXISTS {table}")

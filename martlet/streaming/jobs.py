@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions import instant_to_ntz, ntz_to_instant
+from martlet.functions import instant_to_ntz, month_label, ntz_to_instant
 from martlet.operators.cleaning import drop_null_rows
 from martlet.operators.joins import bounded_broadcast, merge
 from martlet.plans import modelling as m
@@ -171,11 +171,17 @@ def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, w
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
         state.merge_batch(orders, items)
-        lines = state.lines()
-        touched_ids = checkpointed(drop_null_rows(orders).select(F.col("id").alias("order_id"))
-                                   .unionByName(drop_null_rows(items).select("order_id")).distinct())
-        touched = lines.join(bounded_broadcast(touched_ids, touched_ids.count()), "order_id", "left_semi")
-        monthly.refresh_parts(lines, touched)
+        known = warehouse.table(state.orders_table)
+        line_orders = drop_null_rows(items).select(F.col("order_id").alias("id")).distinct()
+        touched_months = checkpointed(
+            drop_null_rows(orders).select(month_label("created_at").alias("m"))
+            .unionByName(known.join(line_orders, "id", "left_semi").select(month_label("created_at").alias("m")))
+            .distinct())
+        # Only orders of touched months take part in the join, not the whole state.
+        months = bounded_broadcast(touched_months, touched_months.count())
+        orders_in_months = known.join(months, month_label(known["created_at"]) == months["m"], "left_semi")
+        lines = merge(orders_in_months, warehouse.table(state.items_table), "id", "order_id")
+        monthly.refresh_parts(lines, lines)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), monthly
