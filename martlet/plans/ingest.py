@@ -133,3 +133,10 @@ def ingest_new_order_item_files(spark, source, warehouse, checkpoint, once=True,
     source_format = AVRO_FORMATS[1] if fmt == "avro" else fmt
     return land_files(spark, source, source_format, RAW_SCHEMAS["order_item"], warehouse,
                       "order_item", checkpoint, once, max_files)
+
+
+def ingest_activities(spark, rows=1000, seed=0, warehouse=None, start="2021-01-01 00:00:00"):
+    """Generate the seeded activity table and store it as table ``activities``, timestamps kept typed."""
+    from martlet.sources.generate import generate_activities
+
+    return _store(generate_activities(spark, rows, seed, start), "activities", warehouse)
