@@ -15,9 +15,11 @@ of raw order and line rows (new, re-sent or late, in any order):
    tables after it. Merging a batch twice, or again after a stop,
    changes nothing.
 
-The large tables are never shuffled against the batch: the batch side
-is broadcast when its row count is within the broadcast limit, and the
-large side is first narrowed with a semi-join on the batch's keys.
+The state is partitioned by order-id range, and a batch reads only the
+ranges its rows fall in (ids grow with arrival, so that is the newest
+ranges plus those of late or re-sent rows). Within those, the batch side
+is broadcast when its measured size allows, and the state side is first
+narrowed with a semi-join on the batch's keys.
 
 Aggregates kept current from the fact (``MaintainedAggregate``) are
 stored partitioned by a key derived from their group, and each batch
@@ -36,7 +38,7 @@ from martlet.operators.cleaning import clean, drop_null_rows
 from martlet.operators.joins import measured_broadcast, merge
 from martlet.plans import modelling as m
 from martlet.schemas import RAW_SCHEMAS, conform
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.warehouse import Warehouse, quote
 from martlet.session import checkpointed
 
 
@@ -61,25 +63,95 @@ def new_rows(batch: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return fresh.join(candidates, _all_equal(fresh, candidates, cols), "left_anti")
 
 
+# Width of the order-id ranges that partition the incremental state. Ids
+# grow with arrival, so a batch touches the newest ranges plus the few
+# that late or re-sent rows fall in.
+ID_RANGE = 1 << 20
+
+
+class RangeTable:
+    """Rows stored partitioned by ``floor(key / width)``, shown through a view without that column.
+
+    Reads for a batch name the ranges its keys fall in, so only those
+    partitions are scanned. Appends add files to the touched partitions.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str, schema, width: int = ID_RANGE):
+        self.warehouse, self.spark = warehouse, warehouse.spark
+        self.name, self.key, self.width = name, key, width
+        self.columns = [f.name for f in schema.fields]
+        self.schema = schema
+        self.state = f"{name}__ranges"
+        self.path = f"{warehouse.root}/{name}/ranges"
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self.state) and self.warehouse.exists(self.name)
+
+    def _ranged(self, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f"`{c}`") for c in self.columns]).withColumn(
+            "_range", F.floor(F.col(f"`{self.key}`") / self.width))
+
+    def replace(self, df: DataFrame) -> None:
+        """Replace all rows (used for the first build)."""
+        self._ranged(df).write.mode("overwrite").partitionBy("_range").parquet(self.path)
+        wh, state = self.warehouse, self.warehouse.qualified(self.state)
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in self.schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {state}")
+        self.spark.sql(f"CREATE TABLE {state} ({columns}, `_range` bigint) USING parquet "
+                       f"PARTITIONED BY (`_range`) LOCATION '{self.path}'")
+        self.spark.sql(f"ALTER TABLE {state} RECOVER PARTITIONS")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(self.name)} AS SELECT "
+                       f"{', '.join(quote(c) for c in self.columns)} FROM {state}")
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows; new range partitions are registered with the catalog."""
+        self._ranged(df).write.mode("append").partitionBy("_range").parquet(self.path)
+        state = self.warehouse.qualified(self.state)
+        self.spark.sql(f"ALTER TABLE {state} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {state}")
+
+    def ranges_of(self, keys: DataFrame) -> list[int]:
+        """The ranges a set of key values falls in (one value per range reaches the driver)."""
+        return sorted(r[0] for r in keys.select(F.floor(F.col(keys.columns[0]) / self.width)).distinct().collect()
+                      if r[0] is not None)
+
+    def read(self, ranges: list[int] | None = None) -> DataFrame:
+        rows = self.warehouse.table(self.state)
+        if ranges is not None:
+            rows = rows.filter(F.col("_range").isin(ranges))
+        return rows.select(*[F.col(f"`{c}`") for c in self.columns])
+
+
 class FactState:
-    """The fact and the clean inputs it was built from, as warehouse tables."""
+    """The fact and the clean inputs it was built from, partitioned by order-id range.
+
+    ``order_fact2`` (or the given name) is a view over the fact rows.
+    """
 
     def __init__(self, warehouse: Warehouse, fact: str = "order_fact2",
                  orders: str = "order_fact2_orders", items: str = "order_fact2_items"):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.fact_table, self.orders_table, self.items_table = fact, orders, items
+        self.orders = RangeTable(warehouse, orders, "id", RAW_SCHEMAS["order"])
+        self.items = RangeTable(warehouse, items, "order_id", RAW_SCHEMAS["order_item"])
+        self.fact = None
+
+    def _fact_table(self, schema) -> RangeTable:
+        if self.fact is None:
+            self.fact = RangeTable(self.warehouse, self.fact_table, "order_id", schema)
+        return self.fact
 
     def exists(self) -> bool:
-        return all(self.warehouse.exists(t) for t in (self.fact_table, self.orders_table, self.items_table))
+        return self.orders.exists() and self.items.exists() and self.warehouse.exists(self.fact_table)
 
     def build(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame) -> None:
         """Full build from a first set of rows; replaces all three tables."""
         o, i = checkpointed(clean(orders)), checkpointed(clean(items))
         fact = m.order_fact(merge(o, i, "id", "order_id"), product, coupons)
-        self.warehouse.replace(fact, self.fact_table)
-        self.warehouse.replace(o, self.orders_table)
-        self.warehouse.replace(i, self.items_table)
+        self._fact_table(fact.schema).replace(fact)
+        self.orders.replace(o)
+        self.items.replace(i)
 
     def ensure(self, product: DataFrame, coupons: DataFrame) -> None:
         if not self.exists():
@@ -87,11 +159,18 @@ class FactState:
                        product, coupons)
 
     def merge_batch(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame) -> int:
-        """Merge raw order and line rows; returns the number of fact rows added."""
-        wh = self.warehouse
-        known_o, known_i = wh.table(self.orders_table), wh.table(self.items_table)
-        new_o = checkpointed(new_rows(conform(orders, RAW_SCHEMAS["order"]), known_o, "id"))
-        new_i = checkpointed(new_rows(conform(items, RAW_SCHEMAS["order_item"]), known_i, "id"))
+        """Merge raw order and line rows; returns the number of fact rows added.
+
+        Only the order-id ranges the batch touches are read from the state.
+        """
+        orders = checkpointed(conform(orders, RAW_SCHEMAS["order"]))
+        items = checkpointed(conform(items, RAW_SCHEMAS["order_item"]))
+        ranges = self.orders.ranges_of(self.touched_orders(orders, items))
+        if not ranges:
+            return 0
+        known_o, known_i = self.orders.read(ranges), self.items.read(ranges)
+        new_o = checkpointed(new_rows(orders, known_o, "id"))
+        new_i = checkpointed(new_rows(items, known_i, "id"))
         n_o, n_i = new_o.count(), new_i.count()
         if n_o == 0 and n_i == 0:
             return 0
@@ -99,17 +178,25 @@ class FactState:
         lines = merge(small_o, known_i.unionByName(new_i), "id", "order_id").unionByName(
             merge(known_o, small_i, "id", "order_id"))
         added = checkpointed(m.order_fact(lines, product, coupons))
-        present = wh.table(self.fact_table).join(added.select("order_id").distinct(), "order_id", "left_semi")
+        fact = self._fact_table(added.schema)
+        present = fact.read(ranges).join(added.select("order_id").distinct(), "order_id", "left_semi")
         added = added.join(present, _all_equal(added, present, added.columns), "left_anti")
         n_added = added.count()
         if n_added:
-            wh.append(added, self.fact_table)
+            fact.append(added)
         if n_o:
-            wh.append(new_o, self.orders_table)
+            self.orders.append(new_o)
         if n_i:
-            wh.append(new_i, self.items_table)
+            self.items.append(new_i)
         return n_added
 
+    def fact_rows(self, order_ids: DataFrame | None = None) -> DataFrame:
+        """Fact rows, all or those of the ranges holding ``order_ids``."""
+        if order_ids is None:
+            return self.warehouse.table(self.fact_table)
+        fact = self._fact_table(self.warehouse.table(self.fact_table).schema)
+        return fact.read(fact.ranges_of(order_ids))
+
     def touched_orders(self, orders: DataFrame, items: DataFrame) -> DataFrame:
         """Ids of the orders a batch can change: its orders and the orders of its lines."""
         o = drop_null_rows(conform(orders, RAW_SCHEMAS["order"])).select(F.col("id").alias("order_id"))

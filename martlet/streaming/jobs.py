@@ -29,6 +29,7 @@ from martlet.plans import modelling as m
 from martlet.plans.incremental import (
     FactState,
     MaintainedAggregate,
+    RangeTable,
     customer_part,
     month_part,
     new_rows,
@@ -124,40 +125,36 @@ def stream_customer_purchase_behavior(spark: SparkSession, orders_src: str, item
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
         state.merge_batch(orders, items, product, coupons)
-        fact = warehouse.table(state.fact_table)
         ids = checkpointed(state.touched_orders(orders, items))
-        touched = fact.join(bounded_broadcast(ids, ids.count()), "order_id", "left_semi")
-        behaviour.refresh_parts(fact, touched)
+        touched = state.fact_rows(ids).join(bounded_broadcast(ids, ids.count()), "order_id", "left_semi")
+        behaviour.refresh_parts(state.fact_rows(), touched)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), behaviour
 
 
 class LineState:
-    """Clean orders and lines seen so far, for aggregates over lines (no product join)."""
+    """Clean orders and lines seen so far, partitioned by order-id range, for aggregates over lines."""
 
     def __init__(self, warehouse: Warehouse, prefix: str):
         self.warehouse = warehouse
-        self.orders_table, self.items_table = f"{prefix}_orders", f"{prefix}_items"
+        self.orders = RangeTable(warehouse, f"{prefix}_orders", "id", RAW_SCHEMAS["order"])
+        self.items = RangeTable(warehouse, f"{prefix}_items", "order_id", RAW_SCHEMAS["order_item"])
 
     def ensure(self) -> None:
         spark = self.warehouse.spark
-        for table, kind in ((self.orders_table, "order"), (self.items_table, "order_item")):
-            if not self.warehouse.exists(table):
-                self.warehouse.replace(spark.createDataFrame([], RAW_SCHEMAS[kind]), table)
-
-    def merge_batch(self, orders: DataFrame, items: DataFrame) -> None:
-        wh = self.warehouse
-        new_o = checkpointed(new_rows(orders, wh.table(self.orders_table), "id"))
-        new_i = checkpointed(new_rows(items, wh.table(self.items_table), "id"))
+        for table, kind in ((self.orders, "order"), (self.items, "order_item")):
+            if not table.exists():
+                table.replace(spark.createDataFrame([], RAW_SCHEMAS[kind]))
+
+    def merge_batch(self, orders: DataFrame, items: DataFrame, ranges: list[int]) -> None:
+        """Add the batch's new clean rows; only the ``ranges`` it touches are read."""
+        new_o = checkpointed(new_rows(orders, self.orders.read(ranges), "id"))
+        new_i = checkpointed(new_rows(items, self.items.read(ranges), "id"))
         if new_o.count():
-            wh.append(new_o, self.orders_table)
+            self.orders.append(new_o)
         if new_i.count():
-            wh.append(new_i, self.items_table)
-
-    def lines(self) -> DataFrame:
-        return merge(self.warehouse.table(self.orders_table), self.warehouse.table(self.items_table),
-                     "id", "order_id")
+            self.items.append(new_i)
 
 
 def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, warehouse: Warehouse,
@@ -170,17 +167,20 @@ def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, w
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
-        state.merge_batch(orders, items)
-        known = warehouse.table(state.orders_table)
-        line_orders = drop_null_rows(items).select(F.col("order_id").alias("id")).distinct()
-        touched_months = checkpointed(
-            drop_null_rows(orders).select(month_label("created_at").alias("m"))
-            .unionByName(known.join(line_orders, "id", "left_semi").select(month_label("created_at").alias("m")))
-            .distinct())
+        order_ids = checkpointed(drop_null_rows(orders).select(F.col("id").alias("order_id"))
+                                 .unionByName(drop_null_rows(items).select("order_id")).distinct())
+        ranges = state.orders.ranges_of(order_ids)
+        if not ranges:
+            return
+        state.merge_batch(orders, items, ranges)
+        known = state.orders.read(ranges).join(order_ids.withColumnRenamed("order_id", "id"), "id", "left_semi")
+        touched_months = checkpointed(known.select(month_label("created_at").alias("m")).distinct())
         # Only orders of touched months take part in the join, not the whole state.
         months = bounded_broadcast(touched_months, touched_months.count())
-        orders_in_months = known.join(months, month_label(known["created_at"]) == months["m"], "left_semi")
-        lines = merge(orders_in_months, warehouse.table(state.items_table), "id", "order_id")
+        all_orders = state.orders.read()
+        orders_in_months = all_orders.join(months, month_label(all_orders["created_at"]) == months["m"],
+                                           "left_semi")
+        lines = merge(orders_in_months, state.items.read(), "id", "order_id")
         monthly.refresh_parts(lines, lines)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
