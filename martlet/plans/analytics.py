@@ -98,16 +98,23 @@ def coupon_usage(fact: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
-    """First and last order, orders, lines, units, revenue and active months per customer id."""
-    return (fact.groupBy("customer_id").agg(
+    """First and last order, orders, lines, units, revenue and active months per customer id.
+
+    The two distinct counts are computed in separate aggregations joined on
+    the customer id (both already partitioned by it), so no fact row is
+    expanded once per distinct count before the shuffle.
+    """
+    per = fact.groupBy("customer_id").agg(
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at"),
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("amount").alias("units"),
         as_double(F.sum(line_revenue())).alias("revenue"),
-        F.count_distinct(month_label("created_at")).alias("active_months"),
-    ).orderBy("customer_id"))
+    )
+    months = (fact.select("customer_id", month_label("created_at").alias("m")).distinct()
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months")))
+    return per.join(months, "customer_id").orderBy("customer_id")
 
 
 def customer_rfm(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
