@@ -100,6 +100,8 @@ class RangeTable:
         self.spark.sql(f"CREATE TABLE {state} ({columns}, `_range` bigint) USING parquet "
                        f"PARTITIONED BY (`_range`) LOCATION '{self.path}'")
         self.spark.sql(f"ALTER TABLE {state} RECOVER PARTITIONS")
+        if wh.exists(self.name) and not wh.is_view(self.name):
+            wh.drop(self.name)  # a table stored by a full rebuild gives way to the merged view
         self.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(self.name)} AS SELECT "
                        f"{', '.join(quote(c) for c in self.columns)} FROM {state}")
 
@@ -143,7 +145,8 @@ class FactState:
         return self.fact
 
     def exists(self) -> bool:
-        return self.orders.exists() and self.items.exists() and self.warehouse.exists(self.fact_table)
+        return (self.orders.exists() and self.items.exists() and self.warehouse.exists(self.fact_table)
+                and self.warehouse.is_view(self.fact_table))
 
     def build(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame) -> None:
         """Full build from a first set of rows; replaces all three tables."""
@@ -253,7 +256,13 @@ def customer_part(df: DataFrame, buckets: int = 64):
 
 def upsert_fact(warehouse: Warehouse, delta_orders: DataFrame, delta_items: DataFrame,
                 product: DataFrame, coupons: DataFrame) -> int:
-    """Merge a batch of order and line rows into ``order_fact2`` (build it if absent)."""
+    """Merge a batch of order and line rows into ``order_fact2``; returns the fact rows added.
+
+    The merge needs the clean orders and lines the fact was built from,
+    so the fact must first be built with ``FactState(warehouse).build``
+    (a fact stored by a full rebuild alone does not carry them).
+    """
     state = FactState(warehouse)
-    state.ensure(product, coupons)
+    if not state.exists():
+        raise ValueError("no merge state in this warehouse: build it with FactState(warehouse).build(...) first")
     return state.merge_batch(delta_orders, delta_items, product, coupons)

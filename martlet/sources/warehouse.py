@@ -55,6 +55,17 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{quote(self.database)}.{quote(name)}" if self.database else name)
 
+    def is_view(self, name: str) -> bool:
+        full = f"{self.database}.{name}" if self.database else name
+        return self.exists(name) and self.spark.catalog.getTable(full).tableType == "VIEW"
+
+    def drop(self, name: str) -> None:
+        """Remove the catalog entry ``name``, a table or a view (table files are kept)."""
+        if self.is_view(name):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
     def location(self, name: str) -> str | None:
         if not self.exists(name):
             return None
@@ -67,6 +78,8 @@ class Warehouse:
     def _point_to(self, name: str, path: str, df: DataFrame, partition_by: list[str] | None) -> None:
         spark = self.spark
         table = self.qualified(name)
+        if self.is_view(name):
+            self.drop(name)
         if self.exists(name) and _columns(spark.table(table).schema) == _columns(df.schema) and not partition_by:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
@@ -105,5 +118,7 @@ class Warehouse:
         Reads honour the folder's commit log when a file sink wrote it, and
         discover partitions when the folder is partitioned.
         """
+        if self.exists(name) and not self.is_view(name):
+            self.drop(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {fmt}.`{path}`")
         return self.table(name)
