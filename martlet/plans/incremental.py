@@ -33,7 +33,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.functions import month_label
+from martlet.functions import line_revenue, month_label
 from martlet.operators.cleaning import clean, drop_null_rows
 from martlet.operators.joins import measured_broadcast, merge
 from martlet.plans import modelling as m
@@ -87,8 +87,9 @@ class RangeTable:
     def exists(self) -> bool:
         return self.warehouse.exists(self.state) and self.warehouse.exists(self.name)
 
-    def _ranged(self, df: DataFrame) -> DataFrame:
+    def _ranged(self, df: DataFrame, batch: int | None = None) -> DataFrame:
         return df.select(*[F.col(f"`{c}`") for c in self.columns]).withColumn(
+            "_batch", F.lit(batch).cast("bigint")).withColumn(
             "_range", F.floor(F.col(f"`{self.key}`") / self.width))
 
     def replace(self, df: DataFrame) -> None:
@@ -97,7 +98,7 @@ class RangeTable:
         wh, state = self.warehouse, self.warehouse.qualified(self.state)
         columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in self.schema.fields)
         self.spark.sql(f"DROP TABLE IF EXISTS {state}")
-        self.spark.sql(f"CREATE TABLE {state} ({columns}, `_range` bigint) USING parquet "
+        self.spark.sql(f"CREATE TABLE {state} ({columns}, `_batch` bigint, `_range` bigint) USING parquet "
                        f"PARTITIONED BY (`_range`) LOCATION '{self.path}'")
         self.spark.sql(f"ALTER TABLE {state} RECOVER PARTITIONS")
         if wh.exists(self.name) and not wh.is_view(self.name):
@@ -105,9 +106,9 @@ class RangeTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(self.name)} AS SELECT "
                        f"{', '.join(quote(c) for c in self.columns)} FROM {state}")
 
-    def append(self, df: DataFrame) -> None:
-        """Add rows; new range partitions are registered with the catalog."""
-        self._ranged(df).write.mode("append").partitionBy("_range").parquet(self.path)
+    def append(self, df: DataFrame, batch: int | None = None) -> None:
+        """Add rows, tagged with the stream batch that added them; new partitions are registered."""
+        self._ranged(df, batch).write.mode("append").partitionBy("_range").parquet(self.path)
         state = self.warehouse.qualified(self.state)
         self.spark.sql(f"ALTER TABLE {state} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {state}")
@@ -117,11 +118,11 @@ class RangeTable:
         return sorted(r[0] for r in keys.select(F.floor(F.col(keys.columns[0]) / self.width)).distinct().collect()
                       if r[0] is not None)
 
-    def read(self, ranges: list[int] | None = None) -> DataFrame:
+    def read(self, ranges: list[int] | None = None, with_batch: bool = False) -> DataFrame:
         rows = self.warehouse.table(self.state)
         if ranges is not None:
             rows = rows.filter(F.col("_range").isin(ranges))
-        return rows.select(*[F.col(f"`{c}`") for c in self.columns])
+        return rows.select(*[F.col(f"`{c}`") for c in self.columns], *([F.col("_batch")] if with_batch else []))
 
 
 class FactState:
@@ -161,10 +162,13 @@ class FactState:
             self.build(_empty(self.spark, RAW_SCHEMAS["order"]), _empty(self.spark, RAW_SCHEMAS["order_item"]),
                        product, coupons)
 
-    def merge_batch(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame) -> int:
+    def merge_batch(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame,
+                    batch: int | None = None) -> int:
         """Merge raw order and line rows; returns the number of fact rows added.
 
         Only the order-id ranges the batch touches are read from the state.
+        Added fact rows carry ``batch`` (a stream's batch id), so a replay of
+        the batch can find the rows it added before a stop.
         """
         orders = checkpointed(conform(orders, RAW_SCHEMAS["order"]))
         items = checkpointed(conform(items, RAW_SCHEMAS["order_item"]))
@@ -186,7 +190,7 @@ class FactState:
         added = added.join(present, _all_equal(added, present, added.columns), "left_anti")
         n_added = added.count()
         if n_added:
-            fact.append(added)
+            fact.append(added, batch)
         if n_o:
             self.orders.append(new_o)
         if n_i:
@@ -241,16 +245,90 @@ class MaintainedAggregate:
         return self.warehouse.table(self.name).drop(self.part_col)
 
 
+class CustomerTotals:
+    """Per-customer purchase totals kept current from each batch's new fact rows.
+
+    For batch ``b`` the deltas are read from the fact rows tagged ``b`` (so
+    a replay after a stop finds the same rows) within the order ranges the
+    batch touched: lines, exact spend, and the (customer, order) pairs that
+    no fact row of another batch already holds. Each customer row records
+    the last batch applied to it, so a replayed batch is not added twice.
+    Totals are partitioned by customer bucket and only the buckets of the
+    batch's customers are rewritten: the work follows the batch, not the
+    size of the fact.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, buckets: int = 64):
+        self.warehouse, self.spark, self.name, self.buckets = warehouse, warehouse.spark, name, buckets
+        self.path = f"{warehouse.root}/{name}/buckets"
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(self.buckets))
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception:  # nothing written yet
+            return None
+
+    def apply(self, state: FactState, ranges: list[int], batch: int) -> None:
+        fact = state._fact_table(state.warehouse.table(state.fact_table).schema)
+        rows = fact.read(ranges, with_batch=True)
+        mine = checkpointed(rows.filter(F.col("_batch") == batch).drop("_batch"))
+        if mine.isEmpty():
+            return
+        pairs = mine.select("customer_id", "order_id").distinct()
+        older = (rows.filter(F.col("_batch").isNull() | (F.col("_batch") != batch))
+                 .join(pairs.select("order_id").distinct(), "order_id", "left_semi")
+                 .select("customer_id", "order_id").distinct())
+        fresh = pairs.join(older, ["customer_id", "order_id"], "left_anti")
+        delta = mine.groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("d_n"), F.sum(line_revenue()).alias("d_spend")).join(
+            fresh.groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_orders")), "customer_id", "left")
+        delta = checkpointed(delta.withColumn("_bucket", self._bucket()))
+        buckets = [r[0] for r in delta.select("_bucket").distinct().collect()]
+        stored = self._stored()
+        if stored is None:
+            old = self.spark.createDataFrame(
+                [], "customer_id bigint, orders bigint, spend decimal(38,2), n bigint, last_batch bigint, "
+                    "_bucket bigint")
+        else:
+            old = stored.filter(F.col("_bucket").isin(buckets))
+        joined = old.join(delta.drop("_bucket"), "customer_id", "full_outer")
+        apply = F.col("d_n").isNotNull() & (F.col("last_batch").isNull() | (F.col("last_batch") < batch))
+        zero = F.lit(0)
+        merged = joined.select(
+            "customer_id",
+            F.when(apply, F.coalesce("orders", zero) + F.coalesce("d_orders", zero)).otherwise(F.col("orders"))
+            .cast("bigint").alias("orders"),
+            F.when(apply, F.coalesce("spend", F.lit(0).cast("decimal(38,2)")) + F.col("d_spend"))
+            .otherwise(F.col("spend")).cast("decimal(38,2)").alias("spend"),
+            F.when(apply, F.coalesce("n", zero) + F.col("d_n")).otherwise(F.col("n")).cast("bigint").alias("n"),
+            F.when(apply, F.lit(batch)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
+        ).withColumn("_bucket", self._bucket())
+        merged = checkpointed(merged)
+        (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(self.path))
+        self.warehouse.expose(self.name, self.path)
+
+    def read(self) -> DataFrame | None:
+        """customer_id, purchase_count, avg_order_value, total_spending."""
+        stored = self._stored()
+        if stored is None:
+            return None
+        return stored.select(
+            "customer_id",
+            F.col("orders").alias("purchase_count"),
+            (F.col("spend").cast("double") / F.col("n").cast("double")).alias("avg_order_value"),
+            F.col("spend").cast("double").alias("total_spending"),
+        )
+
+
 def month_part(df: DataFrame):
     """Partition key for per-month aggregates."""
     return month_label("created_at") if "created_at" in df.columns else F.col("order_month")
 
 
-def customer_part(df: DataFrame, buckets: int = 64):
-    """Partition key for per-customer aggregates: a hash bucket of the customer id."""
-    return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets))
-
-
 # ---------------------------------------------------------------- upsert job
 
 

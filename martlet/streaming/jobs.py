@@ -27,10 +27,10 @@ from martlet.operators.cleaning import drop_null_rows
 from martlet.operators.joins import bounded_broadcast, merge
 from martlet.plans import modelling as m
 from martlet.plans.incremental import (
+    CustomerTotals,
     FactState,
     MaintainedAggregate,
     RangeTable,
-    customer_part,
     month_part,
     new_rows,
 )
@@ -105,7 +105,7 @@ def stream_order_fact(spark: SparkSession, orders_src: str, items_src: str, tabl
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
-        state.merge_batch(orders, items, product, coupons)
+        state.merge_batch(orders, items, product, coupons, batch_id)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once)
@@ -114,23 +114,27 @@ def stream_order_fact(spark: SparkSession, orders_src: str, items_src: str, tabl
 def stream_customer_purchase_behavior(spark: SparkSession, orders_src: str, items_src: str, tables,
                                       warehouse: Warehouse, checkpoint: str, once: bool = True,
                                       max_files: int | None = None):
-    """Keep ``customer_purchase_behavior`` current: the fact is merged, then the touched customers recomputed."""
+    """Keep ``customer_purchase_behavior`` current from each batch's new fact rows.
+
+    The fact is merged as in ``stream_order_fact``; the customer totals
+    then take the batch's deltas (see ``plans.incremental.CustomerTotals``),
+    so each batch reads only its own order ranges and customer buckets.
+    """
     product = checkpointed(m.clean_dimension(tables, "product"))
     coupons = checkpointed(m.clean_dimension(tables, "coupons"))
     state = FactState(warehouse, fact="cpb_fact", orders="cpb_orders", items="cpb_items")
     state.ensure(product, coupons)
-    behaviour = MaintainedAggregate(warehouse, "customer_purchase_behavior_live",
-                                    m.customer_purchase_behavior, customer_part)
+    totals = CustomerTotals(warehouse, "customer_purchase_behavior_live")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
-        state.merge_batch(orders, items, product, coupons)
-        ids = checkpointed(state.touched_orders(orders, items))
-        touched = state.fact_rows(ids).join(bounded_broadcast(ids, ids.count()), "order_id", "left_semi")
-        behaviour.refresh_parts(state.fact_rows(), touched)
+        state.merge_batch(orders, items, product, coupons, batch_id)
+        ranges = state.orders.ranges_of(state.touched_orders(orders, items))
+        if ranges:
+            totals.apply(state, ranges, batch_id)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
-    return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), behaviour
+    return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), totals
 
 
 class LineState:

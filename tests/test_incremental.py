@@ -41,8 +41,13 @@ def test_batches_in_any_order_end_equal_to_the_full_build(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="martlet-inc-"), database=f"inc_{uuid.uuid4().hex[:8]}")
     state = incremental.FactState(warehouse)
     state.ensure(product, coupons)
-    for o, i in batches:
-        state.merge_batch(frame(spark, "order", o), frame(spark, "order_item", i), product, coupons)
+    totals = incremental.CustomerTotals(warehouse, "behaviour")
+    for number, (o, i) in enumerate(batches):
+        o_df, i_df = frame(spark, "order", o), frame(spark, "order_item", i)
+        state.merge_batch(o_df, i_df, product, coupons, number)
+        ranges = state.orders.ranges_of(state.touched_orders(o_df, i_df))
+        totals.apply(state, ranges, number)
+        totals.apply(state, ranges, number)   # a replayed batch adds nothing
     again = state.merge_batch(frame(spark, "order", batches[2][0]), frame(spark, "order_item", batches[2][1]),
                               product, coupons)
     assert again == 0
@@ -52,3 +57,4 @@ def test_batches_in_any_order_end_equal_to_the_full_build(spark):
     assert got.columns == want.columns
     assert multiset(got) == multiset(want)
     assert sum(multiset(got).values()) == 4   # order 2 has two versions, line 13 has no coupon
+    assert multiset(totals.read()) == multiset(m.customer_purchase_behavior(want))
