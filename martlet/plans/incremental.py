@@ -21,9 +21,10 @@ ranges plus those of late or re-sent rows). Within those, the batch side
 is broadcast when its measured size allows, and the state side is first
 narrowed with a semi-join on the batch's keys.
 
-Aggregates kept current from the fact (``MaintainedAggregate``) are
-stored partitioned by a key derived from their group, and each batch
-recomputes and replaces only the partitions its rows touch.
+Aggregates kept current from the merged rows (``CustomerTotals``,
+``MonthlyTotals``) add each batch's deltas, read from the rows tagged with
+the batch id, and record the last batch applied per group, so a replayed
+batch adds nothing.
 """
 
 from __future__ import annotations
@@ -132,10 +133,13 @@ class FactState:
     """
 
     def __init__(self, warehouse: Warehouse, fact: str = "order_fact2",
-                 orders: str = "order_fact2_orders", items: str = "order_fact2_items"):
+                 orders: str = "order_fact2_orders", items: str = "order_fact2_items",
+                 with_dimensions: bool = True):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.fact_table, self.orders_table, self.items_table = fact, orders, items
+        # Without dimensions the kept rows are the lines themselves (orders joined to lines).
+        self.with_dimensions = with_dimensions
         self.orders = RangeTable(warehouse, orders, "id", RAW_SCHEMAS["order"])
         self.items = RangeTable(warehouse, items, "order_id", RAW_SCHEMAS["order_item"])
         self.fact = None
@@ -152,7 +156,7 @@ class FactState:
     def build(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame) -> None:
         """Full build from a first set of rows; replaces all three tables."""
         o, i = checkpointed(clean(orders)), checkpointed(clean(items))
-        fact = m.order_fact(merge(o, i, "id", "order_id"), product, coupons)
+        fact = self._rows(merge(o, i, "id", "order_id"), product, coupons)
         self._fact_table(fact.schema).replace(fact)
         self.orders.replace(o)
         self.items.replace(i)
@@ -184,7 +188,7 @@ class FactState:
         small_o, small_i = measured_broadcast(new_o, n_o), measured_broadcast(new_i, n_i)
         lines = merge(small_o, known_i.unionByName(new_i), "id", "order_id").unionByName(
             merge(known_o, small_i, "id", "order_id"))
-        added = checkpointed(m.order_fact(lines, product, coupons))
+        added = checkpointed(self._rows(lines, product, coupons))
         fact = self._fact_table(added.schema)
         present = fact.read(ranges).join(added.select("order_id").distinct(), "order_id", "left_semi")
         added = added.join(present, _all_equal(added, present, added.columns), "left_anti")
@@ -197,6 +201,9 @@ class FactState:
             self.items.append(new_i)
         return n_added
 
+    def _rows(self, lines: DataFrame, product: DataFrame | None, coupons: DataFrame | None) -> DataFrame:
+        return m.order_fact(lines, product, coupons) if self.with_dimensions else lines
+
     def fact_rows(self, order_ids: DataFrame | None = None) -> DataFrame:
         """Fact rows, all or those of the ranges holding ``order_ids``."""
         if order_ids is None:
@@ -211,40 +218,6 @@ class FactState:
         return o.unionByName(i).distinct()
 
 
-class MaintainedAggregate:
-    """An aggregate of the fact stored partitioned by a key of its groups.
-
-    ``compute(rows)`` aggregates fact rows; ``part_key(rows)`` gives the
-    partition key column expression for fact rows and must depend only on
-    the group's columns, so that recomputing the touched partitions from
-    all fact rows of those partitions is exact.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, compute, part_key, part_col: str = "_part"):
-        self.warehouse, self.name = warehouse, name
-        self.compute, self.part_key, self.part_col = compute, part_key, part_col
-
-    def _path(self) -> str:
-        return f"{self.warehouse.root}/{self.name}/partitioned"
-
-    def refresh_parts(self, fact: DataFrame, touched_fact_rows: DataFrame) -> None:
-        """Recompute and replace the partitions that ``touched_fact_rows`` fall in."""
-        parts = touched_fact_rows.select(self.part_key(touched_fact_rows).alias(self.part_col)).distinct()
-        rows = fact.withColumn(self.part_col, self.part_key(fact)).join(
-            F.broadcast(parts), self.part_col, "left_semi")  # partitions touched by one batch
-        result = self.compute(rows.drop(self.part_col))
-        result = result.withColumn(self.part_col, self.part_key(result))
-        (result.repartition(self.part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.part_col).parquet(self._path()))
-        self.warehouse.expose(self.name, self._path())
-
-    def read(self) -> DataFrame | None:
-        """The aggregate as last written (None until the first batch)."""
-        if not self.warehouse.exists(self.name):
-            return None
-        return self.warehouse.table(self.name).drop(self.part_col)
-
-
 class CustomerTotals:
     """Per-customer purchase totals kept current from each batch's new fact rows.
 
@@ -324,9 +297,47 @@ class CustomerTotals:
         )
 
 
-def month_part(df: DataFrame):
-    """Partition key for per-month aggregates."""
-    return month_label("created_at") if "created_at" in df.columns else F.col("order_month")
+class MonthlyTotals:
+    """Units per order month kept current from each batch's new lines.
+
+    Like ``CustomerTotals``: the deltas come from the lines tagged with the
+    batch id, and each month records the last batch applied to it, so a
+    replay adds nothing. The table has one row per month with lines and is
+    rewritten whole (it grows with the time span, not the data).
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse, self.spark, self.name = warehouse, warehouse.spark, name
+        self.root = f"{warehouse.root}/{name}"
+
+    def _stored(self) -> DataFrame | None:
+        if not self.warehouse.exists(self.name):
+            return None
+        return self.warehouse.table(self.name)
+
+    def apply(self, state: FactState, ranges: list[int], batch: int) -> None:
+        lines = state._fact_table(state.warehouse.table(state.fact_table).schema)
+        mine = lines.read(ranges, with_batch=True).filter(F.col("_batch") == batch)
+        delta = checkpointed(mine.groupBy(month_label("created_at").alias("order_month"))
+                             .agg(F.sum("amount").alias("d_amount")))
+        if delta.isEmpty():
+            return
+        stored = self._stored()
+        old = stored if stored is not None else self.spark.createDataFrame(
+            [], "order_month string, amount bigint, last_batch bigint")
+        joined = old.join(delta, "order_month", "full_outer")
+        apply = F.col("d_amount").isNotNull() & (F.col("last_batch").isNull() | (F.col("last_batch") < batch))
+        merged = joined.select(
+            "order_month",
+            F.when(apply, F.coalesce("amount", F.lit(0)) + F.col("d_amount")).otherwise(F.col("amount"))
+            .cast("bigint").alias("amount"),
+            F.when(apply, F.lit(batch)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
+        )
+        self.warehouse.replace(merged.orderBy("order_month").coalesce(1), self.name)
+
+    def read(self) -> DataFrame | None:
+        stored = self._stored()
+        return None if stored is None else stored.select("order_month", "amount").orderBy("order_month")
 
 
 # ---------------------------------------------------------------- upsert job

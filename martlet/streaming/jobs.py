@@ -22,18 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions import instant_to_ntz, month_label, ntz_to_instant
+from martlet.functions import instant_to_ntz, ntz_to_instant
 from martlet.operators.cleaning import drop_null_rows
-from martlet.operators.joins import bounded_broadcast, merge
 from martlet.plans import modelling as m
-from martlet.plans.incremental import (
-    CustomerTotals,
-    FactState,
-    MaintainedAggregate,
-    RangeTable,
-    month_part,
-    new_rows,
-)
+from martlet.plans.incremental import CustomerTotals, FactState, MonthlyTotals
 from martlet.schemas import RAW_SCHEMAS
 from martlet.sources.warehouse import Warehouse
 from martlet.session import checkpointed
@@ -137,55 +129,25 @@ def stream_customer_purchase_behavior(spark: SparkSession, orders_src: str, item
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), totals
 
 
-class LineState:
-    """Clean orders and lines seen so far, partitioned by order-id range, for aggregates over lines."""
-
-    def __init__(self, warehouse: Warehouse, prefix: str):
-        self.warehouse = warehouse
-        self.orders = RangeTable(warehouse, f"{prefix}_orders", "id", RAW_SCHEMAS["order"])
-        self.items = RangeTable(warehouse, f"{prefix}_items", "order_id", RAW_SCHEMAS["order_item"])
-
-    def ensure(self) -> None:
-        spark = self.warehouse.spark
-        for table, kind in ((self.orders, "order"), (self.items, "order_item")):
-            if not table.exists():
-                table.replace(spark.createDataFrame([], RAW_SCHEMAS[kind]))
-
-    def merge_batch(self, orders: DataFrame, items: DataFrame, ranges: list[int]) -> None:
-        """Add the batch's new clean rows; only the ``ranges`` it touches are read."""
-        new_o = checkpointed(new_rows(orders, self.orders.read(ranges), "id"))
-        new_i = checkpointed(new_rows(items, self.items.read(ranges), "id"))
-        if new_o.count():
-            self.orders.append(new_o)
-        if new_i.count():
-            self.items.append(new_i)
-
-
 def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, warehouse: Warehouse,
                          checkpoint: str, once: bool = True, max_files: int | None = None):
-    """Keep monthly unit sales current; a late line updates its own month."""
-    state = LineState(warehouse, "monthly_sales_live")
-    state.ensure()
-    monthly = MaintainedAggregate(warehouse, "monthly_sales_live",
-                                  m.monthly_sales, month_part)
+    """Keep monthly unit sales current; a late line updates its own month.
+
+    Clean orders and lines are merged into lines as in ``stream_order_fact``
+    (no product join); the monthly totals then add the batch's new lines
+    (see ``plans.incremental.MonthlyTotals``).
+    """
+    state = FactState(warehouse, fact="monthly_sales_lines", orders="monthly_sales_orders",
+                      items="monthly_sales_items", with_dimensions=False)
+    state.ensure(None, None)
+    monthly = MonthlyTotals(warehouse, "monthly_sales_live")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
-        order_ids = checkpointed(drop_null_rows(orders).select(F.col("id").alias("order_id"))
-                                 .unionByName(drop_null_rows(items).select("order_id")).distinct())
-        ranges = state.orders.ranges_of(order_ids)
-        if not ranges:
-            return
-        state.merge_batch(orders, items, ranges)
-        known = state.orders.read(ranges).join(order_ids.withColumnRenamed("order_id", "id"), "id", "left_semi")
-        touched_months = checkpointed(known.select(month_label("created_at").alias("m")).distinct())
-        # Only orders of touched months take part in the join, not the whole state.
-        months = bounded_broadcast(touched_months, touched_months.count())
-        all_orders = state.orders.read()
-        orders_in_months = all_orders.join(months, month_label(all_orders["created_at"]) == months["m"],
-                                           "left_semi")
-        lines = merge(orders_in_months, state.items.read(), "id", "order_id")
-        monthly.refresh_parts(lines, lines)
+        state.merge_batch(orders, items, None, None, batch_id)
+        ranges = state.orders.ranges_of(state.touched_orders(orders, items))
+        if ranges:
+            monthly.apply(state, ranges, batch_id)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), monthly

@@ -58,3 +58,23 @@ def test_batches_in_any_order_end_equal_to_the_full_build(spark):
     assert multiset(got) == multiset(want)
     assert sum(multiset(got).values()) == 4   # order 2 has two versions, line 13 has no coupon
     assert multiset(totals.read()) == multiset(m.customer_purchase_behavior(want))
+
+
+def test_monthly_totals_from_line_batches(spark):
+    t0, t1 = dt.datetime(2024, 1, 31, 23, 59, 59, 999999), dt.datetime(2024, 2, 1)
+    orders = [(1, 7, "done", t0), (2, 8, "done", t1), (2, 8, "returned", t1)]
+    items = [(10, 1, 100, 2, 1), (11, 2, 100, 3, 1), (12, 2, 101, 5, 2)]
+    batches = [([], [items[0], items[1]]), ([orders[1]], [items[2]]), ([orders[0], orders[2]], [])]
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="martlet-inc-"), database=f"inc_{uuid.uuid4().hex[:8]}")
+    state = incremental.FactState(warehouse, fact="lines", orders="o", items="i", with_dimensions=False)
+    state.ensure(None, None)
+    monthly = incremental.MonthlyTotals(warehouse, "monthly")
+    for number, (o, i) in enumerate(batches):
+        o_df, i_df = frame(spark, "order", o), frame(spark, "order_item", i)
+        state.merge_batch(o_df, i_df, None, None, number)
+        ranges = state.orders.ranges_of(state.touched_orders(o_df, i_df))
+        monthly.apply(state, ranges, number)
+        monthly.apply(state, ranges, number)   # a replayed batch adds nothing
+    want = m.monthly_sales(m.order_lines(frame(spark, "order", orders), frame(spark, "order_item", items)))
+    assert [tuple(r) for r in monthly.read().collect()] == [tuple(r) for r in want.collect()]
+    assert [tuple(r) for r in want.collect()] == [("2024-01", 2), ("2024-02", 16)]
