@@ -58,15 +58,17 @@ class LanguageModel:
 
 def compile_trees(grams: pd.DataFrame, min_context: int) -> LanguageModel:
     """The model for counts (lang, gram, n) of four-byte runs; rarer contexts than ``min_context`` are pruned."""
+    if grams.empty:
+        return LanguageModel((), np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     languages = tuple(sorted(grams["lang"].unique()))
     runs = grams["gram"].to_numpy(np.int64)
     split = [(runs >> shift) & 255 for shift in (24, 16, 8, 0)]
-    seen = np.unique(np.concatenate(split)) if len(runs) else np.empty(0, np.int64)
+    seen = np.unique(np.concatenate(split))
     size = len(seen) + 1
     symbols = np.full(256, size - 1, dtype=np.int64)
     symbols[seen] = np.arange(len(seen))
     *before, follows = [symbols[s] for s in split]
-    language = np.searchsorted(languages, grams["lang"].to_numpy(str)) if languages else runs
+    language = np.searchsorted(languages, grams["lang"].to_numpy(str))
     n = grams["n"].to_numpy(np.float64)
 
     rows = np.full((1, size, len(languages)), 8.0)
@@ -95,8 +97,6 @@ def compile_trees(grams: pd.DataFrame, min_context: int) -> LanguageModel:
         contexts[kept[enough]] = (len(rows) if tables else 0) + np.arange(shape[0])
         tables.append(coded)
         rows = np.concatenate(tables)
-    if not languages:
-        rows = np.zeros((1, size, 0))
     return LanguageModel(languages, symbols, contexts.astype(np.int32),
                          rows.reshape(-1, len(languages)).astype(np.float32))
 

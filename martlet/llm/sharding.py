@@ -113,11 +113,11 @@ def part_of(text_key: Column, id_key: Column, cuts: list[Cut]) -> Column:
     @F.pandas_udf("int")
     def part(text_key: pd.Series, id_key: pd.Series) -> pd.Series:
         low, high = (np.searchsorted(first, text_key, side) for side in ("left", "right"))
+        parts = low.astype(np.int32)
         for start in np.unique(low[low < high]):
             here = (low == start) & (low < high)
-            end = high[here][0]
-            low[here] += np.searchsorted(second[start:end], id_key[here], "right")
-        return pd.Series(low.astype(np.int32))
+            parts[here] += np.searchsorted(second[start:high[here][0]], id_key[here], "right")
+        return pd.Series(parts)
 
     return part(text_key, id_key)
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from martlet.llm.encoding import text_encoder, tokenizer_path
 
-ODD = st.text(alphabet=st.one_of(st.sampled_from(list(" \n\t\r\x1c\x1f\x85\xa0　aAbΣé'1.,!<|>́​中")),
+ODD = st.text(alphabet=st.one_of(st.sampled_from(list(" \n\t\r_-…\x1c\x1f\x85\xa0　aAbΣé'1.,!<|>́​中")),
                                  st.characters(exclude_categories=["Cs"])), max_size=60)
 
 
