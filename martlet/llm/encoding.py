@@ -18,13 +18,16 @@ import numpy as np
 
 # Unicode White_Space, as the tokenizers' own patterns define it.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# Byte-level vocabularies attach one leading space to a word, so a piece is
-# a word with at most one white-space character before it, or what is left
-# of a longer run of white space.
-_SPACED_PIECES = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
-_BARE_PIECES = re.compile(f"[^{_SPACE}]+")
-
-MEMO_PIECES = 400_000
+_MARKS = "!-/:-@\\[-`{-~"
+# A run of letters ends a piece when an ASCII mark or white space follows, so
+# that words don't differ by their punctuation. Letters of Latin script will do.
+_WORD = f"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?![^{_SPACE}{_MARKS}])"
+# Byte-level vocabularies attach one leading space to a word, so a piece takes
+# the white-space character before it; longer runs leave pieces of their own.
+_SPACED_PIECES = re.compile(f"[{_SPACE}]?(?:{_WORD}|[^{_SPACE}]+)|[{_SPACE}]+(?![^{_SPACE}])")
+_BARE_PIECES = re.compile(f"{_WORD}|[^{_SPACE}]+")
+
+MEMO_PIECES = 800_000
 MEMO_PIECE_CHARS = 48
 
 
