@@ -53,21 +53,25 @@ def _initial_centres(points: DataFrame, features: list[str], k: int, seed: int)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
-def kmeans_fixed_point(points: DataFrame, features: list[str], k: int, seed: int = 7,
-                       max_iter: int = 100) -> tuple[DataFrame, list[list[float]]]:
+def kmeans_fixed_point(points: DataFrame, features: list[str], k: int,
+                       seed: int = 7) -> tuple[DataFrame, list[list[float]]]:
     """Assign ``segment`` in 0..k-1 to every point, iterating to a fixed point.
 
     An emptied centre is re-seeded at the point farthest from its centre,
     so all k segments stay non-empty when there are k distinct points.
+    Centres come from exact sums, so equal members give equal centres in
+    any order of merging. Each set of centres determines the next; when one
+    returns, nothing new can follow.
     """
     points = checkpointed(points)
-    centres = _initial_centres(points, features, k, seed)
-    for _ in range(max_iter):
+    centres, seen = _initial_centres(points, features, k, seed), set()
+    while (state := tuple(map(tuple, centres))) not in seen:
+        seen.add(state)
         assigned = points.withColumn("segment", _nearest(features, centres))
         stats = (assigned.groupBy("segment")
-                 .agg(*[F.avg(f).alias(f) for f in features], F.count(F.lit(1)).alias("n"))
+                 .agg(*[F.sum(F.col(f).cast("decimal(38,18)")).alias(f) for f in features], F.count(F.lit(1)).alias("n"))
                  .collect())
-        found = {r["segment"]: [float(r[f]) for f in features] for r in stats}
+        found = {r["segment"]: [float(r[f] / r["n"]) for f in features] for r in stats}
         new = [found.get(i) for i in range(k)]
         if any(c is None for c in new):
             far = (assigned.withColumn("_d", reduce(lambda a, b: a + b, [
@@ -76,7 +80,5 @@ def kmeans_fixed_point(points: DataFrame, features: list[str], k: int, seed: int
                 .orderBy(F.desc("_d")).select(*features).limit(k).collect())
             spare = [[float(r[f]) for f in features] for r in far]
             new = [c if c is not None else spare.pop(0) for c in new]
-        if new == centres:
-            break
         centres = new
     return points.withColumn("segment", _nearest(features, centres).cast("int")), centres

@@ -22,9 +22,11 @@ is broadcast when its measured size allows, and the state side is first
 narrowed with a semi-join on the batch's keys.
 
 Aggregates kept current from the merged rows (``CustomerTotals``,
-``MonthlyTotals``) add each batch's deltas, read from the rows tagged with
-the batch id, and record the last batch applied per group, so a replayed
-batch adds nothing.
+``MonthlyTotals``) store what each batch adds in a folder of its own and sum
+those on reading, so no stored row is ever rewritten.
+
+What is stored is decided by the files, not by the session's catalog: a new
+process finds the state of the last one and only names it again.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from martlet.operators.cleaning import clean, drop_null_rows
 from martlet.operators.joins import measured_broadcast, merge
 from martlet.plans import modelling as m
 from martlet.schemas import RAW_SCHEMAS, conform
-from martlet.sources.warehouse import Warehouse, quote
+from martlet.sources.warehouse import Warehouse, path_exists, quote
 from martlet.session import checkpointed
 
 
@@ -71,10 +73,11 @@ ID_RANGE = 1 << 20
 
 
 class RangeTable:
-    """Rows stored partitioned by ``floor(key / width)``, shown through a view without that column.
+    """Rows stored in folders by ``floor(key / width)``, shown through a view without that column.
 
-    Reads for a batch name the ranges its keys fall in, so only those
-    partitions are scanned. Appends add files to the touched partitions.
+    Reads for a batch open only the folders its keys fall in, and appends
+    only add files. ``_range=-1`` holds no rows; it is written last by the
+    first build and tells that the table is complete.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, schema, width: int = ID_RANGE):
@@ -82,47 +85,47 @@ class RangeTable:
         self.name, self.key, self.width = name, key, width
         self.columns = [f.name for f in schema.fields]
         self.schema = schema
-        self.state = f"{name}__ranges"
         self.path = f"{warehouse.root}/{name}/ranges"
+        self._built = f"{self.path}/_range=-1"
 
     def exists(self) -> bool:
-        return self.warehouse.exists(self.state) and self.warehouse.exists(self.name)
+        return path_exists(self.spark, f"{self._built}/_SUCCESS")
 
-    def _ranged(self, df: DataFrame, batch: int | None = None) -> DataFrame:
-        return df.select(*[F.col(f"`{c}`") for c in self.columns]).withColumn(
+    def _write(self, df: DataFrame, mode: str, batch: int | None = None) -> None:
+        ranged = df.select(*[F.col(f"`{c}`") for c in self.columns]).withColumn(
             "_batch", F.lit(batch).cast("bigint")).withColumn(
             "_range", F.floor(F.col(f"`{self.key}`") / self.width))
+        # Few files per range, while large ranges are still split over tasks.
+        ranged.hint("rebalance", "_range").write.mode(mode).partitionBy("_range").parquet(self.path)
 
     def replace(self, df: DataFrame) -> None:
         """Replace all rows (used for the first build)."""
-        self._ranged(df).write.mode("overwrite").partitionBy("_range").parquet(self.path)
-        wh, state = self.warehouse, self.warehouse.qualified(self.state)
-        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in self.schema.fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS {state}")
-        self.spark.sql(f"CREATE TABLE {state} ({columns}, `_batch` bigint, `_range` bigint) USING parquet "
-                       f"PARTITIONED BY (`_range`) LOCATION '{self.path}'")
-        self.spark.sql(f"ALTER TABLE {state} RECOVER PARTITIONS")
+        self._write(df, "overwrite")
+        none = self.spark.createDataFrame([], self.schema).withColumn("_batch", F.lit(None).cast("bigint"))
+        none.write.mode("overwrite").parquet(self._built)
+        self.register()
+
+    def register(self) -> None:
+        """Name the stored rows in this session's catalog; a table of that name gives way to the view."""
+        wh = self.warehouse
         if wh.exists(self.name) and not wh.is_view(self.name):
-            wh.drop(self.name)  # a table stored by a full rebuild gives way to the merged view
+            wh.drop(self.name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(self.name)} AS SELECT "
-                       f"{', '.join(quote(c) for c in self.columns)} FROM {state}")
+                       f"{', '.join(quote(c) for c in self.columns)} FROM parquet.`{self.path}`")
 
     def append(self, df: DataFrame, batch: int | None = None) -> None:
-        """Add rows, tagged with the stream batch that added them; new partitions are registered."""
-        self._ranged(df, batch).write.mode("append").partitionBy("_range").parquet(self.path)
-        state = self.warehouse.qualified(self.state)
-        self.spark.sql(f"ALTER TABLE {state} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {state}")
+        """Add rows, tagged with the stream batch that added them."""
+        self._write(df, "append", batch)
 
     def ranges_of(self, keys: DataFrame) -> list[int]:
         """The ranges a set of key values falls in (one value per range reaches the driver)."""
         return sorted(r[0] for r in keys.select(F.floor(F.col(keys.columns[0]) / self.width)).distinct().collect()
                       if r[0] is not None)
 
-    def read(self, ranges: list[int] | None = None, with_batch: bool = False) -> DataFrame:
-        rows = self.warehouse.table(self.state)
-        if ranges is not None:
-            rows = rows.filter(F.col("_range").isin(ranges))
+    def read(self, ranges: list[int], with_batch: bool = False) -> DataFrame:
+        """The rows of some ranges; no other folder is listed."""
+        stored = [p for r in ranges if path_exists(self.spark, p := f"{self.path}/_range={r}")]
+        rows = self.spark.read.parquet(self._built, *stored)
         return rows.select(*[F.col(f"`{c}`") for c in self.columns], *([F.col("_batch")] if with_batch else []))
 
 
@@ -150,16 +153,22 @@ class FactState:
         return self.fact
 
     def exists(self) -> bool:
-        return (self.orders.exists() and self.items.exists() and self.warehouse.exists(self.fact_table)
-                and self.warehouse.is_view(self.fact_table))
+        """Whether the state is stored; if so, its tables are named in this session."""
+        fact = RangeTable(self.warehouse, self.fact_table, "order_id", RAW_SCHEMAS["order_item"])
+        if not (self.orders.exists() and self.items.exists() and fact.exists()):
+            return False
+        stored = self.spark.read.parquet(fact._built).drop("_batch")
+        for table in (self.orders, self.items, self._fact_table(stored.schema)):
+            table.register()
+        return True
 
     def build(self, orders: DataFrame, items: DataFrame, product: DataFrame, coupons: DataFrame) -> None:
         """Full build from a first set of rows; replaces all three tables."""
         o, i = checkpointed(clean(orders)), checkpointed(clean(items))
         fact = self._rows(merge(o, i, "id", "order_id"), product, coupons)
-        self._fact_table(fact.schema).replace(fact)
         self.orders.replace(o)
         self.items.replace(i)
+        self._fact_table(fact.schema).replace(fact)
 
     def ensure(self, product: DataFrame, coupons: DataFrame) -> None:
         if not self.exists():
@@ -208,8 +217,7 @@ class FactState:
         """Fact rows, all or those of the ranges holding ``order_ids``."""
         if order_ids is None:
             return self.warehouse.table(self.fact_table)
-        fact = self._fact_table(self.warehouse.table(self.fact_table).schema)
-        return fact.read(fact.ranges_of(order_ids))
+        return self.fact.read(self.fact.ranges_of(order_ids))
 
     def touched_orders(self, orders: DataFrame, items: DataFrame) -> DataFrame:
         """Ids of the orders a batch can change: its orders and the orders of its lines."""
@@ -218,140 +226,116 @@ class FactState:
         return o.unionByName(i).distinct()
 
 
-class CustomerTotals:
-    """Per-customer purchase totals kept current from each batch's new fact rows.
+class BatchDeltas:
+    """What each batch adds to an aggregate, one folder per batch, summed by a view.
 
-    For batch ``b`` the deltas are read from the fact rows tagged ``b`` (so
-    a replay after a stop finds the same rows) within the order ranges the
-    batch touched: lines, exact spend, and the (customer, order) pairs that
-    no fact row of another batch already holds. Each customer row records
-    the last batch applied to it, so a replayed batch is not added twice.
-    Totals are partitioned by customer bucket and only the buckets of the
-    batch's customers are rewritten: the work follows the batch, not the
-    size of the fact.
+    A finished folder is never written again, so a replayed batch adds
+    nothing; one left unfinished by a stop is written anew.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, buckets: int = 64):
-        self.warehouse, self.spark, self.name, self.buckets = warehouse, warehouse.spark, name, buckets
-        self.path = f"{warehouse.root}/{name}/buckets"
+    def __init__(self, warehouse: Warehouse, name: str, totals: str):
+        self.warehouse, self.spark, self.name, self.totals = warehouse, warehouse.spark, name, totals
+        self.path = f"{warehouse.root}/{name}/deltas"
+
+    def add(self, delta: DataFrame, batch: int) -> None:
+        folder = f"{self.path}/_added_by={batch}"
+        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
+            delta.write.mode("overwrite").parquet(folder)
+        self.register()
+
+    def register(self) -> None:
+        wh = self.warehouse
+        if wh.exists(self.name) and not wh.is_view(self.name):
+            wh.drop(self.name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(self.name)} AS "
+                       + self.totals.format(deltas=f"parquet.`{self.path}`"))
+
+    def read(self) -> DataFrame:
+        return self.warehouse.table(self.name)
+
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(self.buckets))
+class CustomerTotals(BatchDeltas):
+    """Purchase behaviour per customer, kept current from each batch's new fact rows.
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:  # nothing written yet
-            return None
+    A batch's deltas are its lines, their exact spend, and the (customer,
+    order) pairs that no fact row of another batch already holds.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str = "customer_purchase_behavior"):
+        super().__init__(warehouse, name, (
+            "SELECT customer_id, sum(orders) AS purchase_count, "
+            "CAST(sum(spend) AS double) / sum(n) AS avg_order_value, CAST(sum(spend) AS double) AS total_spending "
+            "FROM {deltas} GROUP BY customer_id"))
 
     def apply(self, state: FactState, ranges: list[int], batch: int) -> None:
-        fact = state._fact_table(state.warehouse.table(state.fact_table).schema)
-        rows = fact.read(ranges, with_batch=True)
-        mine = checkpointed(rows.filter(F.col("_batch") == batch).drop("_batch"))
-        if mine.isEmpty():
-            return
+        rows = state.fact.read(ranges, with_batch=True)
+        mine = rows.filter(F.col("_batch") == batch)
         pairs = mine.select("customer_id", "order_id").distinct()
         older = (rows.filter(F.col("_batch").isNull() | (F.col("_batch") != batch))
                  .join(pairs.select("order_id").distinct(), "order_id", "left_semi")
                  .select("customer_id", "order_id").distinct())
         fresh = pairs.join(older, ["customer_id", "order_id"], "left_anti")
-        delta = mine.groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("d_n"), F.sum(line_revenue()).alias("d_spend")).join(
-            fresh.groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_orders")), "customer_id", "left")
-        delta = checkpointed(delta.withColumn("_bucket", self._bucket()))
-        buckets = [r[0] for r in delta.select("_bucket").distinct().collect()]
-        stored = self._stored()
-        if stored is None:
-            old = self.spark.createDataFrame(
-                [], "customer_id bigint, orders bigint, spend decimal(38,2), n bigint, last_batch bigint, "
-                    "_bucket bigint")
-        else:
-            old = stored.filter(F.col("_bucket").isin(buckets))
-        joined = old.join(delta.drop("_bucket"), "customer_id", "full_outer")
-        apply = F.col("d_n").isNotNull() & (F.col("last_batch").isNull() | (F.col("last_batch") < batch))
-        zero = F.lit(0)
-        merged = joined.select(
-            "customer_id",
-            F.when(apply, F.coalesce("orders", zero) + F.coalesce("d_orders", zero)).otherwise(F.col("orders"))
-            .cast("bigint").alias("orders"),
-            F.when(apply, F.coalesce("spend", F.lit(0).cast("decimal(38,2)")) + F.col("d_spend"))
-            .otherwise(F.col("spend")).cast("decimal(38,2)").alias("spend"),
-            F.when(apply, F.coalesce("n", zero) + F.col("d_n")).otherwise(F.col("n")).cast("bigint").alias("n"),
-            F.when(apply, F.lit(batch)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
-        ).withColumn("_bucket", self._bucket())
-        merged = checkpointed(merged)
-        (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.path))
-        self.warehouse.expose(self.name, self.path)
-
-    def read(self) -> DataFrame | None:
-        """customer_id, purchase_count, avg_order_value, total_spending."""
-        stored = self._stored()
-        if stored is None:
-            return None
-        return stored.select(
-            "customer_id",
-            F.col("orders").alias("purchase_count"),
-            (F.col("spend").cast("double") / F.col("n").cast("double")).alias("avg_order_value"),
-            F.col("spend").cast("double").alias("total_spending"),
-        )
-
-
-class MonthlyTotals:
-    """Units per order month kept current from each batch's new lines.
-
-    Like ``CustomerTotals``: the deltas come from the lines tagged with the
-    batch id, and each month records the last batch applied to it, so a
-    replay adds nothing. The table has one row per month with lines and is
-    rewritten whole (it grows with the time span, not the data).
-    """
+        self.add(mine.groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(line_revenue()).cast("decimal(38,2)").alias("spend")).join(
+            fresh.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders")), "customer_id", "left")
+            .select("customer_id", F.coalesce("orders", F.lit(0)).alias("orders"), "spend", "n"), batch)
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse, self.spark, self.name = warehouse, warehouse.spark, name
-        self.root = f"{warehouse.root}/{name}"
 
-    def _stored(self) -> DataFrame | None:
-        if not self.warehouse.exists(self.name):
-            return None
-        return self.warehouse.table(self.name)
+class MonthlyTotals(BatchDeltas):
+    """Units per order month kept current from each batch's new lines."""
+
+    def __init__(self, warehouse: Warehouse, name: str = "monthly_sales"):
+        super().__init__(warehouse, name, "SELECT order_month, sum(amount) AS amount FROM {deltas} "
+                                          "GROUP BY order_month ORDER BY order_month")
 
     def apply(self, state: FactState, ranges: list[int], batch: int) -> None:
-        lines = state._fact_table(state.warehouse.table(state.fact_table).schema)
-        mine = lines.read(ranges, with_batch=True).filter(F.col("_batch") == batch)
-        delta = checkpointed(mine.groupBy(month_label("created_at").alias("order_month"))
-                             .agg(F.sum("amount").alias("d_amount")))
-        if delta.isEmpty():
-            return
-        stored = self._stored()
-        old = stored if stored is not None else self.spark.createDataFrame(
-            [], "order_month string, amount bigint, last_batch bigint")
-        joined = old.join(delta, "order_month", "full_outer")
-        apply = F.col("d_amount").isNotNull() & (F.col("last_batch").isNull() | (F.col("last_batch") < batch))
-        merged = joined.select(
-            "order_month",
-            F.when(apply, F.coalesce("amount", F.lit(0)) + F.col("d_amount")).otherwise(F.col("amount"))
-            .cast("bigint").alias("amount"),
-            F.when(apply, F.lit(batch)).otherwise(F.col("last_batch")).cast("bigint").alias("last_batch"),
-        )
-        self.warehouse.replace(merged.orderBy("order_month").coalesce(1), self.name)
-
-    def read(self) -> DataFrame | None:
-        stored = self._stored()
-        return None if stored is None else stored.select("order_month", "amount").orderBy("order_month")
+        mine = state.fact.read(ranges, with_batch=True).filter(F.col("_batch") == batch)
+        self.add(mine.groupBy(month_label("created_at").alias("order_month")).agg(F.sum("amount").alias("amount")),
+                 batch)
+
+
+class FailureWindows:
+    """Failed sign-ins per customer and 10-minute window, whatever order the sign-ins arrive in.
+
+    Distinct failed attempts are stored by id range; repeats of a row share
+    its id, so only the ranges of a batch are searched for them. A view
+    counts them by window.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str = "login_failure_windows"):
+        self.warehouse, self.name = warehouse, name
+        self.attempts = RangeTable(warehouse, f"{name}_attempts", "id", RAW_SCHEMAS["login_attempts"])
+
+    def ensure(self) -> None:
+        if self.attempts.exists():
+            self.attempts.register()
+        else:
+            self.attempts.replace(_empty(self.warehouse.spark, self.attempts.schema))
+        wh = self.warehouse
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(self.name)} AS SELECT customer_id, w.start AS window_start, "
+                     "w.end AS window_end, failures FROM (SELECT customer_id, window(attempted_at, '10 minutes') AS w, "
+                     f"count(*) AS failures FROM {wh.qualified(self.attempts.name)} GROUP BY 1, 2)")
+
+    def merge_batch(self, attempts: DataFrame) -> None:
+        failed = attempts.filter(~F.col("succeeded"))
+        known = self.attempts.read(self.attempts.ranges_of(failed.select("id")))
+        self.attempts.append(checkpointed(new_rows(failed, known, "id")))
 
 
 # ---------------------------------------------------------------- upsert job
 
 
 def upsert_fact(warehouse: Warehouse, delta_orders: DataFrame, delta_items: DataFrame,
-                product: DataFrame, coupons: DataFrame) -> int:
+                product: DataFrame, coupons: DataFrame, tables=None) -> int:
     """Merge a batch of order and line rows into ``order_fact2``; returns the fact rows added.
 
     The merge needs the clean orders and lines the fact was built from,
-    so the fact must first be built with ``FactState(warehouse).build``
-    (a fact stored by a full rebuild alone does not carry them).
+    which a fact stored by a full rebuild doesn't carry. If they are not
+    stored yet, they are built from ``tables``, the raw tables behind it.
     """
     state = FactState(warehouse)
     if not state.exists():
-        raise ValueError("no merge state in this warehouse: build it with FactState(warehouse).build(...) first")
+        if tables is None:
+            raise ValueError("no merge state in this warehouse: pass the raw tables to build it from")
+        state.build(tables["order"], tables["order_item"], product, coupons)
     return state.merge_batch(delta_orders, delta_items, product, coupons)

@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions import instant_to_ntz
 from martlet.sources.warehouse import Warehouse
 
 ORDER_FIELDS = ["id", "customer_id", "status", "created_at"]
 _INTEGER = r"^[+-]?[0-9]+$"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?"
+_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def _field_count(line):
@@ -30,8 +33,14 @@ def _integer_ok(text):
     return text.isNull() | (text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull())
 
 
+def _time(text):
+    """The wall-clock time of a date-time; one with an offset is converted to UTC, anything else is null."""
+    local = F.when(text.rlike(_DATE_TIME + "$"), text.try_cast("timestamp_ntz"))
+    return F.coalesce(local, F.when(text.rlike(_DATE_TIME + _OFFSET), instant_to_ntz(text.try_cast("timestamp"))))
+
+
 def _time_ok(text):
-    return text.isNull() | text.try_cast("timestamp_ntz").isNotNull()
+    return text.isNull() | _time(text).isNotNull()
 
 
 def validate_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +65,7 @@ def validate_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         fields["id"].cast("bigint").alias("id"),
         fields["customer_id"].cast("bigint").alias("customer_id"),
         fields["status"].alias("status"),
-        fields["created_at"].cast("timestamp_ntz").alias("created_at"),
+        _time(fields["created_at"]).alias("created_at"),
     )
     rejected = checked.filter(F.col("failing_column").isNotNull()).select("file", "failing_column", "line")
     return valid, rejected

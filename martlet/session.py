@@ -56,12 +56,15 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job-owned intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session leaves it
-    unset (a laptop or a unit test) is a fresh local folder chosen and
-    recorded on the session, so later calls agree.
+    Read from ``spark.checkpoint.dir``, or from what ``setCheckpointDir``
+    was given. Only a local session that has neither (a laptop or a unit
+    test) gets a fresh local folder, recorded so that later calls agree; a
+    cluster has to name shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="martlet-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -65,7 +65,7 @@ def _first_lines(batches):
             filesystem, inner = pafs.FileSystem.from_uri(path)
             with filesystem.open_input_stream(inner) as stream:
                 head = b""
-                while not head.endswith(b"\n"):
+                while b"\n" not in head:
                     chunk = stream.read(4096)
                     if not chunk:
                         break
@@ -206,7 +206,8 @@ def decode_first_sheet(content: bytes) -> list[list]:
     reads Office Open XML workbooks (.xlsx) with the standard library.
     """
     try:
-        frame = pd.read_excel(io.BytesIO(content), sheet_name=0, header=None, dtype=object)
+        frame = pd.read_excel(io.BytesIO(content), sheet_name=0, header=None, dtype=object,
+                              keep_default_na=False)
         return frame.where(frame.notna(), None).values.tolist()
     except ImportError:
         from martlet.sources.xlsx import first_sheet_rows
@@ -243,7 +244,8 @@ def read_workbooks(spark: SparkSession, pattern: str, decoder=decode_first_sheet
 
     Workbooks are decoded on executors (one workbook per call of
     ``decoder``, which returns the sheet's rows, header first). Cells
-    arrive as text; empty cells and missing-value tokens are null.
+    arrive as text as written (a country may be ``NA``); only empty cells
+    are null.
     """
     ship_package(spark)
     list_files(spark, pattern)
@@ -251,4 +253,4 @@ def read_workbooks(spark: SparkSession, pattern: str, decoder=decode_first_sheet
     cells = books.mapInPandas(_workbook_cells(decoder), CELL_SCHEMA)
     names = [r["_col"] for r in cells.select("_col").distinct().collect()]
     wide = cells.groupBy("_file", "_row").pivot("_col", sorted(names)).agg(F.first("_val"))
-    return null_missing_tokens(wide.drop("_file", "_row"))
+    return wide.drop("_file", "_row")

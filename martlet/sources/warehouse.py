@@ -24,6 +24,12 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def _columns(schema) -> list[tuple[str, str]]:
     """Names and types, ignoring nullability (stored tables declare every column nullable)."""
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]

@@ -22,10 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.functions import instant_to_ntz, ntz_to_instant
-from martlet.operators.cleaning import drop_null_rows
 from martlet.plans import modelling as m
-from martlet.plans.incremental import CustomerTotals, FactState, MonthlyTotals
+from martlet.plans.incremental import CustomerTotals, FactState, FailureWindows, MonthlyTotals
 from martlet.schemas import RAW_SCHEMAS
 from martlet.sources.warehouse import Warehouse
 from martlet.session import checkpointed
@@ -110,13 +108,13 @@ def stream_customer_purchase_behavior(spark: SparkSession, orders_src: str, item
 
     The fact is merged as in ``stream_order_fact``; the customer totals
     then take the batch's deltas (see ``plans.incremental.CustomerTotals``),
-    so each batch reads only its own order ranges and customer buckets.
+    so each batch reads only its own order ranges and rewrites nothing.
     """
     product = checkpointed(m.clean_dimension(tables, "product"))
     coupons = checkpointed(m.clean_dimension(tables, "coupons"))
     state = FactState(warehouse, fact="cpb_fact", orders="cpb_orders", items="cpb_items")
     state.ensure(product, coupons)
-    totals = CustomerTotals(warehouse, "customer_purchase_behavior_live")
+    totals = CustomerTotals(warehouse)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
@@ -140,7 +138,7 @@ def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, w
     state = FactState(warehouse, fact="monthly_sales_lines", orders="monthly_sales_orders",
                       items="monthly_sales_items", with_dimensions=False)
     state.ensure(None, None)
-    monthly = MonthlyTotals(warehouse, "monthly_sales_live")
+    monthly = MonthlyTotals(warehouse)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         orders, items = _split(checkpointed(batch))
@@ -157,58 +155,16 @@ def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, w
 
 
 def stream_login_failure_windows(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
-                                 once: bool = True, max_files: int | None = None, lateness: str = "31 days",
+                                 once: bool = True, max_files: int | None = None,
                                  table: str = "login_failure_windows"):
-    """Failed sign-ins per customer per 10-minute window, updated as rows arrive.
-
-    Rows are cleaned as a table is (an exact repeat counts once, a row
-    with a null is dropped). Event time is the wall-clock sign-in time read
-    as UTC, whatever the session zone, since watermarks need instants. The watermark trails the latest event time
-    by ``lateness``, so rows that late still reach their window, and
-    state for older windows is released. Windows are aligned to whole
-    hours. Each batch's updated windows replace their rows in ``table``,
-    which is partitioned by the window's month so only touched months are
-    rewritten, one file per month.
+    """Failed sign-ins per customer per 10-minute window, current after every batch.
+
+    Rows are cleaned as a table is (an exact repeat counts once, a row with
+    a null is dropped). A sign-in reaches its window however late it
+    arrives. Windows are aligned to whole hours.
     """
+    windows = FailureWindows(warehouse, table)
+    windows.ensure()
     rows = file_stream(spark, source, "json", RAW_SCHEMAS["login_attempts"], max_files)
-    complete = drop_null_rows(rows).withColumn("_t", ntz_to_instant(F.col("attempted_at")))
-    counts = (complete.withWatermark("_t", lateness).dropDuplicates()
-              .filter(~F.col("succeeded"))
-              .groupBy("customer_id", F.window("_t", "10 minutes").alias("w"))
-              .agg(F.count(F.lit(1)).alias("failures")))
-    path = f"{warehouse.root}/{table}/partitioned"
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(
-            "customer_id",
-            instant_to_ntz(F.col("w.start")).alias("window_start"),
-            instant_to_ntz(F.col("w.end")).alias("window_end"),
-            "failures",
-        ).withColumn("month", F.date_format("window_start", "yyyy-MM"))
-        updated = checkpointed(updated)
-        if updated.isEmpty():
-            return
-        existing = read_windows(spark, path)
-        if existing is not None:
-            months = updated.select("month").distinct()
-            kept = (existing.join(F.broadcast(months), "month", "left_semi")  # months touched by one batch
-                    .join(updated.select("customer_id", "window_start"), ["customer_id", "window_start"],
-                          "left_anti"))
-            merged = checkpointed(kept.select(*updated.columns).unionByName(updated))
-        else:
-            merged = updated
-        (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(path))
-        warehouse.expose(table, path)
-
-    query = _start(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
-    return query, path
-
-
-def read_windows(spark: SparkSession, path: str) -> DataFrame | None:
-    """The failure-window table written by ``stream_login_failure_windows``, or None before the first batch."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-
+    query = _start(rows.writeStream.foreachBatch(lambda batch, _: windows.merge_batch(batch)), checkpoint, once)
+    return query, windows

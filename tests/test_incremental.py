@@ -41,7 +41,7 @@ def test_batches_in_any_order_end_equal_to_the_full_build(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="martlet-inc-"), database=f"inc_{uuid.uuid4().hex[:8]}")
     state = incremental.FactState(warehouse)
     state.ensure(product, coupons)
-    totals = incremental.CustomerTotals(warehouse, "behaviour")
+    totals = incremental.CustomerTotals(warehouse)
     for number, (o, i) in enumerate(batches):
         o_df, i_df = frame(spark, "order", o), frame(spark, "order_item", i)
         state.merge_batch(o_df, i_df, product, coupons, number)
@@ -68,7 +68,7 @@ def test_monthly_totals_from_line_batches(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="martlet-inc-"), database=f"inc_{uuid.uuid4().hex[:8]}")
     state = incremental.FactState(warehouse, fact="lines", orders="o", items="i", with_dimensions=False)
     state.ensure(None, None)
-    monthly = incremental.MonthlyTotals(warehouse, "monthly")
+    monthly = incremental.MonthlyTotals(warehouse)
     for number, (o, i) in enumerate(batches):
         o_df, i_df = frame(spark, "order", o), frame(spark, "order_item", i)
         state.merge_batch(o_df, i_df, None, None, number)
@@ -78,3 +78,65 @@ def test_monthly_totals_from_line_batches(spark):
     want = m.monthly_sales(m.order_lines(frame(spark, "order", orders), frame(spark, "order_item", items)))
     assert [tuple(r) for r in monthly.read().collect()] == [tuple(r) for r in want.collect()]
     assert [tuple(r) for r in want.collect()] == [("2024-01", 2), ("2024-02", 16)]
+
+
+def fresh_names(spark, root):
+    """The same storage under a catalog that knows none of its tables, as in a new process."""
+    return Warehouse(spark, root, database=f"inc_{uuid.uuid4().hex[:8]}")
+
+
+def test_state_survives_a_new_process_a_refresh_and_a_stop(spark):
+    t0 = dt.datetime(2024, 1, 1, 10)
+    product = frame(spark, "product", [(100, "pen", Decimal("2.50"), 1, 1)])
+    coupons = frame(spark, "coupons", [(1, 10)])
+    first = frame(spark, "order", [(1, 7, "done", t0)]), frame(spark, "order_item", [(10, 1, 100, 2, 1)])
+    second = frame(spark, "order", [(2, 8, "done", t0)]), frame(spark, "order_item", [(11, 2, 100, 3, 1)])
+    root = tempfile.mkdtemp(prefix="martlet-inc-")
+    state = incremental.FactState(fresh_names(spark, root))
+    state.ensure(product, coupons)
+    state.merge_batch(*first, product, coupons, 0)
+
+    warehouse = fresh_names(spark, root)
+    state = incremental.FactState(warehouse)
+    state.ensure(product, coupons)
+    assert warehouse.table("order_fact2").count() == 1
+
+    # A scheduled refresh stores the fact as a table of the same name.
+    warehouse.replace(warehouse.table("order_fact2"), "order_fact2")
+    assert incremental.upsert_fact(warehouse, *second, product, coupons) == 1
+    assert warehouse.table("order_fact2").count() == 2
+
+    # A stop after the fact rows were written, but before the clean rows were, leaves a batch to replay.
+    third = frame(spark, "order", [(3, 9, "done", t0)]), frame(spark, "order_item", [(12, 3, 100, 1, 1)])
+    state = incremental.FactState(warehouse)
+    assert state.exists()
+    lines = m.order_lines(*third)
+    state.fact.append(m.order_fact(lines, product, coupons), 2)
+    state.merge_batch(*third, product, coupons, 2)
+    assert sorted(r.order_id for r in warehouse.table("order_fact2").collect()) == [1, 2, 3]
+
+
+def test_upsert_builds_missing_state_from_the_raw_tables(spark):
+    t0 = dt.datetime(2024, 1, 1, 10)
+    product = frame(spark, "product", [(100, "pen", Decimal("2.50"), 1, 1)])
+    coupons = frame(spark, "coupons", [(1, 10)])
+    tables = {"order": frame(spark, "order", [(1, 7, "done", t0)]),
+              "order_item": frame(spark, "order_item", [(10, 1, 100, 2, 1)])}
+    warehouse = fresh_names(spark, tempfile.mkdtemp(prefix="martlet-inc-"))
+    late_line = frame(spark, "order_item", [(11, 1, 100, 3, 1)])
+    assert incremental.upsert_fact(warehouse, tables["order"], late_line, product, coupons, tables) == 1
+    assert warehouse.table("order_fact2").count() == 2
+
+
+def test_a_sign_in_that_is_90_days_late_reaches_its_window(spark):
+    late, now = dt.datetime(2024, 1, 1, 10, 3), dt.datetime(2024, 4, 1, 10)
+    warehouse = fresh_names(spark, tempfile.mkdtemp(prefix="martlet-inc-"))
+    windows = incremental.FailureWindows(warehouse)
+    windows.ensure()
+    batches = [[(1, 7, False, now), (2, 7, True, now), (3, None, False, now)],
+               [(4, 7, False, late), (4, 7, False, late), (1, 7, False, now)], [(5, 7, False, late)]]
+    for batch in [*batches, batches[-1]]:   # the last one is replayed
+        windows.merge_batch(frame(spark, "login_attempts", batch))
+    ten = dt.timedelta(minutes=10)
+    assert Counter(tuple(r) for r in warehouse.table("login_failure_windows").collect()) == Counter(
+        [(7, dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 10) + ten, 2), (7, now, now + ten, 1)])
