@@ -91,7 +91,10 @@ def test_workbooks_first_sheet_only(spark, folder):
     sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
              '<row r="1"><c r="A1" t="inlineStr"><is><t>id</t></is></c><c r="B1" t="inlineStr"><is><t>name</t>'
              '</is></c></row><row r="2"><c r="A2"><v>1</v></c><c r="B2" t="inlineStr"><is><t>Kitchen </t></is>'
-             '</c></row><row r="3"><c r="A3"><v>2</v></c></row></sheetData></worksheet>')
+             '</c></row><row r="3"><c r="A3"><v>2</v></c></row>'
+             '<row r="4"><c r="A4"><v>3</v></c><c r="B4" t="inlineStr"><is><t>NA</t></is></c></row>'
+             '<row r="5"><c r="A5"><v>4</v></c><c r="B5" t="inlineStr"><is><t>None</t></is></c></row>'
+             '</sheetData></worksheet>')
     other = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
              '<row r="1"><c r="A1"><v>99</v></c></row></sheetData></worksheet>')
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -107,9 +110,10 @@ def test_workbooks_first_sheet_only(spark, folder):
         z.writestr("xl/worksheets/sheet1.xml", sheet)
         z.writestr("xl/worksheets/sheet2.xml", other)
     with open(path, "rb") as handle:
-        assert first_sheet_rows(handle.read()) == [["id", "name"], [1, "Kitchen "], [2, None]]
+        assert first_sheet_rows(handle.read()) == [["id", "name"], [1, "Kitchen "], [2, None], [3, "NA"], [4, "None"]]
     df = ingest.load_workbook_table(spark, f"{folder}/*.xlsx", "product_category")
-    assert rows(df) == [(1, "Kitchen "), (2, None)]
+    # Words that mean "missing" elsewhere are text here; only an empty cell is null.
+    assert rows(df) == [(1, "Kitchen "), (2, None), (3, "NA"), (4, "None")]
 
 
 def test_replacing_a_table_keeps_only_the_second_version(spark, folder):
