@@ -9,6 +9,9 @@ text (``Infinity`` included).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,14 +78,19 @@ def write_fact_by_month(fact: DataFrame, path: str, months: list[str] | None = N
     """Write the fact partitioned by ``order_month``.
 
     With ``months`` given, only those partitions are replaced (dynamic
-    partition overwrite); every other month keeps its files.
+    partition overwrite); every other month keeps its files. They are picked
+    by ranges of ``created_at``, which reach the scan of the orders. Rows are
+    gathered by month before writing; AQE splits large months over tasks.
     """
-    rows = fact.withColumn("order_month", month_label("created_at"))
-    if months is None:
-        rows.write.mode("overwrite").partitionBy("order_month").parquet(path)
-        return
-    (rows.filter(F.col("order_month").isin(months)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(path))
+    if months is not None:
+        starts = [F.lit(f"{month}-01").cast("timestamp_ntz") for month in months]
+        fact = fact.filter(reduce(or_, [(F.col("created_at") >= s) & (F.col("created_at") < s + F.expr("INTERVAL 1 MONTH"))
+                                        for s in starts], F.lit(False)))
+    rows = fact.withColumn("order_month", month_label("created_at")).hint("rebalance", "order_month")
+    writer = rows.write.mode("overwrite").partitionBy("order_month")
+    if months is not None:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def partition_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -113,6 +113,19 @@ def ingest_suppliers(spark, pattern, warehouse=None, decoder=None):
     return _store(load_workbook_table(spark, pattern, "supplier", decoder), "supplier", warehouse)
 
 
+# How each raw table is loaded from its source files.
+LOADERS = {
+    "customers": ingest_customers,
+    "login_attempts": ingest_login_attempts,
+    "coupons": ingest_coupons,
+    "order": ingest_orders,
+    "order_item": ingest_order_items,
+    "product": ingest_products,
+    "product_category": ingest_product_categories,
+    "supplier": ingest_suppliers,
+}
+
+
 def run_ingest_orders(spark, folder):
     """Land the order Parquet export of a landed folder as table ``order``."""
     return ingest_orders(spark, landed_path(folder, "order"))

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.plans import modelling as m
+from martlet.plans.ingest import LOADERS
 from martlet.sources.tables import CatalogTables, RawTables
 from martlet.sources.warehouse import Warehouse
-from martlet.session import checkpointed
+from martlet.session import new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,9 @@ class RefreshResult:
 def build_marts(tables, warehouse: Warehouse) -> RefreshResult:
     """Write the fact, then the seven marts, from one set of raw tables."""
     spark = warehouse.spark
-    lines = checkpointed(m.lines_of(tables))
+    stored_lines = new_run_dir(spark, "lines")  # as columns, so that each mart reads only those it needs
+    m.lines_of(tables).write.parquet(stored_lines)
+    lines = spark.read.parquet(stored_lines)
     product = m.clean_dimension(tables, "product")
     fact = m.order_fact(lines, product, m.clean_dimension(tables, "coupons"))
     stored_fact = warehouse.replace(fact, FACT_TABLE)
@@ -173,20 +176,8 @@ def full_warehouse_refresh(spark: SparkSession, sources: dict[str, str],
     point and started again ends with the same tables. The report lists
     the eight raw tables, then the fact and the seven marts.
     """
-    from martlet.plans import ingest
-
     warehouse = warehouse or Warehouse(spark)
-    loaders = {
-        "customers": ingest.ingest_customers,
-        "login_attempts": ingest.ingest_login_attempts,
-        "coupons": ingest.ingest_coupons,
-        "order": ingest.ingest_orders,
-        "order_item": ingest.ingest_order_items,
-        "product": ingest.ingest_products,
-        "product_category": ingest.ingest_product_categories,
-        "supplier": ingest.ingest_suppliers,
-    }
-    counts = [(table, load(spark, sources[table], warehouse).count()) for table, load in loaders.items()]
+    counts = [(table, load(spark, sources[table], warehouse).count()) for table, load in LOADERS.items()]
     modelled = build_marts(CatalogTables(warehouse), warehouse)
     report = spark.createDataFrame(counts, "table_name string, row_count bigint").unionByName(modelled.tables)
     return RefreshResult(report, modelled.best_product, modelled.worst_product)
