@@ -1,71 +1,22 @@
-"""Pair counts of items that occur together in a basket.
-
-A self-join of (basket, item) on the basket would emit every pair of a
-large basket as rows and shuffle them. Here baskets are hashed into
-blocks; each block counts its pairs in memory with numpy and emits only
-one row per distinct pair with its count, which Spark then sums across
-blocks. What leaves a task is bounded by the distinct pairs of its block,
-never by basket sizes squared.
-"""
+"""Pair counts of items that occur together in a basket."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.session import checkpointed, ship_package
-
-PAIR_SCHEMA = "item_a string, item_b string, baskets long"
-# Target (basket, item) rows per block held in memory by one task.
-BLOCK_ROWS = 1_000_000
-
-
-def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Count, within one block, the baskets holding each unordered pair of items."""
-    if pdf.empty:
-        return pd.DataFrame({"item_a": [], "item_b": [], "baskets": []})
-    codes, names = pd.factorize(pdf["item"], sort=True)
-    baskets, _ = pd.factorize(pdf["basket"])
-    order = np.lexsort((codes, baskets))
-    codes, baskets = codes[order], baskets[order]
-    starts = np.flatnonzero(np.r_[True, baskets[1:] != baskets[:-1]])
-    sizes = np.diff(np.r_[starts, len(codes)])
-    width = np.int64(len(names))
-    keys = []
-    # Items are distinct within a basket and sorted, so i < j gives a < b.
-    for size in np.unique(sizes[sizes > 1]):
-        firsts = starts[sizes == size]
-        block = codes[firsts[:, None] + np.arange(size)]
-        i, j = np.triu_indices(size, k=1)
-        keys.append((block[:, i].astype(np.int64) * width + block[:, j]).ravel())
-    if not keys:
-        return pd.DataFrame({"item_a": [], "item_b": [], "baskets": []})
-    pair_keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return pd.DataFrame({
-        "item_a": names[pair_keys // width],
-        "item_b": names[pair_keys % width],
-        "baskets": counts.astype(np.int64),
-    })
+from martlet.session import checkpointed
 
 
-def pair_counts(basket_items: DataFrame, basket: str, item: str, blocks: int | None = None) -> DataFrame:
+def pair_counts(basket_items: DataFrame, basket: str, item: str) -> DataFrame:
     """(item_a, item_b, baskets) for every pair a < b found in at least one basket.
 
     ``basket_items`` may repeat an item within a basket; it counts once.
-    ``blocks`` defaults to enough blocks for about ``BLOCK_ROWS`` (basket,
-    item) rows each, and at least the shuffle partition count.
+    Each task counts the pairs it meets before the shuffle, so only distinct
+    pairs leave it, and no basket is held in memory as a whole: a very large
+    one is a skewed join key, which AQE splits.
     """
-    spark = basket_items.sparkSession
-    ship_package(spark)
-    distinct_items = checkpointed(basket_items.select(
-        F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
-    if blocks is None:
-        n = distinct_items.count()
-        blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // BLOCK_ROWS))
-    per_block = (distinct_items
-                 .withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(blocks)))
-                 .groupBy("block")
-                 .applyInPandas(lambda pdf: _block_pairs(pdf[["basket", "item"]]), PAIR_SCHEMA))
-    return per_block.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    items = checkpointed(basket_items.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
+    a, b = items.withColumnRenamed("item", "item_a"), items.withColumnRenamed("item", "item_b")
+    return (a.join(b, "basket").filter("item_a < item_b")
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")))

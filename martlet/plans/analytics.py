@@ -100,21 +100,18 @@ def coupon_usage(fact: DataFrame) -> DataFrame:
 def customer_lifetime_summary(fact: DataFrame) -> DataFrame:
     """First and last order, orders, lines, units, revenue and active months per customer id.
 
-    The two distinct counts are computed in separate aggregations joined on
-    the customer id (both already partitioned by it), so no fact row is
-    expanded once per distinct count before the shuffle.
+    Months are gathered as a set, which the time span bounds. That leaves one
+    distinct count, so the fact is read once and no row of it is expanded.
     """
-    per = fact.groupBy("customer_id").agg(
+    return fact.groupBy("customer_id").agg(
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at"),
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("amount").alias("units"),
         as_double(F.sum(line_revenue())).alias("revenue"),
-    )
-    months = (fact.select("customer_id", month_label("created_at").alias("m")).distinct()
-              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months")))
-    return per.join(months, "customer_id").orderBy("customer_id")
+        F.size(F.collect_set(month_label("created_at"))).cast(T.LongType()).alias("active_months"),
+    ).orderBy("customer_id")
 
 
 def customer_rfm(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -254,29 +251,34 @@ def monthly_units_forecast(trend: DataFrame, horizon: int = 6, season: int = 12)
     """Forecast units for the ``horizon`` months after the trend's last month.
 
     Model: least-squares linear trend over the gap-filled monthly units
-    plus a seasonal index per calendar month (mean residual for that month
-    of year), fitted with aggregates over the monthly series; only the
-    handful of fitted parameters reach the driver. The interval is +/- two
-    residual standard deviations. Months without sales stay in the fit as
-    zeros, as they are real zero months.
+    plus, from two full seasons on, a seasonal index per calendar month (mean
+    residual for that month of year), fitted with aggregates over the monthly
+    series; only the handful of fitted parameters reach the driver. The
+    interval is +/- two standard errors, with the fitted parameters taken off
+    the number of months. One or two months give their mean and its spread.
+    Months without sales stay in the fit as zeros, as they are real zero
+    months.
     """
     monthly = checkpointed(trend.select(F.to_date("created_at").alias("month_end"), "total_sales").withColumn(
         "x", (F.year("month_end") * 12 + F.month("month_end")).cast("double")))
     y = col("total_sales").cast("double")
     fit = monthly.agg(F.avg("x").alias("mx"), F.avg(y).alias("my"), F.covar_pop("x", y).alias("cxy"),
-                      F.var_pop("x").alias("vx"), F.max("x").alias("last_x")).first()
+                      F.var_pop("x").alias("vx"), F.max("x").alias("last_x"), F.count("x").alias("months")).first()
     spark = trend.sparkSession
     schema = "order_month string, months_ahead int, units_forecast double, units_low double, units_high double"
     if fit["last_x"] is None:
         return spark.createDataFrame([], schema)
-    slope = fit["cxy"] / fit["vx"] if fit["vx"] else 0.0
+    slope = fit["cxy"] / fit["vx"] if fit["months"] > 2 else 0.0
+    seasons = fit["months"] >= 2 * season
     base = F.lit(fit["my"]) + F.lit(slope) * (col("x") - F.lit(fit["mx"]))
     moy = F.pmod(col("x").cast("long") - 1, F.lit(season))
     fitted = monthly.withColumn("resid", y - base).withColumn("moy", moy)
-    seasonal = {r["moy"]: r["s"] for r in fitted.groupBy("moy").agg(F.avg("resid").alias("s")).collect()}
+    seasonal = {r["moy"]: r["s"] for r in fitted.groupBy("moy").agg(F.avg("resid").alias("s")).collect()} if seasons else {}
     season_of = F.element_at(F.create_map(*[F.lit(v) for kv in seasonal.items() for v in kv]), moy) \
         if seasonal else F.lit(0.0)
-    sd = fitted.agg(F.stddev_pop(col("resid") - F.coalesce(season_of, F.lit(0.0)))).first()[0] or 0.0
+    missed = fitted.agg(F.sum((col("resid") - F.coalesce(season_of, F.lit(0.0))) ** 2)).first()[0]
+    parameters = (2 if fit["months"] > 2 else 1) + (season - 1 if seasons else 0)
+    sd = (missed / max(1, fit["months"] - parameters)) ** 0.5
     ahead = spark.range(1, horizon + 1).select(col("id").cast("int").alias("h")).withColumn(
         "x", F.lit(fit["last_x"]) + col("h"))
     units = base + F.coalesce(season_of, F.lit(0.0))
@@ -325,10 +327,14 @@ def category_growth_rates(joined: DataFrame) -> DataFrame:
 
 
 def category_year_pivot(joined: DataFrame) -> DataFrame:
-    """Units per category with one column per calendar year (``y2022``, ...)."""
+    """Units per category with one column per calendar year (``y2022``, ...).
+
+    The lines are summed first; the years are then found, and turned into
+    columns, from that short table.
+    """
     years = F.concat(F.lit("y"), F.year("created_at").cast("string"))
-    return (joined.withColumn("_year", years).groupBy("name_category").pivot("_year").agg(F.sum("amount"))
-            .orderBy("name_category"))
+    yearly = checkpointed(joined.groupBy("name_category", years.alias("_year")).agg(F.sum("amount").alias("amount")))
+    return yearly.groupBy("name_category").pivot("_year").agg(F.sum("amount")).orderBy("name_category")
 
 
 def top_products_per_category(joined: DataFrame, n: int = 3) -> DataFrame:
@@ -360,10 +366,11 @@ def supplier_revenue(joined: DataFrame) -> DataFrame:
 
 
 def sales_cube_country_category(tables) -> DataFrame:
-    """Units by country and category with every subtotal and the grand total."""
+    """Units by country and category with every subtotal and the grand total, each summed from the pairs' units."""
     joined = merge(country_lines(tables), m.clean_dimension(tables, "product_category"),
                    "category_id", "id", ("", "_category"))
-    return (joined.cube("country", "name_category").agg(F.sum("amount").alias("amount"))
+    pairs = joined.groupBy("country", "name_category").agg(F.sum("amount").alias("amount"))
+    return (pairs.cube("country", "name_category").agg(F.sum("amount").alias("amount"))
             .orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("name_category")))
 
 

@@ -59,33 +59,31 @@ def _row_json(df: DataFrame):
     return F.to_json(F.struct(*[col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
-def rejected_rows(df: DataFrame, name: str, salts: int = 64) -> DataFrame:
+# Copies of one row that a single task writes out again.
+COPIES_AT_ONCE = 100_000
+
+
+def rejected_rows(df: DataFrame, name: str) -> DataFrame:
     """Rows that cleaning removes, with the reason.
 
-    Every row with a null is rejected as ``null_value`` (each copy); among
-    complete rows, every copy beyond the first is a ``duplicate``. Copies
-    are counted per (row, salt) with a map-side combining group-by, the
-    salt spreading a row copied very many times over ``salts`` groups, so
-    re-expanding the copies never falls to one task. The first copy kept
-    by cleaning is taken from the row's lowest salt.
+    Every row with a null is rejected as ``null_value`` (each copy), straight
+    from the scan. Among complete rows, every copy beyond the first is a
+    ``duplicate``: copies are counted before the shuffle, and a row copied
+    very many times is written out again in runs that are dealt to many tasks.
     """
-    first = df.columns[0]
-    cols = [col(c) for c in df.columns]
-    salt = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
-    groups = df.withColumn("_salt", salt).groupBy(*cols, "_salt").agg(F.count(F.lit(1)).alias("_copies"))
-    lowest = F.min("_salt").over(Window.partitionBy(*cols))  # at most ``salts`` rows per row value
+    def described(rows: DataFrame, reason: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), col(df.columns[0]).cast(T.LongType()).alias("id"),
+                           F.lit(reason).alias("reason"), _row_json(df).alias("row"))
+
     complete = present_predicate(df)
-    keeps_one = complete & (col("_salt") == lowest)
-    rejected = (groups.withColumn("_n", col("_copies") - F.when(keeps_one, 1).otherwise(0))
-                .withColumn("reason", F.when(complete, F.lit("duplicate")).otherwise(F.lit("null_value")))
-                .filter(col("_n") > 0))
-    expanded = rejected.withColumn("_i", F.explode(F.sequence(F.lit(1), col("_n").cast("int"))))
-    return expanded.select(
-        F.lit(name).alias("table_name"),
-        col(first).cast(T.LongType()).alias("id"),
-        "reason",
-        _row_json(df).alias("row"),
-    )
+    surplus = (df.filter(complete).groupBy(*[col(c) for c in df.columns])
+               .agg((F.count(F.lit(1)) - 1).alias("_surplus")).filter("_surplus > 0"))
+    step = F.lit(COPIES_AT_ONCE)
+    runs = surplus.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), col("_surplus") - 1, step.cast("long"))))
+    dealt = runs.repartition(col(df.columns[0]), "_from")
+    copies = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"),
+                                                            F.least(step, col("_surplus") - col("_from")))))
+    return described(df.filter(~complete), "null_value").unionByName(described(copies, "duplicate"))
 
 
 def quarantine_rejected_rows(tables) -> DataFrame:

@@ -3,9 +3,10 @@
 A write never touches the files a reader is scanning. Each write goes to
 a new version folder; only when it has finished does the catalog entry
 switch to it (``ALTER TABLE ... SET LOCATION`` when the schema is
-unchanged, a drop and create when it changed). A reader therefore sees
-the previous table or the new one, never a mix, and a job stopped midway
-leaves the previous version in place. Rerunning a job writes a fresh
+unchanged). A reader therefore sees the previous table or the new one,
+never a mix, and a job stopped midway leaves the previous version in place.
+Only a changed schema, or a view that gives way to a table, needs a drop and
+a create; for that moment readers don't find the name. Rerunning a job writes a fresh
 version with the same rows.
 
 Older version folders are left for the operator's retention policy; this

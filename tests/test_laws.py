@@ -143,6 +143,39 @@ def test_forecast_follows_the_trend(tables):
         assert 0 <= r["units_low"] <= r["units_forecast"] <= r["units_high"]
 
 
+def _trend(spark, units):
+    """A monthly trend from January 2020 on, made up for the test."""
+    months = [(f"{2020 + k // 12}-{k % 12 + 1:02d}-01", u) for k, u in enumerate(units)]
+    return spark.createDataFrame(months, "month string, total_sales long").select(
+        F.last_day("month").cast("timestamp_ntz").alias("created_at"), "total_sales")
+
+
+def test_forecast_continues_a_rising_seasonal_series(spark):
+    def units(k):
+        return 1000 + 20 * k + (300 if k % 12 == 11 else 0) + (-1) ** (k // 12 + k) * 5
+
+    rows = a.monthly_units_forecast(_trend(spark, [units(k) for k in range(48)]), 12).collect()
+    for k, r in enumerate(rows, start=48):
+        assert abs(r["units_forecast"] - units(k)) < 60
+        assert r["units_low"] < r["units_forecast"] < r["units_high"]
+    assert max(rows, key=lambda r: r["units_forecast"])["order_month"] == "2024-12"
+
+
+def test_forecast_of_a_short_series_admits_its_error(spark):
+    rows = a.monthly_units_forecast(_trend(spark, [100, 140, 90, 160, 120, 150, 110, 170]), 3).collect()
+    assert all(r["units_high"] - r["units_forecast"] > 20 for r in rows)
+    assert [r["units_forecast"] for r in a.monthly_units_forecast(_trend(spark, [100, 140]), 2).collect()] == [120, 120]
+
+
+def test_quarantine_writes_out_every_copy_of_a_row(spark, monkeypatch):
+    from martlet.plans import quality
+
+    monkeypatch.setattr(quality, "COPIES_AT_ONCE", 3)
+    rows = [(1, "a")] * 9 + [(2, "b")] + [(3, None)] * 2
+    found = quality.rejected_rows(spark.createDataFrame(rows, "id long, name string"), "t")
+    assert Counter((r["id"], r["reason"]) for r in found.collect()) == {(1, "duplicate"): 8, (3, "null_value"): 2}
+
+
 def test_quarantine_holds_every_row_cleaning_removes(tables):
     from martlet.plans import quality
 
