@@ -108,10 +108,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learnt from four of five folds of the labelled ones."""
     docs = documents(spark, folder)
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     held_out = _fold(5) == 0
-    seen = docs.filter(~held_out).select("doc_id", "text", "lang").join(labels, "doc_id")
-    model = toxicity.train(seen, language_id.train(seen))
+    seen = docs.filter(~held_out)
+    model = toxicity.train(seen, labels.filter(~held_out), language_id.train(seen))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.scored(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -182,20 +182,25 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float((logits[k] + (logits[k + 1] if k + 1 < len(logits) else logits[k] - 2)) / 2)
 
 
-def train(df: DataFrame, languages: language_id.LanguageModel, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", texts_per_label: int = 3000, words_per_text: int = 2000) -> ToxicityModel:
-    """Learn from the labelled rows of ``df``.
+def train(df: DataFrame, labelled: DataFrame, languages: language_id.LanguageModel, id_col: str = "doc_id",
+          text_col: str = "text", label_col: str = "toxic", texts_per_label: int = 3000,
+          words_per_text: int = 2000) -> ToxicityModel:
+    """Learn from the texts of ``df`` that ``labelled`` marks 0 or 1; both tables have ``id_col``.
 
     The sample is bounded: about ``texts_per_label`` texts of each label,
-    picked by a hash of the id, of at most ``words_per_text`` words. A fifth
-    of it sets the thresholds. Without both labels every score is below 0.5.
+    picked by a hash of the id, of at most ``words_per_text`` words. It is
+    drawn from the labels, so only a short list of ids meets the texts. A
+    fifth of it sets the thresholds. Without both labels every score is below
+    0.5.
     """
     ship_package(df.sparkSession)
-    rows = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
-                     F.col(f"`{label_col}`").cast("int").alias("label")).filter("text is not null and label in (0, 1)")
-    sizes = rows.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    known = labelled.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).filter(
+        "id is not null and label in (0, 1)").distinct()
+    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
-    sample = rows.join(F.broadcast(sizes), "label").filter(draw * F.col("rows") < texts_per_label)
+    drawn = known.join(F.broadcast(sizes), "label").filter(draw * F.col("rows") < texts_per_label).select("id", "label")
+    texts = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).filter("text is not null")
+    sample = texts.join(F.broadcast(drawn), "id")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buckets = _Buckets()
