@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from martlet.session import ship_package
 
-# Each keeps 8 of 12 words. An overlap of 12 or more words with one word in
-# six replaced contains a hit of at least one of them in most places.
-SEEDS = ("110110101101", "101101110011", "111010010111", "110011101101")
+# Each keeps 6 words. Every overlap with 8 or more equal words that make up at
+# least three quarters of it contains one of them, wherever its replaced words lie.
+SEEDS = ("11010111", "1110010011", "111111", "1101000111", "11101011", "101011011", "11100111", "110110101",
+         "100101111", "10011111")
+SURE_WORDS = 8
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
 _KEPT_WORDS = 500_000
@@ -72,9 +74,8 @@ class SeedIndex:
         hashes = _WordHashes()
         self.min_words, self.min_equal = min_words, min_equal
         self.items = [(key, words) for key, text in items if len(words := hashed_words(text, hashes)) >= min_words]
-        # An item shorter than the seeds is looked up whole.
-        span = len(SEEDS[0])
-        self.masks = [*SEEDS, *sorted({"1" * len(w) for _, w in self.items if len(w) < span})]
+        # An item too short to be sure of a seed is looked up whole.
+        self.masks = [*SEEDS, *sorted({"1" * len(w) for _, w in self.items if len(w) < SURE_WORDS})]
         found = [(m, i, seed_hashes(words, mask)) for m, mask in enumerate(self.masks)
                  for i, (_, words) in enumerate(self.items)
                  if (m < len(SEEDS) or len(words) == len(mask)) and len(words) >= len(mask)]
@@ -110,6 +111,8 @@ class SeedIndex:
             (key, item), words = self.items[i], documents[d]
             low, high = max(0, -shift), min(len(item), len(words) - shift)
             equal = item[low:high] == words[low + shift:high + shift]
+            if equal.sum() < self.min_words:
+                continue
             start, end = self._stretch(equal)
             n_equal = int(equal[start:end].sum())
             if n_equal >= self.min_words and n_equal > best.get((d, i), (0, 0, 0, 0))[3]:
@@ -119,12 +122,24 @@ class SeedIndex:
         return found
 
     def _stretch(self, equal: np.ndarray) -> tuple[int, int]:
-        """The stretch with the highest score, where replaced words cost what ``min_equal`` equal ones earn."""
+        """The stretch with the highest score, where replaced words cost what ``min_equal`` equal ones earn.
+
+        If that one is too short to count, it is the stretch with the most
+        equal words among those whose share of them is at least ``min_equal``.
+        """
         gain = np.where(equal, 1 - self.min_equal, -self.min_equal)
         sums = np.concatenate([[0.0], np.cumsum(gain)])
-        rise = sums - np.minimum.accumulate(sums)
-        end = int(np.argmax(rise))
-        return int(np.argmin(sums[:end + 1])), end
+        lowest = np.minimum.accumulate(sums)
+        end = int(np.argmax(sums - lowest))
+        start = int(np.argmin(sums[:end + 1]))
+        if equal[start:end].sum() >= self.min_words:
+            return start, end
+        # For each end, the first start from which the score doesn't fall; the margin is for rounding.
+        starts = np.searchsorted(-lowest, -sums - 1e-9)
+        counts = np.concatenate([[0], np.cumsum(equal)])
+        end = int(np.argmax(counts - counts[starts]))
+        inside = np.flatnonzero(equal[starts[end]:end]) + starts[end]
+        return int(inside[0]), int(inside[-1]) + 1
 
 
 def benchmark_matches(text: Column, benchmark: DataFrame, min_words: int, min_equal: float,
