@@ -35,12 +35,23 @@ class Form:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``characters`` with a window of ``window`` characters whose entropy reaches ``bits``."""
+    """Runs of ``characters`` with a window of ``window`` characters whose entropy reaches ``bits``.
+
+    Runs that match a pattern of ``allowed`` are no secrets. With ``alone``,
+    only runs without another letter or digit beside them count.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
+    allowed: tuple[str, ...] = ()
+    alone: bool = False
+
+    @property
+    def pattern(self) -> str:
+        run = f"{self.characters}{{{self.window},}}"
+        return f"(?<![0-9A-Za-z]){run}+(?![0-9A-Za-z])" if self.alone else run
 
 
 FORMS = (
@@ -49,9 +60,18 @@ FORMS = (
     Form("access", r"AKIA[A-Z0-9]{12,}"),
     Form("hex", r"[0-9a-f]{32,}"),
 )
+# A long word or name with a number or year after it.
+NUMBERED = r"^[A-Za-z]+[0-9]{1,4}$"
+# In paths and titles, letters and digits seldom touch; keys of mixed case have both cases and touching ones.
+TITLES = (r"^[^A-Z]*$", r"^[^a-z]*$", r"^(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]))")
+# The last three have limits that 999 of 1000 random keys of 20 characters reach: base32 keys for those
+# of one case, whose alphabet is the smallest there, and base62 keys for mixed case.
 CLASSES = (
     CharacterClass("hex_entropy", "[0-9A-Fa-f]", 20, 3.0),
     CharacterClass("text_entropy", "[0-9A-Za-z+/_=-]", 24, 4.0),
+    CharacterClass("lower_entropy", "[0-9a-z]", 20, 3.14, (NUMBERED,), alone=True),
+    CharacterClass("upper_entropy", "[0-9A-Z]", 20, 3.14, (NUMBERED,), alone=True),
+    CharacterClass("mixed_entropy", "[0-9A-Za-z+/_=-]", 20, 3.48, (NUMBERED, *TITLES)),
 )
 # Not secrets though varied: runs without a digit, without a letter, and UUIDs.
 ALLOWED = (r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
@@ -122,10 +142,10 @@ def base_spans(text: Column, forms: tuple[Form, ...] = FORMS) -> Column:
 def entropy_spans(text: Column, rank: int, each: CharacterClass, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Spans of the high-entropy runs of one character class."""
     def secret(run: Column) -> Column:
-        named = reduce(lambda a, b: a | b, [run.rlike(p) for p in allowed], F.lit(False))
+        named = reduce(lambda a, b: a | b, [run.rlike(p) for p in (*allowed, *each.allowed)], F.lit(False))
         return ~named & (highest_entropy(run, each.window) >= each.bits)
 
-    return _matches(F.coalesce(text, F.lit("")), f"{each.characters}{{{each.window},}}", each.kind, rank, secret)
+    return _matches(F.coalesce(text, F.lit("")), each.pattern, each.kind, rank, secret)
 
 
 def _apart(spans: Column, taken: Column) -> Column:
@@ -142,11 +162,10 @@ def find_secrets(df: DataFrame, text_col: str = "text", into: str = "secrets",
     """
     text, found = F.col(f"`{text_col}`"), F.col(f"`{into}`")
     df = df.withColumn(into, F.struct(base_spans(text).alias("base")))
-    df = df.withColumn(into, found.withField("all", found["base"]))
-    for rank, each in enumerate(classes, start=len(FORMS)):
-        df = df.withColumn(into, found.withField("run", entropy_spans(text, rank, each)))
-        df = df.withColumn(into, found.withField("all", F.concat(found["all"], _apart(found["run"], found["all"]))))
-    return df.withColumn(into, F.struct(found["base"].alias("base"), F.array_sort(found["all"]).alias("all")))
+    # Each class is named once: a chain of columns that use each other would double the plan with every class.
+    runs = F.array(*[entropy_spans(text, rank, each) for rank, each in enumerate(classes, start=len(FORMS))])
+    every = F.aggregate(runs, found["base"], lambda taken, more: F.concat(taken, _apart(more, taken)))
+    return df.withColumn(into, F.struct(found["base"].alias("base"), F.array_sort(every).alias("all")))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
