@@ -14,6 +14,7 @@ texts have no spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -148,24 +149,46 @@ def entropy_spans(text: Column, rank: int, each: CharacterClass, allowed: tuple[
     return _matches(F.coalesce(text, F.lit("")), each.pattern, each.kind, rank, secret)
 
 
-def _apart(spans: Column, taken: Column) -> Column:
-    """Those of ``spans`` that overlap none of ``taken``."""
-    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+def _beyond(spans: Column, taken: Column) -> Column:
+    """Those of ``spans`` that don't lie wholly inside one of ``taken``."""
+    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (t["start"] <= s["start"]) & (s["end"] <= t["end"])))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, so that all else keeps its position."""
+    def step(state: Column, span: Column) -> Column:
+        start = F.greatest(state["at"], span["start"])
+        between = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.concat(state["text"], between, F.repeat(F.lit(" "), span["end"] - start)).alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    blanked = F.aggregate(spans, start, step,
+                          lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def find_secrets(df: DataFrame, text_col: str = "text", into: str = "secrets",
                  classes: tuple[CharacterClass, ...] = CLASSES) -> DataFrame:
     """Add the struct ``into`` with arrays ``base`` and ``all`` of spans; a column of that name is replaced.
 
-    ``all`` adds high-entropy runs to the known forms, where they overlap
-    none of those and no run of an earlier class.
+    ``all`` adds the high-entropy runs of what the known forms leave of the
+    text. Runs of different classes may overlap, but none lies inside one of
+    an earlier class.
     """
-    text, found = F.col(f"`{text_col}`"), F.col(f"`{into}`")
-    df = df.withColumn(into, F.struct(base_spans(text).alias("base")))
-    # Each class is named once: a chain of columns that use each other would double the plan with every class.
-    runs = F.array(*[entropy_spans(text, rank, each) for rank, each in enumerate(classes, start=len(FORMS))])
-    every = F.aggregate(runs, found["base"], lambda taken, more: F.concat(taken, _apart(more, taken)))
-    return df.withColumn(into, F.struct(found["base"].alias("base"), F.array_sort(every).alias("all")))
+    text = F.col(f"`{text_col}`")
+
+    def with_runs(base: Column, rest: Column) -> Column:
+        runs = F.array(*[entropy_spans(rest, rank, each) for rank, each in enumerate(classes, start=len(FORMS))])
+        return F.array_sort(F.aggregate(runs, base, lambda taken, more: F.concat(taken, _beyond(more, taken))))
+
+    return df.withColumn(into, _bound(base_spans(text), lambda base: F.struct(
+        base.alias("base"), _bound(_blanked(text, base), lambda rest: with_runs(base, rest)).alias("all"))))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
