@@ -2,5 +2,5 @@
 
 Every operator takes a DataFrame plus column names and parameters, keeps
 its results whole at any size, and treats missing text as stated in its
-docstring. Modules ending in ``_queries`` apply them to the landed tables.
+docstring. The module ``queries`` applies them to the landed tables.
 """

@@ -34,12 +34,12 @@ MEMO_PIECE_CHARS = 48
 class _PieceIds(dict):
     """Piece -> its ids as little-endian unsigned 32-bit integers; starts afresh when full."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = np.array(self._encode(piece), dtype="<u4").tobytes()
         if len(piece) <= MEMO_PIECE_CHARS:
             if len(self) >= MEMO_PIECES:
                 self.clear()
@@ -53,18 +53,75 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=4)
-def text_encoder(path: str) -> Callable[[str | None], bytes]:
+def text_encoder(path: str, plain_names: bool = False) -> Callable[[str | None], bytes]:
     """A function from text to its token ids as little-endian unsigned 32-bit integers.
 
-    No special tokens are added, and their names inside a text are ordinary
-    text. Missing text has no ids.
+    No special tokens are added. Where a text holds the name of one, that
+    name is its token, or ordinary text with ``plain_names``. Missing text
+    has no ids.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     with open(path, encoding="utf-8") as file:
-        byte_level = (json.load(file)["pre_tokenizer"] or {}).get("type") == "ByteLevel"
+        settings = json.load(file)
+    byte_level = (settings["pre_tokenizer"] or {}).get("type") == "ByteLevel"
     pieces = (_SPACED_PIECES if byte_level else _BARE_PIECES).findall
-    ids_of = _PieceIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, pieces(text))) if text else b""
+    ids_of = _PieceIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids).__getitem__
+
+    def encode(text: str | None) -> bytes:
+        return b"".join(map(ids_of, pieces(text))) if text else b""
+
+    special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in settings["added_tokens"]}
+    if plain_names or not special:
+        return encode
+    names = re.compile(f"({'|'.join(map(re.escape, special))})")
+
+    def encode_with_names(text: str | None) -> bytes:
+        parts = names.split(text or "")
+        return encode(text) if len(parts) == 1 else b"".join(
+            special[part] if k % 2 else encode(part) for k, part in enumerate(parts))
+
+    return encode_with_names
+
+
+@lru_cache(maxsize=2)
+def sentence_encoder(path: str) -> Callable[[str | None], bytes]:
+    """Like ``text_encoder`` for a SentencePiece model, which puts a space before the text.
+
+    Such a model's pieces hold spaces only at their start, so every word can
+    be encoded by itself, with the spaces before it.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    space = [model.piece_to_id("\u2581")]
+    # The model adds the first space itself, but gives nothing at all for an empty text.
+    ids_of = _PieceIds(lambda word: model.encode(word[1:]) if len(word) > 1 else space).__getitem__
+    words = re.compile(" +[^ ]*").findall
+    return lambda text: b"".join(map(ids_of, words(" " + text))) if text else b""
+
+
+def byte_level_tokens(path: str) -> list[bytes]:
+    """The bytes of every token of a byte-level vocabulary, by id."""
+    from tokenizers import Tokenizer
+
+    # Printable bytes stand for themselves, all others for the characters from 256 on, in order.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        tokens[number] = bytes(byte_of[c] for c in token)
+    return tokens
+
+
+def sentence_tokens(path: str) -> list[bytes]:
+    """The bytes of every piece of a SentencePiece model, by id."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+            else model.id_to_piece(i).replace("\u2581", " ").encode() for i in range(model.get_piece_size())]

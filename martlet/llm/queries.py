@@ -7,12 +7,16 @@ docstring says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import (
+    alignment,
     decontamination,
     language_id,
+    line_dedup,
     packing,
     repetition,
     secrets,
@@ -20,9 +24,10 @@ from martlet.llm import (
     simhash,
     token_frames,
     toxicity,
+    vector_clusters,
 )
 from martlet.llm.encoding import tokenizer_path
-from martlet.session import new_run_dir, ship_package
+from martlet.session import checkpointed, new_run_dir, ship_package
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +140,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "placed.shard", "placed.slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+CLUSTERS = 16
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every usable embedding, with squared distances and a digest of the cluster's centroid."""
+    embeddings = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    placed, centroids = vector_clusters.cluster_vectors(embeddings, CLUSTERS, rounds=3, seed=1, dimensions=64, scale=64)
+    placed = checkpointed(placed)
+    inertia = dict(placed.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = [(c, n, sum(inertia.values()), hashlib.sha256(",".join(map(str, centroids[c].tolist())).encode()).hexdigest())
+                for c, n in inertia.items()]
+    described = spark.createDataFrame(
+        clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.join(F.broadcast(described), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def shared_line_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document go because later documents share them, and a digest of what stays."""
+    kept = line_dedup.drop_shared_lines(documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of their groups."""
+    aligned = alignment.align_texts(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"),
+                                    tokenizer_path("piece_bpe_32k.model"))
+    return alignment.score_links(aligned).withColumnRenamed("id", "doc_id")

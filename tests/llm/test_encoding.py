@@ -10,24 +10,27 @@ from tokenizers import Tokenizer
 
 from martlet.llm.encoding import text_encoder, tokenizer_path
 
+NAMES = ("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>")
 ODD = st.text(alphabet=st.one_of(st.sampled_from(list(" \n\t\r_-…\x1c\x1f\x85\xa0　aAbΣé'1.,!<|>́​中")),
                                  st.characters(exclude_categories=["Cs"])), max_size=60)
 
 
+@pytest.mark.parametrize("plain_names", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_piecewise_ids_equal_whole_text_ids(name):
+def test_piecewise_ids_equal_whole_text_ids(name, plain_names):
     path = tokenizer_path(name)
-    whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
+    whole, encoder = Tokenizer.from_file(path), text_encoder(path, plain_names)
+    if plain_names:
+        whole.encode_special_tokens = True
 
     @settings(max_examples=1500, deadline=None)
-    @given(ODD)
+    @given(st.lists(st.one_of(ODD, st.sampled_from(NAMES)), max_size=4).map("".join))
     def check(text):
-        got = np.frombuffer(text_encoder(path)(text), dtype="<u4").tolist()
+        got = np.frombuffer(encoder(text), dtype="<u4").tolist()
         assert got == whole.encode(text, add_special_tokens=False).ids
 
     check()
     for text in ("a <|endoftext|> b", "it's  two   spaces\n\n\nlines ", "", "x" * 5000):
-        assert np.frombuffer(text_encoder(path)(text), dtype="<u4").tolist() == whole.encode(
+        assert np.frombuffer(encoder(text), dtype="<u4").tolist() == whole.encode(
             text, add_special_tokens=False).ids
-    assert text_encoder(path)(None) == b""
+    assert encoder(None) == b""
