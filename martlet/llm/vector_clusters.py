@@ -55,11 +55,10 @@ class Cells:
     def of(cls, vectors: DataFrame, dimensions: int) -> Cells:
         """Cells with about equally many of ``vectors`` each; equal quantiles leave fewer cells."""
         shares = [k / CELLS for k in range(1, CELLS)]
-        each = [F.col("components")[d] for d in range(dimensions)]
-        found = vectors.agg(*[f(x) for x in each for f in (F.min, F.max, lambda x: F.percentile_approx(x, shares))]).first()
+        found = (vectors.select(F.posexplode("components").alias("d", "x")).groupBy("d")
+                 .agg(F.min("x"), F.max("x"), F.percentile_approx("x", shares)).collect())
         low, high = np.empty((2, dimensions, CELLS), np.int64)
-        for d in range(dimensions):
-            least, most, cuts = found[3 * d:3 * d + 3]
+        for d, least, most, cuts in found:
             cuts = sorted({c for c in cuts if c > least})
             # Cells that no value falls into repeat the last one.
             low[d] = ([least, *cuts] + [most + 1] * CELLS)[:CELLS]
