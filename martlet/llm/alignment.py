@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from martlet.llm.encoding import byte_level_tokens, sentence_encoder, sentence_tokens, text_encoder
+from martlet.llm.encoding import byte_level_encoder, byte_level_tokens, sentence_tokens
 from martlet.session import new_run_dir, ship_package
 
 # Rows handled at a time inside a task.
@@ -73,28 +74,27 @@ def group_sizes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=2)
 def _tokenizers(byte_level: str, sentence: str):
-    """For each side: the encoder, every token's bytes and their number."""
-    return [(encode, tokens, np.array(list(map(len, tokens)))) for encode, tokens in (
-        (text_encoder(byte_level, plain_names=True), byte_level_tokens(byte_level)),
-        (sentence_encoder(sentence), sentence_tokens(sentence)))]
+    """Both encoders, the bytes of every token of the second, and for each side how many bytes tokens have."""
+    pieces = sentence_tokens(sentence)
+    return (byte_level_encoder(byte_level), SentencePieceProcessor(model_file=sentence).encode, pieces,
+            np.array(list(map(len, byte_level_tokens(byte_level)))), np.array(list(map(len, pieces))))
 
 
 def aligned_tokens(text: str | None, byte_level: str, sentence: str) -> tuple[Sequence[int], ...]:
     """Ids of both tokenizers for a space and ``text``, and the sizes of their groups.
 
-    All four are empty for missing and empty text, and where the tokens of
-    either side don't spell the text byte for byte.
+    All four are empty for missing and empty text, and where the second
+    tokenizer's pieces don't spell the text byte for byte, since it may
+    replace characters. Byte-level tokens always spell it.
     """
     if not text:
         return (), (), (), ()
-    spaced, sides, ends = " " + text, [], []
-    for (encode, tokens, lengths), given in zip(_tokenizers(byte_level, sentence), (spaced, text)):
-        ids = np.frombuffer(encode(given), "<i4")
-        if b"".join(map(tokens.__getitem__, ids.tolist())) != spaced.encode():
-            return (), (), (), ()
-        sides.append(ids)
-        ends.append(np.cumsum(lengths[ids]))
-    return *sides, *group_sizes(*ends)
+    encode_a, encode_b, pieces, lengths_a, lengths_b = _tokenizers(byte_level, sentence)
+    spaced, b = " " + text, encode_b(text)
+    if b"".join(map(pieces.__getitem__, b)) != spaced.encode():
+        return (), (), (), ()
+    a, b = np.array(encode_a(spaced)), np.array(b)
+    return a, b, *group_sizes(np.cumsum(lengths_a[a]), np.cumsum(lengths_b[b]))
 
 
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
@@ -111,12 +111,10 @@ def align_texts(df: DataFrame, byte_level: str, sentence: str, id_col: str = "do
     ship_package(spark)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
-                lists = zip(*[aligned_tokens(text, byte_level, sentence) for text in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *[pa.array(x, pa.list_(pa.int32())) for x in lists]], names=["id", *LISTS])
+        for part in _slices(batches):
+            lists = zip(*[aligned_tokens(text, byte_level, sentence) for text in part.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *[pa.array(x, pa.list_(pa.int32())) for x in lists]], names=["id", *LISTS])
 
     stored = new_run_dir(spark, "aligned-tokens")
     (df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
@@ -125,10 +123,17 @@ def align_texts(df: DataFrame, byte_level: str, sentence: str, id_col: str = "do
     return spark.read.parquet(stored)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in small parts, to keep what is made from them small."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """All links of a batch in order, each as one number: the first id in the upper half, the second in the lower."""
-    a, b, a_sizes, b_sizes = [batch.column(name).flatten().to_numpy().astype(np.int64) for name in LISTS]
-    return a[np.cumsum(a_sizes) - 1] << 32 | b[np.cumsum(b_sizes) - 1]
+    a, b, a_sizes, b_sizes = [batch.column(name).flatten().to_numpy() for name in LISTS]
+    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -139,8 +144,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     have tokens and endings of tokens.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, n = np.unique(_links(batch), return_counts=True)
+        for part in _slices(batches):
+            links, n = np.unique(_links(part), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], names=["link", "n"])
 
     return aligned.select(*LISTS).mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
@@ -193,22 +198,18 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = shared.value
-        for batch in batches:
-            for start in range(0, len(batch), SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
-                n_a, n_b, n_groups = [part.column(name).value_lengths().to_numpy().astype(np.int64)
-                                      for name in LISTS[:3]]
-                found = np.searchsorted(keys, _links(part))
-                ends = np.cumsum(n_groups)
-
-                def total(values: np.ndarray) -> np.ndarray:
-                    sums = np.concatenate([[0], np.cumsum(values[found])])
-                    return sums[ends] - sums[ends - n_groups]
-
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *map(pa.array, (n_a, n_b, n_groups, n_groups, total(best), total(counts))),
-                     pa.array(list(digests(part)), pa.string())],
-                    names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+        for part in _slices(batches):
+            n_a, n_b, n_groups = [part.column(name).value_lengths().to_numpy().astype(np.int64) for name in LISTS[:3]]
+            found, ends = np.searchsorted(keys, _links(part)), np.cumsum(n_groups)
+
+            def total(values: np.ndarray) -> np.ndarray:
+                sums = np.concatenate([[0], np.cumsum(values[found])])
+                return sums[ends] - sums[ends - n_groups]
+
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *map(pa.array, (n_a, n_b, n_groups, n_groups, total(best), total(counts))),
+                 pa.array(list(digests(part)), pa.string())],
+                names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     return aligned.mapInArrow(score, "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                                      "count_sum long, groups_sha256 string")

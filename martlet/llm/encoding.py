@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -39,7 +40,8 @@ class _PieceIds(dict):
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece), dtype="<u4").tobytes()
+        # For a few ids this is much quicker than numpy.
+        ids = struct.pack(f"<{len(ids := self._encode(piece))}I", *ids)
         if len(piece) <= MEMO_PIECE_CHARS:
             if len(self) >= MEMO_PIECES:
                 self.clear()
@@ -86,23 +88,6 @@ def text_encoder(path: str, plain_names: bool = False) -> Callable[[str | None],
     return encode_with_names
 
 
-@lru_cache(maxsize=2)
-def sentence_encoder(path: str) -> Callable[[str | None], bytes]:
-    """Like ``text_encoder`` for a SentencePiece model, which puts a space before the text.
-
-    Such a model's pieces hold spaces only at their start, so every word can
-    be encoded by itself, with the spaces before it.
-    """
-    from sentencepiece import SentencePieceProcessor
-
-    model = SentencePieceProcessor(model_file=path)
-    space = [model.piece_to_id("\u2581")]
-    # The model adds the first space itself, but gives nothing at all for an empty text.
-    ids_of = _PieceIds(lambda word: model.encode(word[1:]) if len(word) > 1 else space).__getitem__
-    words = re.compile(" +[^ ]*").findall
-    return lambda text: b"".join(map(ids_of, words(" " + text))) if text else b""
-
-
 def byte_level_tokens(path: str) -> list[bytes]:
     """The bytes of every token of a byte-level vocabulary, by id."""
     from tokenizers import Tokenizer
@@ -125,3 +110,22 @@ def sentence_tokens(path: str) -> list[bytes]:
     model = SentencePieceProcessor(model_file=path)
     return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
             else model.id_to_piece(i).replace("\u2581", " ").encode() for i in range(model.get_piece_size())]
+
+
+# How byte-level vocabularies of this kind split a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_level_encoder(path: str) -> Callable[[str], list[int]]:
+    """A function from text to its ids in a byte-level vocabulary, names of special tokens being plain text.
+
+    It gives what ``text_encoder`` gives with ``plain_names``. As ids follow
+    the order of merges, they are ranks too, and an encoder for ranks takes a
+    quarter of the time over texts whose words don't repeat.
+    """
+    from tiktoken import Encoding
+
+    with open(path, encoding="utf-8") as file:
+        special = {t["id"] for t in json.load(file)["added_tokens"]}
+    ranks = {token: i for i, token in enumerate(byte_level_tokens(path)) if i not in special}
+    return Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

@@ -9,20 +9,24 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from martlet.llm import alignment
-from martlet.llm.encoding import byte_level_tokens, sentence_encoder, sentence_tokens, text_encoder, tokenizer_path
+from martlet.llm.encoding import byte_level_encoder, byte_level_tokens, sentence_tokens, tokenizer_path
 from tests.llm.conftest import ODD_ROWS
 from tests.llm.test_encoding import ODD
 
 A, B = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+BY_RANK, BYTE_TOKENS, WHOLE = byte_level_encoder(A), byte_level_tokens(A), Tokenizer.from_file(A)
+WHOLE.encode_special_tokens = True
 
 
 @settings(max_examples=1500, deadline=None)
 @given(ODD)
-def test_wordwise_ids_equal_whole_text_ids(text):
-    model = SentencePieceProcessor(model_file=B)
-    assert np.frombuffer(sentence_encoder(B)(text), "<u4").tolist() == model.encode(text)
+def test_ranks_give_the_ids_of_the_tokenizer_file(text):
+    encoded = BY_RANK(text)
+    assert encoded == WHOLE.encode(text, add_special_tokens=False).ids
+    assert b"".join(BYTE_TOKENS[i] for i in encoded) == text.encode()
 
 
 @settings(max_examples=1000, deadline=None)
@@ -37,11 +41,10 @@ def test_groups_end_where_both_sides_do(a, b):
 
 def plainly(rows):
     """What ``score_links`` returns, from common byte offsets alone."""
-    tokens_a, tokens_b = byte_level_tokens(A), sentence_tokens(B)
-    model, encode = SentencePieceProcessor(model_file=B), text_encoder(A, plain_names=True)
+    tokens_a, tokens_b, model = BYTE_TOKENS, sentence_tokens(B), SentencePieceProcessor(model_file=B)
     found, counts = [], Counter()
     for key, text in rows:
-        a, b = (np.frombuffer(encode(" " + text), "<u4").tolist(), model.encode(text)) if text else ([], [])
+        a, b = (WHOLE.encode(" " + text, add_special_tokens=False).ids, model.encode(text)) if text else ([], [])
         if text and not b"".join(tokens_a[i] for i in a) == b"".join(tokens_b[i] for i in b) == (" " + text).encode():
             a = b = []
         ends_a = np.cumsum([len(tokens_a[i]) for i in a]).tolist()
