@@ -15,12 +15,16 @@ from __future__ import annotations
 
 import argparse
 
-from martlet.plans.ingest import LOADERS
+from martlet.plans.ingest import LOADERS, ingest_activities
 from martlet.plans.refresh import RefreshResult, daily_modelling_refresh, full_warehouse_refresh
 from martlet.session import build_session
 from martlet.sources.warehouse import Warehouse
 
 
+# The activity log has no part in the modelling, so a full refresh doesn't load it.
+INGESTS = LOADERS | {"activities": ingest_activities}
+
+
 def _source(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
     if table not in LOADERS or not path:
@@ -44,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m martlet")
     commands = parser.add_subparsers(dest="command", required=True)
     ingest = commands.add_parser("ingest", parents=[shared], help="load one raw table from its source files")
-    ingest.add_argument("table", choices=LOADERS)
+    ingest.add_argument("table", choices=INGESTS)
     ingest.add_argument("path", help="file, folder or pattern of the table's source files")
     refresh = commands.add_parser("refresh", parents=[shared], help="rebuild the fact and the seven marts")
     refresh.add_argument("folder", help="folder holding one Parquet export per raw table")
@@ -57,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     warehouse = Warehouse(spark, args.warehouse, args.database)
     if args.command == "ingest":
-        print(f"{args.table}\t{LOADERS[args.table](spark, args.path, warehouse).count()}")
+        print(f"{args.table}\t{INGESTS[args.table](spark, args.path, warehouse).count()}")
     elif args.command == "refresh":
         _report(daily_modelling_refresh(spark, args.folder, warehouse))
     else:

@@ -1,4 +1,4 @@
-"""Longest run of consecutive failures per key, without one task per key.
+"""Runs of consecutive failures per key, without one task per key.
 
 A window partitioned by key alone would put all events of a hot key in one
 task. Instead, events are bucketed by (key, day):
@@ -15,6 +15,10 @@ task. Instead, events are bucketed by (key, day):
 
 The longest run per key, earliest start first, is then picked from the
 runs inside buckets and the chains.
+
+``failures_before_successes`` uses the same buckets for the run that ends at
+each success: failures since the last success of the day, plus, for a day's
+first success, those carried over from earlier days.
 """
 
 from __future__ import annotations
@@ -70,3 +74,30 @@ def longest_failure_streaks(events: DataFrame, key: str, ts: str, tie: str, ok:
         (-F.col("b.neg")).alias("longest_streak"),
         F.col("b.start.t").alias("streak_started_at"),
     )
+
+
+def failures_before_successes(events: DataFrame, key: str, ts: str, tie: str, ok: str) -> DataFrame:
+    """The successes among ``events``, with ``failures``: how many come directly before, on whatever day.
+
+    Events are ordered by (``ts``, ``tie``). Flag and key are never null.
+    """
+    earlier = Window.partitionBy(key, "_day").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, -1)
+    failed, passed = F.count(F.when(~F.col(ok), 1)), F.count(F.when(F.col(ok), 1))
+    # Failures seen at the last success of the day; later ones come after it.
+    seen_then = F.max(F.when(F.col(ok), F.col("_failed")))
+    dated = events.withColumn("_day", F.to_date(ts)).withColumn("_failed", failed.over(earlier))
+    successes = (dated.withColumn("_first", passed.over(earlier) == 0)
+                 .withColumn("_since", F.col("_failed") - F.coalesce(seen_then.over(earlier), F.lit(0))).filter(ok))
+
+    # One row per key and day: the failures after its last success, and their total up to each day.
+    days = dated.groupBy(key, "_day").agg(failed.alias("_all"), seen_then.alias("_then")).withColumn(
+        "_open", F.col("_all") - F.coalesce("_then", F.lit(0)))
+    until = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_total", F.sum("_open").over(until))
+    # A day with a success starts a new run, so the total before it no longer counts.
+    closed = F.max(F.when(F.col("_then").isNotNull(), F.col("_total") - F.col("_open"))).over(before)
+    carried = F.coalesce(F.col("_total") - F.col("_open") - F.coalesce(closed, F.lit(0)), F.lit(0))
+    return (successes.join(days.select(key, "_day", carried.alias("_carried")), [key, "_day"])
+            .select(*[successes[c] for c in events.columns],
+                    (F.col("_since") + F.when(F.col("_first"), F.col("_carried")).otherwise(0)).alias("failures")))

@@ -19,9 +19,10 @@ from pyspark.sql.window import Window
 from martlet.functions import as_double, col, hash_unit_interval, line_revenue, month_label, month_start
 from martlet.operators.cleaning import clean
 from martlet.operators.cooccurrence import pair_counts
-from martlet.operators.joins import merge
+from martlet.operators.joins import measured_broadcast, merge
 from martlet.operators.segments import kmeans_fixed_point, standardise
 from martlet.operators.series import fill_gaps, trailing_sum, with_growth
+from martlet.operators.similarity import best_new_items, cosine_similarity
 from martlet.plans import modelling as m
 from martlet.sources.tables import RawTables
 from martlet.session import checkpointed
@@ -217,6 +218,17 @@ def customer_segments(behaviour: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     return segmented.select("customer_id", col("segment").cast(T.IntegerType()).alias("segment"))
 
 
+def customer_order_status_by_status(lines: DataFrame, product: DataFrame, customers: DataFrame) -> DataFrame:
+    """Joined lines per known customer and order status, where ``customer_order_status`` has one count for all.
+
+    Statuses compare exactly. A customer id with two clean rows counts each
+    line twice, as in that mart.
+    """
+    joined = merge(m.with_product(lines, product), customers, "customer_id", "id", ("", "_customers"))
+    return (joined.groupBy("customer_id", "status").agg(F.count(F.lit(1)).alias("number_of_lines"))
+            .orderBy("customer_id", "status"))
+
+
 def product_copurchase_pairs(fact: DataFrame) -> DataFrame:
     """Pairs of product names bought in the same order and how many orders hold both."""
     pairs = pair_counts(fact, "order_id", "name")
@@ -224,6 +236,20 @@ def product_copurchase_pairs(fact: DataFrame) -> DataFrame:
                         col("baskets").alias("orders")).orderBy(F.desc("orders"), "product_a", "product_b")
 
 
+def product_recommendations(fact: DataFrame, most: int = 10) -> DataFrame:
+    """Up to ``most`` product names per customer, not bought yet, that best match what they bought.
+
+    Names get numbers in their own order, since some are thousands of
+    characters long and equal scores rank by name.
+    """
+    names = checkpointed(fact.select("name").distinct().orderBy("name")
+                         .withColumn("item", F.monotonically_increasing_id()))
+    numbered = measured_broadcast(names, names.count())
+    bought = checkpointed(fact.select("customer_id", "order_id", "name").join(numbered, "name").drop("name"))
+    best = best_new_items(bought, "customer_id", "item", cosine_similarity(bought, "order_id", "item"), most)
+    return best.join(numbered, "item").select("customer_id", "rank", "name", "score").orderBy("customer_id", "rank")
+
+
 def frequent_product_sets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every set of product names in at least ``min_support`` of orders (parallel FP-growth).
 
@@ -494,10 +520,20 @@ def run_customer_segments(spark, folder):
     return customer_segments(m.customer_purchase_behavior(m.fact_of(_t(spark, folder))))
 
 
+def run_customer_order_status_by_status(spark, folder):
+    t = _t(spark, folder)
+    return customer_order_status_by_status(m.lines_of(t), m.clean_dimension(t, "product"),
+                                           m.clean_dimension(t, "customers"))
+
+
 def run_product_copurchase_pairs(spark, folder):
     return product_copurchase_pairs(m.fact_of(_t(spark, folder)))
 
 
+def run_product_recommendations(spark, folder):
+    return product_recommendations(m.fact_of(_t(spark, folder)))
+
+
 def run_frequent_product_sets(spark, folder, min_support: float = 0.01):
     return frequent_product_sets(m.fact_of(_t(spark, folder)), min_support)
 

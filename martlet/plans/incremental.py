@@ -22,8 +22,8 @@ is broadcast when its measured size allows, and the state side is first
 narrowed with a semi-join on the batch's keys.
 
 Aggregates kept current from the merged rows (``CustomerTotals``,
-``MonthlyTotals``) store what each batch adds in a folder of its own and sum
-those on reading, so no stored row is ever rewritten.
+``MonthlyTotals``) store what each batch adds, sum that on reading, and merge
+stored results now and then (see ``sources.results``).
 
 What is stored is decided by the files, not by the session's catalog: a new
 process finds the state of the last one and only names it again.
@@ -41,6 +41,7 @@ from martlet.operators.cleaning import clean, drop_null_rows
 from martlet.operators.joins import measured_broadcast, merge
 from martlet.plans import modelling as m
 from martlet.schemas import RAW_SCHEMAS, conform
+from martlet.sources.results import BatchResults
 from martlet.sources.warehouse import Warehouse, path_exists, quote
 from martlet.session import checkpointed
 
@@ -226,35 +227,7 @@ class FactState:
         return o.unionByName(i).distinct()
 
 
-class BatchDeltas:
-    """What each batch adds to an aggregate, one folder per batch, summed by a view.
-
-    A finished folder is never written again, so a replayed batch adds
-    nothing; one left unfinished by a stop is written anew.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, totals: str):
-        self.warehouse, self.spark, self.name, self.totals = warehouse, warehouse.spark, name, totals
-        self.path = f"{warehouse.root}/{name}/deltas"
-
-    def add(self, delta: DataFrame, batch: int) -> None:
-        folder = f"{self.path}/_added_by={batch}"
-        if not path_exists(self.spark, f"{folder}/_SUCCESS"):
-            delta.write.mode("overwrite").parquet(folder)
-        self.register()
-
-    def register(self) -> None:
-        wh = self.warehouse
-        if wh.exists(self.name) and not wh.is_view(self.name):
-            wh.drop(self.name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified(self.name)} AS "
-                       + self.totals.format(deltas=f"parquet.`{self.path}`"))
-
-    def read(self) -> DataFrame:
-        return self.warehouse.table(self.name)
-
-
-class CustomerTotals(BatchDeltas):
+class CustomerTotals(BatchResults):
     """Purchase behaviour per customer, kept current from each batch's new fact rows.
 
     A batch's deltas are its lines, their exact spend, and the (customer,
@@ -262,10 +235,13 @@ class CustomerTotals(BatchDeltas):
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "customer_purchase_behavior"):
-        super().__init__(warehouse, name, (
+        super().__init__(
+            warehouse, name, "customer_id long, orders long, spend decimal(38,2), n long",
             "SELECT customer_id, sum(orders) AS purchase_count, "
             "CAST(sum(spend) AS double) / sum(n) AS avg_order_value, CAST(sum(spend) AS double) AS total_spending "
-            "FROM {deltas} GROUP BY customer_id"))
+            "FROM {results} GROUP BY customer_id",
+            lambda rows: rows.groupBy("customer_id").agg(F.sum("orders").alias("orders"), F.sum("spend").cast(
+                "decimal(38,2)").alias("spend"), F.sum("n").alias("n")))
 
     def apply(self, state: FactState, ranges: list[int], batch: int) -> None:
         rows = state.fact.read(ranges, with_batch=True)
@@ -281,12 +257,14 @@ class CustomerTotals(BatchDeltas):
             .select("customer_id", F.coalesce("orders", F.lit(0)).alias("orders"), "spend", "n"), batch)
 
 
-class MonthlyTotals(BatchDeltas):
+class MonthlyTotals(BatchResults):
     """Units per order month kept current from each batch's new lines."""
 
     def __init__(self, warehouse: Warehouse, name: str = "monthly_sales"):
-        super().__init__(warehouse, name, "SELECT order_month, sum(amount) AS amount FROM {deltas} "
-                                          "GROUP BY order_month ORDER BY order_month")
+        super().__init__(
+            warehouse, name, "order_month string, amount long",
+            "SELECT order_month, sum(amount) AS amount FROM {results} GROUP BY order_month ORDER BY order_month",
+            lambda rows: rows.groupBy("order_month").agg(F.sum("amount").alias("amount")))
 
     def apply(self, state: FactState, ranges: list[int], batch: int) -> None:
         mine = state.fact.read(ranges, with_batch=True).filter(F.col("_batch") == batch)
@@ -294,6 +272,15 @@ class MonthlyTotals(BatchDeltas):
                  batch)
 
 
+def add_batch(state: FactState, totals: CustomerTotals | MonthlyTotals, orders: DataFrame, items: DataFrame,
+              product: DataFrame | None, coupons: DataFrame | None, batch: int) -> None:
+    """Merge a numbered batch of raw orders and lines into ``state`` and bring ``totals`` up to date."""
+    state.merge_batch(orders, items, product, coupons, batch)
+    ranges = state.orders.ranges_of(state.touched_orders(orders, items))
+    if ranges:
+        totals.apply(state, ranges, batch)
+
+
 class FailureWindows:
     """Failed sign-ins per customer and 10-minute window, whatever order the sign-ins arrive in.
 

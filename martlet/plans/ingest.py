@@ -15,6 +15,7 @@ intermediate staging file is written.
 | product          | workbooks, first sheet of each                     |
 | product_category | workbooks, first sheet of each                     |
 | supplier         | workbooks, first sheet of each                     |
+| activities       | CSV files, aligned by header name                  |
 """
 
 from __future__ import annotations
@@ -148,8 +149,6 @@ def ingest_new_order_item_files(spark, source, warehouse, checkpoint, once=True,
                       "order_item", checkpoint, once, max_files)
 
 
-def ingest_activities(spark, rows=1000, seed=0, warehouse=None, start="2021-01-01 00:00:00"):
-    """Generate the seeded activity table and store it as table ``activities``, timestamps kept typed."""
-    from martlet.sources.generate import generate_activities
-
-    return _store(generate_activities(spark, rows, seed, start), "activities", warehouse)
+def ingest_activities(spark, pattern, warehouse=None):
+    """Every activity CSV file matching ``pattern`` -> table ``activities``, timestamps kept as timestamps."""
+    return _store(typed(read_csv_files(spark, pattern), "activities"), "activities", warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from martlet.functions import as_double, col
 from martlet.operators.asof import latest_event_at_or_before
 from martlet.operators.cleaning import clean
-from martlet.operators.streaks import longest_failure_streaks
+from martlet.operators.streaks import failures_before_successes, longest_failure_streaks
 from martlet.sources.tables import RawTables
 
 
@@ -51,6 +51,26 @@ def orders_with_last_login(orders: DataFrame, logins: DataFrame) -> DataFrame:
                           col("_event_ts").alias("last_login_at"))
 
 
+def orders_after_suspicious_login(orders: DataFrame, logins: DataFrame, min_failures: int = 5,
+                                  days: int = 30) -> DataFrame:
+    """Clean orders placed within ``days`` after a sign-in that looks like a break-in.
+
+    A sign-in is suspicious when it succeeded directly after at least
+    ``min_failures`` failed ones. Each order is shown with the latest such
+    sign-in of its customer, for review.
+    """
+    probes = clean(orders).select(col("id").alias("order_id"), "customer_id", "created_at", "status")
+    suspicious = (failures_before_successes(clean(logins), "customer_id", "attempted_at", "id", "succeeded")
+                  .filter(col("failures") >= min_failures)
+                  .withColumn("sign_in", F.struct("id", "failures")))
+    matched = latest_event_at_or_before(probes, "customer_id", "created_at",
+                                        suspicious, "customer_id", "attempted_at", "sign_in")
+    within = col("created_at") <= F.timestamp_add("DAY", F.lit(days), col("_event_ts"))
+    return matched.filter(within).select(
+        "order_id", "customer_id", "created_at", "status", col("_event_tie")["id"].alias("login_id"),
+        col("_event_ts").alias("signed_in_at"), col("_event_tie")["failures"].alias("failures"))
+
+
 def run_login_summary_by_customer(spark, folder):
     return login_summary_by_customer(RawTables(spark, folder)["login_attempts"])
 
@@ -66,3 +86,8 @@ def run_login_failure_streaks(spark, folder):
 def run_orders_with_last_login(spark, folder):
     t = RawTables(spark, folder)
     return orders_with_last_login(t["order"], t["login_attempts"])
+
+
+def run_orders_after_suspicious_login(spark, folder):
+    t = RawTables(spark, folder)
+    return orders_after_suspicious_login(t["order"], t["login_attempts"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from martlet.functions import col
+from martlet.functions import as_double, col
 from martlet.operators.cleaning import present_predicate
 from martlet.schemas import RAW_TABLES
 from martlet.sources.tables import LANDED_FILE_NAMES, RawTables
@@ -158,6 +158,54 @@ def label_variants_report(tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("label", "canonical", "variant")
 
 
+# What a complete line needs to reach the fact, in the order it is looked for: (column, table, name in the report).
+NEEDED = [("order_id", "order", "order"), ("product_id", "product", "product"), ("coupon_id", "coupons", "coupon")]
+OUTCOMES = ["no_coupon", "null_value", "duplicate",
+            *[f"{fault}_{name}" for _, _, name in NEEDED for fault in ("unknown", "rejected")], "in_fact"]
+
+
+def lost_sales_report(tables) -> DataFrame:
+    """Why each raw order line is or isn't in the fact: lines, units and share of units per outcome.
+
+    A line is counted once, under the first outcome of ``OUTCOMES`` that
+    applies. ``unknown`` references name no row at all, ``rejected`` ones only
+    rows that cleaning removes. Copies of a line are counted, never written
+    out, and lines are summed per product and coupon before those are looked
+    up, so a product on very many lines is one row by then.
+    """
+    items = tables["order_item"]
+    units = F.sum(F.coalesce(col("amount"), F.lit(0)))
+    complete = present_predicate(items)
+    incomplete = items.filter(~complete).groupBy(
+        F.when(present_predicate(items.drop("coupon_id")), "no_coupon").otherwise("null_value").alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines"), units.alias("units"))
+
+    lines = (items.filter(complete).groupBy(*[col(c) for c in items.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+             .withColumn("_outcome", F.lit(None).cast("string")).withColumn("_n", F.lit(1).cast("long"))
+             .select("order_id", "product_id", "coupon_id", "_outcome", "_n", col("amount").alias("_units"),
+                     (col("_copies") - 1).alias("_surplus"), (col("amount") * (col("_copies") - 1)).alias("_surplus_units")))
+    for position, (column, table, name) in enumerate(NEEDED):
+        parent = tables[table]
+        known = parent.groupBy(col("id").alias("_id")).agg(F.max(present_predicate(parent)).alias("_clean"))
+        fault = F.when(col("_clean").isNull(), f"unknown_{name}").when(~col("_clean"), f"rejected_{name}")
+        lines = (lines.join(known, col(column) == col("_id"), "left")
+                 .groupBy(F.coalesce("_outcome", fault).alias("_outcome"), *[c for c, _, _ in NEEDED[position + 1:]])
+                 .agg(*[F.sum(c).alias(c) for c in ("_n", "_units", "_surplus", "_surplus_units")]))
+    outcome = F.coalesce("_outcome", F.lit("in_fact"))
+    counted = lines.select(F.inline(F.array(*[
+        F.struct(o.alias("outcome"), col(n).alias("lines"), col(amount).alias("units"))
+        for o, n, amount in ((outcome, "_n", "_units"), (F.lit("duplicate"), "_surplus", "_surplus_units"))])))
+    none = lines.sparkSession.createDataFrame([(o, 0, 0) for o in OUTCOMES], "outcome string, lines long, units long")
+    total = F.sum("units").over(Window.partitionBy())
+    return (none.unionByName(incomplete).unionByName(counted).groupBy("outcome")
+            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+            .withColumn("units_share", F.when(total != 0, as_double(col("units")) / total)).orderBy("outcome"))
+
+
+def run_lost_sales_report(spark, folder):
+    return lost_sales_report(RawTables(spark, folder))
+
+
 def run_label_variants_report(spark, folder):
     return label_variants_report(RawTables(spark, folder))
 

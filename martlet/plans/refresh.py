@@ -26,7 +26,7 @@ from martlet.plans import modelling as m
 from martlet.plans.ingest import LOADERS
 from martlet.sources.tables import CatalogTables, RawTables
 from martlet.sources.warehouse import Warehouse
-from martlet.session import new_run_dir
+from martlet.session import new_run_dir, remove_made_here
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +86,7 @@ def build_marts(tables, warehouse: Warehouse) -> RefreshResult:
     if best is not None:
         log.info("most popular product: %s with %s units", best["name"], best["total_sales"])
         log.info("least popular product: %s with %s units", worst["name"], worst["total_sales"])
+    remove_made_here(spark, stored_lines)
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")
     return RefreshResult(report, best, worst)
 

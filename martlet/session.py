@@ -82,9 +82,28 @@ def checkpointed(df):
     return df.checkpoint()
 
 
+_MADE: set[str] = set()
+
+
+def made_here(path: str) -> str:
+    """``path``, noted as a file or folder that this process makes and may therefore remove."""
+    _MADE.add(path)
+    return path
+
+
+def remove_made_here(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if this very process made it; anything else is left alone."""
+    if path not in _MADE:
+        return False
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+    _MADE.discard(path)
+    return True
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder path, unique to this call, under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/martlet/{purpose}/{uuid.uuid4().hex}"
+    return made_here(f"{checkpoint_root(spark)}/martlet/{purpose}/{uuid.uuid4().hex}")
 
 
 _SHIPPED_FLAG = "spark.martlet.pyfiles.shipped"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import minute_series, random_choice
 from martlet.schemas import RAW_SCHEMAS, conform
+from martlet.sources.tables import raw_row_count
 
 # The actions and people the activity generator draws from.
 ACTIONS = ["walk", "run", "sit", "sleep"]
@@ -29,3 +30,8 @@ def generate_activities(spark: SparkSession, rows: int = 1000, seed: int = 0, st
         random_choice(PEOPLE, seed, F.col("id"), "person_id").cast("bigint").alias("person_id"),
     )
     return conform(df, RAW_SCHEMAS["activities"])
+
+
+def run_generate_activities(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """As many activities as the landed activity table has rows."""
+    return generate_activities(spark, raw_row_count(spark, folder, "activities"), seed)

@@ -20,6 +20,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.session import made_here
+
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -57,7 +59,7 @@ class Warehouse:
 
     def _new_location(self, name: str) -> str:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{name}/{version}"
+        return made_here(f"{self.root}/{name}/{version}")
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{quote(self.database)}.{quote(name)}" if self.database else name)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.plans import modelling as m
-from martlet.plans.incremental import CustomerTotals, FactState, FailureWindows, MonthlyTotals
+from martlet.plans.incremental import CustomerTotals, FactState, FailureWindows, MonthlyTotals, add_batch
 from martlet.schemas import RAW_SCHEMAS
 from martlet.sources.warehouse import Warehouse
 from martlet.session import checkpointed
@@ -101,6 +101,26 @@ def stream_order_fact(spark: SparkSession, orders_src: str, items_src: str, tabl
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once)
 
 
+def customer_behavior_tables(warehouse: Warehouse, product: DataFrame,
+                             coupons: DataFrame) -> tuple[FactState, CustomerTotals]:
+    """What ``stream_customer_purchase_behavior`` keeps, ready to read and to add batches to."""
+    state = FactState(warehouse, fact="cpb_fact", orders="cpb_orders", items="cpb_items")
+    state.ensure(product, coupons)
+    totals = CustomerTotals(warehouse)
+    totals.ensure()
+    return state, totals
+
+
+def monthly_sales_tables(warehouse: Warehouse) -> tuple[FactState, MonthlyTotals]:
+    """What ``stream_monthly_sales`` keeps, ready to read and to add batches to."""
+    state = FactState(warehouse, fact="monthly_sales_lines", orders="monthly_sales_orders",
+                      items="monthly_sales_items", with_dimensions=False)
+    state.ensure(None, None)
+    monthly = MonthlyTotals(warehouse)
+    monthly.ensure()
+    return state, monthly
+
+
 def stream_customer_purchase_behavior(spark: SparkSession, orders_src: str, items_src: str, tables,
                                       warehouse: Warehouse, checkpoint: str, once: bool = True,
                                       max_files: int | None = None):
@@ -108,20 +128,14 @@ def stream_customer_purchase_behavior(spark: SparkSession, orders_src: str, item
 
     The fact is merged as in ``stream_order_fact``; the customer totals
     then take the batch's deltas (see ``plans.incremental.CustomerTotals``),
-    so each batch reads only its own order ranges and rewrites nothing.
+    so each batch reads only its own order ranges.
     """
     product = checkpointed(m.clean_dimension(tables, "product"))
     coupons = checkpointed(m.clean_dimension(tables, "coupons"))
-    state = FactState(warehouse, fact="cpb_fact", orders="cpb_orders", items="cpb_items")
-    state.ensure(product, coupons)
-    totals = CustomerTotals(warehouse)
+    state, totals = customer_behavior_tables(warehouse, product, coupons)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        orders, items = _split(checkpointed(batch))
-        state.merge_batch(orders, items, product, coupons, batch_id)
-        ranges = state.orders.ranges_of(state.touched_orders(orders, items))
-        if ranges:
-            totals.apply(state, ranges, batch_id)
+        add_batch(state, totals, *_split(checkpointed(batch)), product, coupons, batch_id)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), totals
@@ -135,17 +149,10 @@ def stream_monthly_sales(spark: SparkSession, orders_src: str, items_src: str, w
     (no product join); the monthly totals then add the batch's new lines
     (see ``plans.incremental.MonthlyTotals``).
     """
-    state = FactState(warehouse, fact="monthly_sales_lines", orders="monthly_sales_orders",
-                      items="monthly_sales_items", with_dimensions=False)
-    state.ensure(None, None)
-    monthly = MonthlyTotals(warehouse)
+    state, monthly = monthly_sales_tables(warehouse)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        orders, items = _split(checkpointed(batch))
-        state.merge_batch(orders, items, None, None, batch_id)
-        ranges = state.orders.ranges_of(state.touched_orders(orders, items))
-        if ranges:
-            monthly.apply(state, ranges, batch_id)
+        add_batch(state, monthly, *_split(checkpointed(batch)), None, None, batch_id)
 
     stream = order_and_line_stream(spark, orders_src, items_src, max_files=max_files)
     return _start(stream.writeStream.foreachBatch(each_batch), checkpoint, once), monthly

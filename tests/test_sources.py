@@ -142,3 +142,22 @@ def test_activities_do_not_depend_on_partitioning(spark):
     first = one.orderBy("timestamp").first()
     assert first["timestamp"] == dt.datetime(2021, 1, 1)
     assert {r[0] for r in one.select("action_type").distinct().collect()} <= {"walk", "run", "sit", "sleep"}
+
+
+def test_activities_are_drawn_evenly_and_anew_for_each_seed(spark):
+    n = 20_000
+    one, other = [generate_activities(spark, n, seed=s) for s in (1, 2)]
+    pairs = [r["count"] for r in one.groupBy("action_type", "person_id").count().collect()]
+    assert len(pairs) == 16 and all(abs(c - n / 16) <= 5 * (n * 15 / 256) ** 0.5 for c in pairs)
+    assert one.subtract(other).count() > n / 2
+
+
+def test_activity_files_keep_text_and_times(spark, folder):
+    """Spaces, quotes and line breaks survive, and missing-value tokens are null; made up for the test."""
+    for name, text in (("a", 'action_type,timestamp,person_id\n" run, ""fast""\nhome ",2021-01-01T00:00:00.000001,3\n'),
+                       ("b", "person_id,timestamp,action_type\n,,NA\n4,2021-01-02T00:00:00.000000,sit\n")):
+        with open(f"{folder}/{name}.csv", "w") as file:
+            file.write(text)
+    table = ingest.ingest_activities(spark, f"{folder}/*.csv", Warehouse(spark, f"{folder}/warehouse"))
+    assert rows(table) == sorted([(' run, "fast"\nhome ', dt.datetime(2021, 1, 1, 0, 0, 0, 1), 3), (None, None, None),
+                                  ("sit", dt.datetime(2021, 1, 2), 4)], key=repr)
