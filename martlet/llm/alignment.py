@@ -15,18 +15,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from martlet.llm.encoding import byte_level_encoder, byte_level_tokens, sentence_tokens
 from martlet.session import new_run_dir, ship_package
 
-# Rows handled at a time inside a task.
+# Rows that a task handles at a time.
 SLICE_ROWS = 256
 
 
@@ -98,57 +99,76 @@ def aligned_tokens(text: str | None, byte_level: str, sentence: str) -> tuple[Se
 
 
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+ALIGNED = "id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
-def align_texts(df: DataFrame, byte_level: str, sentence: str, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """Rows (id, a_ids, b_ids, a_sizes, b_sizes), one for each row of ``df``, from two tokenizer files.
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows to Python in small batches, since each may hold thousands of tokens."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(SLICE_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-    See ``aligned_tokens`` for the lists. The result is stored once on
-    shared storage, as ``score_links`` reads it twice.
-    """
-    spark = df.sparkSession
-    ship_package(spark)
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            lists = zip(*[aligned_tokens(text, byte_level, sentence) for text in part.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), *[pa.array(x, pa.list_(pa.int32())) for x in lists]], names=["id", *LISTS])
-
-    stored = new_run_dir(spark, "aligned-tokens")
-    (df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-     .mapInArrow(align, "id long, " + ", ".join(f"{name} array<int>" for name in LISTS))
-     .write.option("compression", "zstd").parquet(stored))
-    return spark.read.parquet(stored)
 
+def _links(lists: list[pa.Array]) -> np.ndarray:
+    """All links of some rows in order, each as one number: the first id in the upper half, the second in the lower."""
+    a, b, a_sizes, b_sizes = [x.flatten().to_numpy() for x in lists]
+    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in small parts, to keep what is made from them small."""
-    for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)
 
+class _Counts:
+    """Links seen so far and how often, as two sorted arrays."""
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """All links of a batch in order, each as one number: the first id in the upper half, the second in the lower."""
-    a, b, a_sizes, b_sizes = [batch.column(name).flatten().to_numpy() for name in LISTS]
-    return a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
+    def __init__(self):
+        self.links = self.n = np.zeros(0, np.int64)
 
+    def add(self, links: np.ndarray) -> None:
+        new, n = np.unique(links, return_counts=True)
+        self.links, at = np.unique(np.concatenate([self.links, new]), return_inverse=True)
+        self.n = np.bincount(at, np.concatenate([self.n, n]), len(self.links)).astype(np.int64)
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """Rows (link, n): how often each pair of ids is linked.
 
-    Two linked tokens end together, so one's bytes end with the other's.
-    However large the corpus, there are no more pairs than the vocabularies
-    have tokens and endings of tokens.
+def align_texts(df: DataFrame, byte_level: str, sentence: str, id_col: str = "doc_id",
+                text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The aligned tokens of every row of ``df`` (columns ``ALIGNED``), and how often each pair of ids is linked.
+
+    See ``aligned_tokens`` for the lists. Both come from one pass, stored on
+    shared storage: each task adds a row with its own link counts. Counts are
+    rows (link, n), see ``_links``. As two linked tokens end together, one's
+    bytes end with the other's; so however large the corpus, there are no
+    more pairs than the vocabularies have tokens and endings of tokens.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            links, n = np.unique(_links(part), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], names=["link", "n"])
+    spark = df.sparkSession
+    ship_package(spark)
+    lists, numbers = pa.list_(pa.int32()), pa.list_(pa.int64())
 
-    return aligned.select(*LISTS).mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _Counts()
+        for batch in batches:
+            aligned = zip(*[aligned_tokens(text, byte_level, sentence) for text in batch.column(1).to_pylist()])
+            columns = [pa.array(x, lists) for x in aligned]
+            if not columns:
+                continue
+            counts.add(_links(columns))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *[pa.nulls(len(batch), numbers)] * 2],
+                                             names=["id", *LISTS, "links", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), *[pa.nulls(1, lists)] * 4, *[pa.array([x], numbers) for x in (counts.links, counts.n)]],
+            names=["id", *LISTS, "links", "n"])
+
+    stored = new_run_dir(spark, "aligned-tokens")
+    with _small_batches(spark):
+        (df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+         .mapInArrow(align, f"{ALIGNED}, links array<long>, n array<long>")
+         .write.option("compression", "zstd").parquet(stored))
+    rows = spark.read.parquet(stored)
+    counts = (rows.filter("links is not null").select(F.inline(F.arrays_zip("links", "n"))).groupBy(F.col("links").alias("link"))
+              .agg(F.sum("n").alias("n")))
+    return rows.filter("links is null").select("id", *LISTS), counts
 
 
 def groups_as_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
@@ -175,41 +195,44 @@ class _MarkedIds(dict):
 _MARKED = _MarkedIds()
 
 
-def score_links(aligned: DataFrame) -> DataFrame:
-    """One row for each row of ``aligned``: its tokens, groups and links in numbers.
+def _digest(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+    return hashlib.sha256(groups_as_text(a, b, a_sizes, b_sizes).encode()).hexdigest() if len(a) else ""
+
+
+def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row for each aligned text: its tokens, groups and links in numbers, from what ``align_texts`` returns.
 
     ``n_best`` counts links that no other partner of the same second id is
     linked more often with, ``count_sum`` adds up the corpus-wide counts of
     all links, and ``groups_sha256`` is a digest of ``groups_as_text``, empty
-    for a text without tokens.
+    for a text without tokens. The result is stored on shared storage.
     """
     spark = aligned.sparkSession
     ship_package(spark)
-    # No larger than the vocabularies allow, see link_counts.
-    known = link_counts(aligned).toPandas().sort_values("link")
+    known = counts.toPandas().sort_values("link")
     highest = known["n"].groupby(known["link"] & 0xFFFFFFFF).transform("max")
     shared = spark.sparkContext.broadcast(
         (known["link"].to_numpy(np.int64), known["n"].to_numpy(np.int64), (known["n"] == highest).to_numpy(np.int64)))
 
-    def digests(part: pa.RecordBatch) -> Iterator[str]:
-        for lists in zip(*[part.column(name) for name in LISTS]):
-            a, b, a_sizes, b_sizes = [x.values.to_numpy().astype(np.int64) for x in lists]
-            yield hashlib.sha256(groups_as_text(a, b, a_sizes, b_sizes).encode()).hexdigest() if len(a) else ""
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = shared.value
-        for part in _slices(batches):
-            n_a, n_b, n_groups = [part.column(name).value_lengths().to_numpy().astype(np.int64) for name in LISTS[:3]]
-            found, ends = np.searchsorted(keys, _links(part)), np.cumsum(n_groups)
+        for batch in batches:
+            lists = [batch.column(name) for name in LISTS]
+            n_a, n_b, n_groups = [x.value_lengths().to_numpy().astype(np.int64) for x in lists[:3]]
+            found, ends = np.searchsorted(keys, _links(lists)), np.cumsum(n_groups)
 
             def total(values: np.ndarray) -> np.ndarray:
                 sums = np.concatenate([[0], np.cumsum(values[found])])
                 return sums[ends] - sums[ends - n_groups]
 
+            digests = [_digest(*[x.values.to_numpy().astype(np.int64) for x in row]) for row in zip(*lists)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *map(pa.array, (n_a, n_b, n_groups, n_groups, total(best), total(counts))),
-                 pa.array(list(digests(part)), pa.string())],
+                [batch.column(0), *map(pa.array, (n_a, n_b, n_groups, n_groups, total(best), total(counts))),
+                 pa.array(digests, pa.string())],
                 names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return aligned.mapInArrow(score, "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                     "count_sum long, groups_sha256 string")
+    stored = new_run_dir(spark, "link-scores")
+    with _small_batches(spark):
+        aligned.mapInArrow(score, "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
+                                  "count_sum long, groups_sha256 string").write.parquet(stored)
+    return spark.read.parquet(stored)

@@ -90,16 +90,16 @@ def text_encoder(path: str, plain_names: bool = False) -> Callable[[str | None],
 
 def byte_level_tokens(path: str) -> list[bytes]:
     """The bytes of every token of a byte-level vocabulary, by id."""
-    from tokenizers import Tokenizer
-
     # Printable bytes stand for themselves, all others for the characters from 256 on, in order.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)) - set(printable))
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    vocabulary = Tokenizer.from_file(path).get_vocab()
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    vocabulary = settings["model"]["vocab"] | {t["content"]: t["id"] for t in settings["added_tokens"]}
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():
-        tokens[number] = bytes(byte_of[c] for c in token)
+        tokens[number] = bytes([byte_of[c] for c in token])
     return tokens
 
 

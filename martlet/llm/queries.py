@@ -167,6 +167,6 @@ def shared_line_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document, with a digest of their groups."""
-    aligned = alignment.align_texts(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"),
-                                    tokenizer_path("piece_bpe_32k.model"))
-    return alignment.score_links(aligned).withColumnRenamed("id", "doc_id")
+    aligned, counts = alignment.align_texts(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"),
+                                            tokenizer_path("piece_bpe_32k.model"))
+    return alignment.score_links(aligned, counts).withColumnRenamed("id", "doc_id")

@@ -68,6 +68,6 @@ def test_scores_equal_a_plain_count(spark, odd_documents, no_documents):
     rows = [(20, "Unusual tokenisation, naïvely aligned: 中文 <|endoftext|> </s>"), (21, "a ▁ mark of its own"),
             (22, "  two\n\nlines\x00\x7f "), (23, "Tokenisation unaligned " * 30), (24, " "), (25, "🙂🙃")]
     df = odd_documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
-    scored = alignment.score_links(alignment.align_texts(df, A, B))
+    scored = alignment.score_links(*alignment.align_texts(df, A, B))
     assert Counter(map(tuple, scored.collect())) == plainly(ODD_ROWS + rows)
-    assert alignment.score_links(alignment.align_texts(no_documents, A, B)).count() == 0
+    assert alignment.score_links(*alignment.align_texts(no_documents, A, B)).count() == 0
