@@ -32,8 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every document, with secrets in its text replaced by a mark."""
-    found = secrets.find_secrets(docs, into="_secrets")
-    clean = found.withColumn("text", secrets.redacted(F.col("text"), F.col("_secrets.all")))
+    clean = docs.withColumn("text", secrets.without_secrets(F.col("text")))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from math import log2
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,34 +102,51 @@ def _matches(text: Column, pattern: str, kind: str, rank: int, wanted) -> Column
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+# Every character that a candidate may have; each has its count at its own place in a string of counts.
+ALPHABET = digits + ascii_letters + "+/_=-"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def highest_entropy(run: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` consecutive characters of ``run``.
 
     A window's entropy is log2(window) less the mean of log2(count) over its
-    characters, so it is enough to keep the sum of count * log2(count).
+    characters. So the sum of count * log2(count) is kept, and as the window
+    moves on, it changes only by what one character more or less of a kind
+    adds to it. ``run`` has characters of ``ALPHABET`` only.
     """
-    def weight(count: Column) -> Column:
-        return F.when(count > 0, count * F.log2(count)).otherwise(F.lit(0.0))
+    weights = [n * log2(n) if n else 0.0 for n in range(window + 1)]
+    added = F.array(*[F.lit(b - a) for a, b in zip(weights, weights[1:])])
 
-    def times(characters: Column, one: Column) -> Column:
-        return F.size(F.filter(characters, lambda c: c == one))
+    def moved(state: Column, character: Column, by: int) -> Column:
+        """The state when the window gains (1) or loses (-1) a character."""
+        def counted(at: Column) -> Column:
+            return _bound(F.ascii(F.substring(state["counts"], at, F.lit(1))) - ord("0"), lambda n: F.struct(
+                F.overlay(state["counts"], F.char(n + ord("0") + by), at, F.lit(1)).alias("counts"),
+                (state["sum"] + by * F.element_at(added, n + max(by, 0))).alias("sum")))
 
-    characters = F.split(run, "")
-    first = F.slice(characters, 1, window)
-    start = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda total, c: total + weight(times(first, c)))
+        return _bound(F.instr(F.lit(ALPHABET), character), counted)
 
-    def slide(state: Column, at: Column) -> Column:
-        here = F.slice(characters, at, F.lit(window))
-        leaves, enters = F.get(characters, at - 1), F.get(characters, at + window - 1)
-        out, come = times(here, leaves), times(here, enters)
-        total = state["sum"] + F.when(leaves == enters, 0.0).otherwise(
-            weight(out - 1) - weight(out) + weight(come + 1) - weight(come))
-        return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"))
+    def slide(state: Column, pair: Column) -> Column:
+        return _bound(moved(state, pair["leaves"], -1), lambda fewer: _bound(
+            moved(fewer, pair["enters"], 1), lambda after: F.struct(
+                after["counts"], after["sum"], F.least(state["least"], after["sum"]).alias("least"))))
 
-    moves = F.when(F.length(run) > window, F.sequence(F.lit(1), F.length(run) - window)).otherwise(
-        F.array().cast("array<int>"))
-    least = F.aggregate(moves, F.struct(start.alias("sum"), start.alias("least")), slide, lambda state: state["least"])
-    return F.log2(F.lit(float(window))) - least / window
+    def least_sum(characters: Column) -> Column:
+        none = F.struct(F.lit("0" * len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"))
+        first = F.aggregate(F.slice(characters, 1, window), none, lambda state, c: moved(state, c, 1))
+        moves = F.greatest(F.size(characters) - window, F.lit(0))
+        pairs = F.zip_with(F.slice(characters, F.lit(1), moves), F.slice(characters, F.lit(window + 1), moves),
+                           lambda leaves, enters: F.struct(leaves.alias("leaves"), enters.alias("enters")))
+        return _bound(first, lambda start: F.aggregate(
+            pairs, F.struct(start["counts"], start["sum"], start["sum"].alias("least")), slide,
+            lambda state: state["least"]))
+
+    return F.log2(F.lit(float(window))) - _bound(F.split(run, ""), least_sum) / window
 
 
 def base_spans(text: Column, forms: tuple[Form, ...] = FORMS) -> Column:
@@ -168,9 +187,54 @@ def _blanked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, blanked).otherwise(text)
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
+# No secret goes on over a line break, or over a single space that isn't beside the sign of an assignment.
+# A text is cut after these, so that work and copies grow with the length of a piece, not with that of the text.
+PIECE_END = r"(?<=\n)|(?<=(?<![:= ]) )(?![:= ])"
+# The shortest secret of a known form: a five-letter keyword, a sign and eight characters.
+SHORTEST = 14
+PIECES_AT_ONCE = 1024
+
+
+def _pieces(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), PIECE_END, -1)
+
+
+def _placed(pieces: Column, least: int) -> Column:
+    """The pieces of at least ``least`` characters with their positions in the text.
+
+    Positions are added up within blocks and then over blocks, since an array
+    is copied whenever something is added to it.
+    """
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, piece: string>>").alias("found"))
+
+    def step(state: Column, piece: Column) -> Column:
+        one = F.array(F.struct(state["at"].alias("start"), piece.alias("piece")))
+        return F.struct((state["at"] + F.length(piece)).alias("at"), F.when(
+            F.length(piece) >= least, F.concat(state["found"], one)).otherwise(state["found"]).alias("found"))
+
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda f: F.struct((f["start"] + state["at"]).alias("start"), f["piece"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.when(
+            F.size(moved) > 0, F.concat(state["found"], moved)).otherwise(state["found"]).alias("found"))
+
+    blocks = _bound(pieces, lambda every: F.transform(
+        F.sequence(F.lit(1), F.size(every), F.lit(PIECES_AT_ONCE)),
+        lambda at: F.aggregate(F.slice(every, at, F.lit(PIECES_AT_ONCE)), none, step)))
+    return F.aggregate(blocks, none, join, lambda state: state["found"])
+
+
+def _piece_secrets(piece: Column, classes: tuple[CharacterClass, ...]) -> Column:
+    """The spans of known forms in ``piece``, and those with high-entropy runs added."""
+    def with_runs(base: Column, rest: Column) -> Column:
+        runs = F.array(*[entropy_spans(rest, rank, each) for rank, each in enumerate(classes, start=len(FORMS))])
+        return F.array_sort(F.aggregate(runs, base, lambda taken, more: F.concat(taken, _beyond(more, taken))))
+
+    return _bound(base_spans(piece), lambda base: F.struct(
+        base.alias("base"), _bound(_blanked(piece, base), lambda rest: with_runs(base, rest)).alias("all")))
+
+
+def _shortest(classes: tuple[CharacterClass, ...]) -> int:
+    return min(SHORTEST, *[each.window for each in classes])
 
 
 def find_secrets(df: DataFrame, text_col: str = "text", into: str = "secrets",
@@ -181,18 +245,31 @@ def find_secrets(df: DataFrame, text_col: str = "text", into: str = "secrets",
     text. Runs of different classes may overlap, but none lies inside one of
     an earlier class.
     """
-    text = F.col(f"`{text_col}`")
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["rank"], s["kind"], (s["end"] + by).alias("end")))
 
-    def with_runs(base: Column, rest: Column) -> Column:
-        runs = F.array(*[entropy_spans(rest, rank, each) for rank, each in enumerate(classes, start=len(FORMS))])
-        return F.array_sort(F.aggregate(runs, base, lambda taken, more: F.concat(taken, _beyond(more, taken))))
+    def in_text(place: Column) -> Column:
+        return _bound(_piece_secrets(place["piece"], classes), lambda found: F.struct(
+            moved(found["base"], place["start"]).alias("base"), moved(found["all"], place["start"]).alias("all")))
 
-    return df.withColumn(into, _bound(base_spans(text), lambda base: F.struct(
-        base.alias("base"), _bound(_blanked(text, base), lambda rest: with_runs(base, rest)).alias("all"))))
+    found = F.transform(_placed(_pieces(F.col(f"`{text_col}`")), _shortest(classes)), in_text)
+    return df.withColumn(into, _bound(found, lambda each: F.struct(
+        F.flatten(each["base"]).alias("base"), F.flatten(each["all"]).alias("all"))))
+
+
+def without_secrets(text: Column, mark: str = "[REDACTED]", classes: tuple[CharacterClass, ...] = CLASSES) -> Column:
+    """``text`` with every secret that ``find_secrets`` finds replaced by ``mark``; missing text stays missing."""
+    clean = F.transform(_pieces(text), lambda piece: F.when(
+        F.length(piece) >= _shortest(classes), redacted(piece, _piece_secrets(piece, classes)["all"], mark)).otherwise(piece))
+    return F.when(text.isNotNull(), F.array_join(clean, ""))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with every span, and each overlapping group of spans, replaced by ``mark``."""
+    """``text`` with every span, and each overlapping group of spans, replaced by ``mark``.
+
+    For long texts with very many secrets, ``without_secrets`` is far quicker.
+    """
     def step(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
         between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
