@@ -27,11 +27,12 @@ from martlet.session import new_run_dir, ship_package
 
 Filling = tuple[int, ...]
 
-# Work limits of the search, not of its input: when they are reached, the
-# best complete packing found so far is the answer.
-SEARCH_STEPS = 20_000
-FILLINGS_KEPT = 4
-FILLING_STEPS = 400
+# The search's only bound: when so many steps are spent, the best complete
+# packing found so far is the answer. Small tables take far fewer.
+SEARCH_STEPS = 1_000_000
+# Steps after which a first look at the ways to fill one space ends, or when
+# it has found so many without waste. The rest follows if those lead nowhere.
+FIRST_LOOK, PERFECT_ENOUGH = 400, 4
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
@@ -63,54 +64,91 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]
     return [(f, n) for bins in open_bins.values() for f, n in bins.items()]
 
 
-def completions(lengths: list[int], counts: dict[int, int], space: int) -> list[Filling]:
-    """Undominated ways to fill ``space`` from the pieces left, least waste first.
+def _fits_into(pieces: Counter[int], places: Counter[int]) -> bool:
+    """Whether ``pieces`` can be laid into places of the given lengths; False if that is hard to tell.
+
+    What both have can lie in its own place, so only the rest matters.
+    """
+    rest = sorted((pieces - places).elements(), reverse=True)
+    if len(rest) > 8:
+        return False
+
+    def lay(at: int, free: tuple[int, ...]) -> bool:
+        return at == len(rest) or any(
+            lay(at + 1, (*free[:k], space - rest[at], *free[k + 1:]))
+            for k, space in enumerate(free) if space >= rest[at] and space not in free[:k])
+
+    return lay(0, tuple((places - pieces).elements()))
+
+
+def completions(counts: dict[int, int], space: int, steps: int, perfect: int | None = None) -> tuple[list[Filling], int, bool]:
+    """Undominated ways to fill ``space`` from the pieces left, least waste first, the steps taken and if that is all.
 
     A filling is dominated when a piece left over could still be added, or
-    could replace a smaller one in it; the walk takes large pieces first and
-    keeps only fillings with less waste than those before, so both go.
+    when its pieces fit into those of another filling. All are found unless
+    ``steps`` run out or ``perfect`` ones without waste were enough.
     """
-    found: list[tuple[int, Filling]] = []
-    usable = [n for n in lengths if n <= space and counts[n]]
-    if not usable:
-        return [()]
-    smallest, steps = usable[-1], 0
-    stack: list[tuple[int, int, Filling]] = [(0, space, ())]
-    while stack and steps < FILLING_STEPS and not (found and found[-1][0] == 0 and len(found) >= FILLINGS_KEPT):
-        steps += 1
-        at, left, filling = stack.pop()
+    usable = [n for n in sorted(counts, reverse=True) if n <= space and counts[n]]
+    found: list[tuple[int, int, Filling]] = []
+    stack: list[tuple[int, int, Filling, int]] = [(0, space, (), space + 1)]
+    taken = exact = 0
+    while stack and taken < steps and exact != perfect:
+        taken += 1
+        # The shortest piece passed over so far must not fit into what is left.
+        at, left, filling, passed = stack.pop()
         while at < len(usable) and usable[at] > left:
             at += 1
-        if left < smallest or at == len(usable):
-            if not found or left < found[-1][0] or left == 0:
-                found.append((left, filling))
+        if at == len(usable):
+            if left < passed:
+                found.append((left, len(filling), filling))
+                exact += left == 0
             continue
-        most = min(counts[usable[at]], left // usable[at])
+        length = usable[at]
+        most = min(counts[length], left // length)
         for n in range(most + 1):
-            stack.append((at + 1, left - n * usable[at], filling + (usable[at],) * n))
-    return [f for _, f in sorted(found, key=lambda x: x[0])[:FILLINGS_KEPT]]
+            over = passed if n == counts[length] else min(passed, length)
+            stack.append((at + 1, left - n * length, filling + (length,) * n, over))
+    kept: list[tuple[Filling, Counter[int]]] = []
+    for _, _, filling in sorted(found):
+        pieces = Counter(filling)
+        if not any(_fits_into(pieces, other) for _, other in kept):
+            kept.append((filling, pieces))
+    return [filling for filling, _ in kept], taken, not stack
 
 
 def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
     """Fillings and how many sequences use each, so that together they hold every piece of ``counts``."""
-    counts = {n: c for n, c in counts.items() if c}
-    best = best_fit(counts, capacity)
-    total = sum(n * c for n, c in counts.items())
+    left = {n: counts[n] for n in sorted(counts, reverse=True) if counts[n]}
+    best = best_fit(left, capacity)
+    total = sum(n * c for n, c in left.items())
     bins, least = sum(m for _, m in best), -(-total // capacity)
-    lengths, left = sorted(counts, reverse=True), dict(counts)
     chosen: list[tuple[Filling, int]] = []
-    waste, used, steps = 0, 0, 0
-
-    def options() -> Iterator[tuple[Filling, int]]:
-        largest = next(n for n in lengths if left[n])
-        left[largest] -= 1
-        fillings = completions(lengths, left, capacity - largest)
-        left[largest] += 1
-        for rest in fillings:
-            filling = (largest, *rest)
-            yield filling, min(left[n] // c for n, c in Counter(filling).items())
-
-    levels = [options()] if counts else []
+    waste = used = steps = 0
+
+    def options(tried: set[Filling]) -> Iterator[tuple[Filling, int, set[Filling]]]:
+        """Fillings around the largest piece left that aren't ``tried``, each used as often as it can be, then less often.
+
+        With each comes what is tried by then: sequences of equal largest
+        pieces may stand in any order, so one order is enough.
+        """
+        nonlocal steps
+        largest = next(n for n in left if left[n])
+        tried = {f for f in tried if f[0] == largest}
+        for limit, perfect in ((FIRST_LOOK, PERFECT_ENOUGH), (SEARCH_STEPS, None)):
+            left[largest] -= 1
+            fillings, taken, whole = completions(left, capacity - largest, min(limit, SEARCH_STEPS - steps), perfect)
+            left[largest] += 1
+            steps += taken
+            for rest in fillings:
+                filling = (largest, *rest)
+                if filling not in tried:
+                    tried = tried | {filling}
+                    for many in range(min(left[n] // c for n, c in Counter(filling).items()), 0, -1):
+                        yield filling, many, tried
+            if whole:
+                return
+
+    levels = [options(set())] if left else []
     while levels and bins > least and steps < SEARCH_STEPS:
         steps += 1
         step = next(levels[-1], None)
@@ -123,17 +161,17 @@ def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Filling,
                 waste -= many * (capacity - sum(filling))
                 used -= many
             continue
-        filling, many = step
+        filling, many, tried = step
         more = many * (capacity - sum(filling))
         # A packing with one sequence less than the best can waste no more than this.
         if waste + more > (bins - 1) * capacity - total:
             continue
         for n in filling:
             left[n] -= many
-        chosen.append(step)
+        chosen.append((filling, many))
         waste, used = waste + more, used + many
         if any(left.values()):
-            levels.append(options())
+            levels.append(options(tried))
         else:
             best, bins = list(chosen), used
             levels.append(iter(()))

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from martlet.llm import packing, token_frames
@@ -65,13 +65,15 @@ def fewest_bins(pieces, capacity):
     return best
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(1, 20), max_size=9))
-def test_fillings_hold_every_piece_in_the_fewest_sequences(pieces):
-    fillings = packing.fill_sequences(Counter(pieces), 20)
-    assert all(sum(f) <= 20 for f, _ in fillings)
+@settings(max_examples=1500, deadline=None)
+@given(st.sampled_from([10, 20, 37]), st.lists(st.integers(1, 20), max_size=12))
+@example(20, [11, 10, 7, 7, 7, 6, 4, 4, 3])
+def test_fillings_hold_every_piece_in_the_fewest_sequences(capacity, pieces):
+    pieces = [min(n, capacity) for n in pieces]
+    fillings = packing.fill_sequences(Counter(pieces), capacity)
+    assert all(sum(f) <= capacity for f, _ in fillings)
     assert sum((Counter({n: c * m for n, c in Counter(f).items()}) for f, m in fillings), Counter()) == Counter(pieces)
-    assert sum(m for _, m in fillings) == fewest_bins(pieces, 20)
+    assert sum(m for _, m in fillings) == fewest_bins(pieces, capacity)
 
 
 def test_best_fit_places_everything():
