@@ -13,6 +13,7 @@ lengths and looks up each one's place.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,10 +30,13 @@ Filling = tuple[int, ...]
 
 # The search's only bound: when so many steps are spent, the best complete
 # packing found so far is the answer. Small tables take far fewer.
-SEARCH_STEPS = 1_000_000
-# Steps after which a first look at the ways to fill one space ends, or when
-# it has found so many without waste. The rest follows if those lead nowhere.
-FIRST_LOOK, PERFECT_ENOUGH = 400, 4
+SEARCH_STEPS = 2_000_000
+# Looks at the ways to fill one space: after so many steps each ends, or when it
+# has found so many without waste. The next follows if those lead nowhere.
+LOOKS = ((400, 1), (400, 4), (20_000, None))
+# A filling is compared with so many of the best others; a dominated one that stays costs time only.
+COMPARED = 50
+LENGTHS_A_STEP = 64
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
@@ -70,7 +74,7 @@ def _fits_into(pieces: Counter[int], places: Counter[int]) -> bool:
     What both have can lie in its own place, so only the rest matters.
     """
     rest = sorted((pieces - places).elements(), reverse=True)
-    if len(rest) > 8:
+    if len(rest) > 5:
         return False
 
     def lay(at: int, free: tuple[int, ...]) -> bool:
@@ -82,22 +86,24 @@ def _fits_into(pieces: Counter[int], places: Counter[int]) -> bool:
 
 
 def completions(counts: dict[int, int], space: int, steps: int, perfect: int | None = None) -> tuple[list[Filling], int, bool]:
-    """Undominated ways to fill ``space`` from the pieces left, least waste first, the steps taken and if that is all.
+    """Undominated ways to fill ``space`` from ``counts`` (longest first), least waste first, the steps taken and if that is all.
 
     A filling is dominated when a piece left over could still be added, or
     when its pieces fit into those of another filling. All are found unless
     ``steps`` run out or ``perfect`` ones without waste were enough.
     """
-    usable = [n for n in sorted(counts, reverse=True) if n <= space and counts[n]]
+    usable = [n for n, c in counts.items() if c and n <= space]
+    shorter = [-n for n in usable]
     found: list[tuple[int, int, Filling]] = []
     stack: list[tuple[int, int, Filling, int]] = [(0, space, (), space + 1)]
-    taken = exact = 0
+    # Looking through all lengths is work too, and so is comparing fillings below.
+    taken, exact = len(counts) // LENGTHS_A_STEP, 0
+    steps += taken
     while stack and taken < steps and exact != perfect:
         taken += 1
         # The shortest piece passed over so far must not fit into what is left.
         at, left, filling, passed = stack.pop()
-        while at < len(usable) and usable[at] > left:
-            at += 1
+        at = max(at, bisect_left(shorter, -left))
         if at == len(usable):
             if left < passed:
                 found.append((left, len(filling), filling))
@@ -111,7 +117,8 @@ def completions(counts: dict[int, int], space: int, steps: int, perfect: int | N
     kept: list[tuple[Filling, Counter[int]]] = []
     for _, _, filling in sorted(found):
         pieces = Counter(filling)
-        if not any(_fits_into(pieces, other) for _, other in kept):
+        taken += min(len(kept), COMPARED)
+        if not any(_fits_into(pieces, other) for _, other in kept[:COMPARED]):
             kept.append((filling, pieces))
     return [filling for filling, _ in kept], taken, not stack
 
@@ -124,6 +131,7 @@ def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Filling,
     bins, least = sum(m for _, m in best), -(-total // capacity)
     chosen: list[tuple[Filling, int]] = []
     waste = used = steps = 0
+    pieces = sum(left.values())
 
     def options(tried: set[Filling]) -> Iterator[tuple[Filling, int, set[Filling]]]:
         """Fillings around the largest piece left that aren't ``tried``, each used as often as it can be, then less often.
@@ -134,7 +142,7 @@ def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Filling,
         nonlocal steps
         largest = next(n for n in left if left[n])
         tried = {f for f in tried if f[0] == largest}
-        for limit, perfect in ((FIRST_LOOK, PERFECT_ENOUGH), (SEARCH_STEPS, None)):
+        for limit, perfect in LOOKS:
             left[largest] -= 1
             fillings, taken, whole = completions(left, capacity - largest, min(limit, SEARCH_STEPS - steps), perfect)
             left[largest] += 1
@@ -158,6 +166,7 @@ def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Filling,
                 filling, many = chosen.pop()
                 for n in filling:
                     left[n] += many
+                pieces += many * len(filling)
                 waste -= many * (capacity - sum(filling))
                 used -= many
             continue
@@ -168,9 +177,10 @@ def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Filling,
             continue
         for n in filling:
             left[n] -= many
+        pieces -= many * len(filling)
         chosen.append((filling, many))
         waste, used = waste + more, used + many
-        if any(left.values()):
+        if pieces:
             levels.append(options(tried))
         else:
             best, bins = list(chosen), used
