@@ -44,6 +44,21 @@ def test_owners_of_very_many_items_are_split_without_a_change(spark, monkeypatch
     assert [r[:3] for r in whole] == [r[:3] for r in split] and len(whole) == 15
 
 
+def test_similarities_in_several_parts_give_each_owner_the_best_of_all(spark, monkeypatch):
+    rng = random.Random(2)
+    owned = {o: {i for i in range(60) if rng.random() < 0.2} for o in range(20)}
+    alike = {(a, b): rng.random() for a in range(60) for b in range(60) if a != b and rng.random() < 0.4}
+    monkeypatch.setattr("martlet.operators.similarity.SIMILAR_AT_ONCE", 200)
+    got = best_new_items(spark.createDataFrame([(o, i) for o, items in owned.items() for i in items], "o long, i long"),
+                         "o", "i", spark.createDataFrame([(*k, v) for k, v in alike.items()],
+                                                         "item long, other long, similarity double"), 5).collect()
+    want = {}
+    for o, items in owned.items():
+        scores = sorted((-sum(alike.get((a, b), 0) for a in items), b) for b in range(60) if b not in items)
+        want |= {(o, k + 1): (b, pytest.approx(-s)) for k, (s, b) in enumerate(scores[:5]) if s < 0}
+    assert {(r["o"], r["rank"]): (r["i"], r["score"]) for r in got} == want
+
+
 def test_reordering_is_predicted_better_than_by_the_true_share(spark):
     orders, horizon = clean(read_raw(spark, data_dir("sf0.01"), "order")), dt.timedelta(days=90)
     cutoff = orders.agg(F.max("created_at")).first()[0] - horizon
