@@ -134,23 +134,25 @@ def read_json_documents(spark: SparkSession, pattern: str, epoch_unit: str = "ms
 
     A document is either an array of records or a column-oriented object
     ``{column: {row label: value}}``. Records become rows where they are
-    read; column objects become (file, row, column, value) cells, pivoted to
-    one row per (file, row). A column that a row lacks is null. Values arrive as their JSON text (numbers keep their digits,
-    so integers are never widened to floating point). Each document must
-    fit in one task. Columns named like times are parsed with
+    read; column objects become (document, row, column, value) cells, pivoted
+    to one row per (document, row). Documents go by number there, as a path in
+    every cell would take more memory than the cell. A column that a row lacks
+    is null. Values arrive as their JSON text (numbers keep their digits, so
+    integers are never widened to floating point). Each document must fit in
+    one task. Columns named like times are parsed with
     ``json_time_value``.
     """
     list_files(spark, pattern)
     docs = spark.read.text(pattern, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.ltrim("value").alias("_doc"))
+        F.monotonically_increasing_id().alias("_number"), F.ltrim("value").alias("_doc"))
     records = docs.filter(F.col("_doc").startswith("[")).select(
         F.explode(F.from_json("_doc", "array<map<string,string>>")).alias("_rec"))
     columns = docs.filter(F.col("_doc").startswith("{")).select(
-        "_file", F.explode(F.from_json("_doc", "map<string,map<string,string>>")).alias("_col", "_cells"))
+        "_number", F.explode(F.from_json("_doc", "map<string,map<string,string>>")).alias("_col", "_cells"))
     found = records.select(F.explode(F.map_keys("_rec")).alias("_col")).union(columns.select("_col")).distinct()
     names = sorted(r["_col"] for r in found.collect())
-    cells = columns.select("_file", "_col", F.explode("_cells").alias("_row", "_val"))
-    pivoted = cells.groupBy("_file", "_row").pivot("_col", names).agg(F.first("_val"))
+    cells = columns.select("_number", "_col", F.explode("_cells").alias("_row", "_val"))
+    pivoted = cells.groupBy("_number", "_row").pivot("_col", names).agg(F.first("_val"))
     wide = records.select(*[F.col("_rec")[n].alias(n) for n in names]).union(
         pivoted.select(*[F.col(f"`{n}`") for n in names]))
     out = [F.col(f"`{n}`") if not _is_time_column(n) else json_time_value(F.col(f"`{n}`"), epoch_unit).alias(n)

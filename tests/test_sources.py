@@ -76,6 +76,15 @@ def test_json_labels_restart_per_file_and_epochs(spark, folder):
     assert (0, 5, True, dt.datetime(2024, 1, 1)) in got
 
 
+def test_cells_of_json_documents_carry_no_path(spark, folder):
+    for n in (1, 2):
+        spark.createDataFrame([(f'{{"id": {{"0": {n}, "1": {n + 10}}}, "name": {{"1": "x"}}}}',)], "value string").coalesce(
+            1).write.text(f"{folder}/apart/{n}")
+    df = files.read_json_documents(spark, f"{folder}/apart/*/*.txt")
+    assert sorted((r["id"], r["name"]) for r in df.collect()) == [("1", None), ("11", "x"), ("12", "x"), ("2", None)]
+    assert "file_path" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_avro_keeps_nullable_bigints(spark, folder):
     df = spark.createDataFrame([(1, 2, 3, 4, None), (2, 2, 3, 4, 5)], RAW_SCHEMAS["order_item"])
     files.write_avro(df, f"{folder}/items")
