@@ -5,7 +5,10 @@ slide over a text's embeddings, each keeps its strongest response, and a
 logistic layer weighs those. Rows met in few training texts stay zero, so
 rare words can't be learnt by heart.
 
-Each language gets the threshold that separates its labelled texts best,
+All labelled texts teach the model. A first part of them trains it alone;
+then every part goes on from there at the same time, and the results are
+averaged, several times over. A fifth of the texts is kept from training.
+Each language gets the threshold that separates those of its own best,
 and scores are shifted so that 0.5 is that threshold. A text's language
 comes from its own bytes (see ``language_id``), at training and at scoring.
 """
@@ -21,13 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm import language_id
-from martlet.session import ship_package
+from martlet.operators.joins import measured_broadcast
+from martlet.session import checkpointed, ship_package
 
 BUCKETS = 1 << 16
 WIDTHS = (1, 2, 3)
 FILTERS = 12
 DIMENSIONS = 8
-# Passes over the sample: enough to show about TEXTS_SHOWN texts, within these limits.
+# Labelled texts that one task learns from at once, about.
+TEXTS_AT_ONCE = 10_000
+# Passes over all texts after the first part has been learnt, and how much smaller their steps are.
+ROUNDS, SLOWER = 3, 0.2
+# Passes over the first part: enough to show about TEXTS_SHOWN texts, within these limits.
 TEXTS_SHOWN = 20_000
 PASSES = (4, 15)
 BATCH = 32
@@ -117,27 +125,49 @@ class _Adam:
                        / (np.sqrt(self.square / (1 - 0.99 ** self.steps)) + 1e-6))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, languages: language_id.LanguageModel,
-        seed: int = 0) -> ToxicityModel:
-    """Train on word rows and 0/1 labels; both classes weigh the same."""
-    random = np.random.default_rng(seed)
-    met = np.zeros(BUCKETS, dtype=np.int64)
+def texts_with(texts: list[np.ndarray]) -> np.ndarray:
+    """How many texts meet each row of the embedding table."""
+    met = np.zeros(BUCKETS, dtype=np.float32)
     for rows in texts:
         met[np.unique(rows)] += 1
-    known = met >= RARE_TEXTS
-    kinds = len(WIDTHS) * FILTERS
-    model = ToxicityModel(
+    return met
+
+
+def start(known: np.ndarray, languages: language_id.LanguageModel, seed: int = 0) -> ToxicityModel:
+    """A model that has learnt nothing yet; only the rows ``known`` can learn."""
+    random = np.random.default_rng(seed)
+    return ToxicityModel(
         (random.normal(0, 0.1, (BUCKETS, DIMENSIONS)) * known[:, None]).astype(np.float32),
         [random.normal(0, 0.3, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS],
-        random.normal(0, 0.3, kinds).astype(np.float32), 0.0, languages)
-    bias = np.zeros(1, np.float32)
-    learn_filters = [_Adam(f, 0.01) for f in model.filters]
-    learn_weights, learn_bias = _Adam(model.weights, 0.01), _Adam(bias, 0.01)
-    squares = np.full((BUCKETS, 1), 1e-6, np.float32)
-    positive = max(1, int(labels.sum()))
-    share = np.where(labels == 1, 0.5 / positive, 0.5 / max(1, len(labels) - positive)) * len(labels)
+        random.normal(0, 0.3, len(WIDTHS) * FILTERS).astype(np.float32), 0.0, languages)
+
+
+def parameters(model: ToxicityModel, squares: np.ndarray) -> np.ndarray:
+    """Everything that training changes, as one array."""
+    return np.concatenate([model.embeddings.ravel(), squares.ravel(), *[f.ravel() for f in model.filters], model.weights,
+                           np.array([model.bias])]).astype(np.float32)
+
+
+def with_parameters(values: np.ndarray, languages: language_id.LanguageModel | None) -> tuple[ToxicityModel, np.ndarray]:
+    """The model and the squares that ``parameters`` made ``values`` from."""
+    shapes = [(BUCKETS, DIMENSIONS), (BUCKETS, 1), *[(w, DIMENSIONS, FILTERS) for w in WIDTHS], (len(WIDTHS) * FILTERS,)]
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+    embeddings, squares, *filters, weights = [
+        part.reshape(shape).copy() for part, shape in zip(np.split(values[:-1], ends[:-1]), shapes)]
+    return ToxicityModel(embeddings, filters, weights, float(values[-1]), languages), squares
+
+
+def fit(model: ToxicityModel, squares: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, known: np.ndarray,
+        class_weights: tuple[float, float], passes: int, speed: float = 1.0, seed: int = 0) -> None:
+    """Train ``model`` in place on word rows and 0/1 labels; ``squares`` are the embeddings' mean squared slopes so far."""
+    random = np.random.default_rng(seed)
+    kinds = len(WIDTHS) * FILTERS
+    bias = np.array([model.bias], np.float32)
+    learn_filters = [_Adam(f, 0.01 * speed) for f in model.filters]
+    learn_weights, learn_bias = _Adam(model.weights, 0.01 * speed), _Adam(bias, 0.01 * speed)
+    share = np.where(labels == 1, class_weights[1], class_weights[0])
     gap = np.zeros((max(WIDTHS) - 1, DIMENSIONS), np.float32)
-    for _ in range(min(max(TEXTS_SHOWN // max(1, len(texts)), PASSES[0]), PASSES[1])):
+    for _ in range(passes):
         order = random.permutation(len(texts))
         for at in range(0, len(order), BATCH):
             chosen = [i for i in order[at:at + BATCH] if len(texts[i])]
@@ -167,9 +197,8 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, languages: language_id.Lang
             total = np.zeros((len(touched), DIMENSIONS), np.float32)
             np.add.at(total, where, np.concatenate([slopes, slopes]))
             squares[touched] += (total * total).mean(axis=1, keepdims=True)
-            model.embeddings[touched] -= 0.05 * total / np.sqrt(squares[touched]) * known[touched, None]
+            model.embeddings[touched] -= 0.05 * speed * total / np.sqrt(squares[touched]) * known[touched, None]
     model.bias = float(bias[0])
-    return model
 
 
 def best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
@@ -182,61 +211,99 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float((logits[k] + (logits[k + 1] if k + 1 < len(logits) else logits[k] - 2)) / 2)
 
 
+def _summed(arrays: DataFrame) -> np.ndarray:
+    """The sum of arrays that come in pieces (piece, value); each piece is summed by a task of its own."""
+    def add(pieces: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(v, np.float32).astype(np.float64) for v in pieces["value"])
+        return pd.DataFrame({"piece": pieces["piece"][:1], "value": [total.astype(np.float32).tobytes()]})
+
+    sums = arrays.groupBy("piece").applyInPandas(add, "piece int, value binary").collect()
+    return np.concatenate([np.frombuffer(r["value"], np.float32) for r in sorted(sums, key=lambda r: r["piece"])])
+
+
+def _pieces(values: np.ndarray, number: int = 16) -> pd.DataFrame:
+    return pd.DataFrame({"piece": np.arange(number, dtype=np.int32),
+                         "value": [part.astype(np.float32).tobytes() for part in np.array_split(values, number)]})
+
+
+def _texts_of(part: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    part = part.sort_values(["id", "label"])
+    return [np.frombuffer(r, np.uint16).reshape(-1, 2).astype(np.int32) for r in part["rows"]], part["label"].to_numpy()
+
+
 def train(df: DataFrame, labelled: DataFrame, languages: language_id.LanguageModel, id_col: str = "doc_id",
-          text_col: str = "text", label_col: str = "toxic", texts_per_label: int = 3000,
-          words_per_text: int = 2000) -> ToxicityModel:
-    """Learn from the texts of ``df`` that ``labelled`` marks 0 or 1; both tables have ``id_col``.
-
-    The sample is bounded: about ``texts_per_label`` texts of each label,
-    picked by a hash of the id, of at most ``words_per_text`` words. It is
-    drawn from the labels, so only a short list of ids meets the texts. A
-    fifth of it sets the thresholds. Without both labels every score is below
-    0.5.
+          text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learn from all texts of ``df`` that ``labelled`` marks 0 or 1; both tables have ``id_col``.
+
+    A fifth of them, picked by a hash of the id, sets the thresholds, if
+    there are enough. Without both labels every score is below 0.5.
     """
-    ship_package(df.sparkSession)
-    known = labelled.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).filter(
-        "id is not null and label in (0, 1)").distinct()
-    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
-    drawn = known.join(F.broadcast(sizes), "label").filter(draw * F.col("rows") < texts_per_label).select("id", "label")
+    spark = df.sparkSession
+    ship_package(spark)
+    known_labels = checkpointed(labelled.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias(
+        "label")).filter("id is not null and label in (0, 1)").distinct())
+    counts = {0: 0, 1: 0} | dict(known_labels.groupBy("label").count().collect())
+    checked = F.pmod(F.xxhash64("id"), F.lit(5)) == 0 if counts[1] >= 5 * LANGUAGE_EXAMPLES else F.lit(False)
+    shards = 1 + sum(counts.values()) // TEXTS_AT_ONCE
     texts = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).filter("text is not null")
-    sample = texts.join(F.broadcast(drawn), "id")
+    marked = texts.join(measured_broadcast(known_labels, sum(counts.values())), "id").withColumn("checked", checked)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buckets = _Buckets()
         for batch in batches:
-            found = [word_rows(t, buckets) for t in batch["text"]]
-            keep = np.array([len(r) <= words_per_text for r in found], dtype=bool)
-            yield pd.DataFrame({
-                "id": batch["id"][keep], "label": batch["label"][keep],
-                "lang": [languages.predict(t)[0] for t in batch["text"][keep]],
-                "rows": [r.tobytes() for r, k in zip(found, keep) if k]})
-
-    got = sample.select("id", "text", "label").mapInPandas(
-        hashed, "id long, label int, lang string, rows binary").toPandas().sort_values(["id", "label"])
-    texts = [np.frombuffer(r, np.int32).reshape(-1, 2) for r in got["rows"]]
-    labels, lang = got["label"].to_numpy(), got["lang"].to_numpy()
-    if len(set(labels)) < 2:
+            yield pd.DataFrame({"id": batch["id"], "label": batch["label"],
+                                "rows": [word_rows(t, buckets).astype(np.uint16).tobytes() for t in batch["text"]]})
+
+    learnt = checkpointed(marked.filter(~F.col("checked")).select("id", "text", "label")
+                          .mapInPandas(hashed, "id long, label int, rows binary")
+                          .repartition(shards, F.xxhash64("id", F.lit(1))).coalesce(shards).withColumn("shard", F.spark_partition_id()))
+    sizes = {0: 0, 1: 0} | dict(learnt.groupBy("label").count().collect())
+    if not sizes[0] or not sizes[1]:
         return ToxicityModel(np.zeros((BUCKETS, DIMENSIONS), np.float32),
                              [np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS],
                              np.zeros(len(WIDTHS) * FILTERS, np.float32), -3.0, languages)
-    # Every fifth text of a label is kept from training to set the thresholds, if there are enough.
-    check = np.zeros(len(texts), dtype=bool)
-    for label in (0, 1):
-        check[np.flatnonzero(labels == label)[::5]] = labels.sum() >= 5 * LANGUAGE_EXAMPLES
-    model = fit([t for t, c in zip(texts, check) if not c], labels[~check], languages)
+    class_weights = tuple(0.5 * sum(sizes.values()) / sizes[label] for label in (0, 1))
+
+    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield _pieces(sum((texts_with(_texts_of(b)[0]) for b in batches), np.zeros(BUCKETS, np.float32)))
+
+    known = _summed(learnt.mapInPandas(met, "piece int, value binary")) >= RARE_TEXTS
+    model, squares = start(known, languages), np.full((BUCKETS, 1), 1e-6, np.float32)
+    first, labels = _texts_of(learnt.filter("shard = 0").drop("shard").toPandas())
+    fit(model, squares, first, labels, known, class_weights,
+        min(max(TEXTS_SHOWN // max(1, len(first)), PASSES[0]), PASSES[1]))
+    for number in range(ROUNDS if shards > 1 else 0):
+        shared = spark.sparkContext.broadcast((parameters(model, squares), known))
+
+        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            values, known = shared.value
+            own = list(batches)
+            if own:
+                texts, labels = _texts_of(pd.concat(own))
+                model, squares = with_parameters(values, None)
+                fit(model, squares, texts, labels, known, class_weights, 1, SLOWER, number + 1)
+                yield _pieces(parameters(model, squares) * (len(texts) / total))
+
+        total = sum(sizes.values())
+        model, squares = with_parameters(_summed(learnt.mapInPandas(learn, "piece int, value binary")), languages)
     # Training weighs both labels the same; this is the even threshold under their real shares.
-    counts = dict(sizes.collect())
     model.threshold = float(np.log(max(1, counts[0]) / max(1, counts[1])))
-    if check.any():
-        logits = np.array([model.logit(t) for t, c in zip(texts, check) if c])
-        labels, lang = labels[check], lang[check]
-        weights = np.where(labels == 1, counts[1] / labels.sum(), counts[0] / (1 - labels).sum())
-        model.threshold = best_threshold(logits, labels, weights)
-        for name in set(lang):
-            own = lang == name
-            if labels[own].sum() >= LANGUAGE_EXAMPLES:
-                model.thresholds[name] = best_threshold(logits[own], labels[own], weights[own])
+    shared_model = spark.sparkContext.broadcast(model)
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, buckets = shared_model.value, _Buckets()
+        for batch in batches:
+            yield pd.DataFrame({"lang": [model.languages.predict(t)[0] for t in batch["text"]], "label": batch["label"],
+                                "logit": [round(model.logit(word_rows(t, buckets)), 2) for t in batch["text"]]})
+
+    # Logits to two digits, so that their number stays small however many texts there are.
+    found = (marked.filter("checked").select("text", "label").mapInPandas(judged, "lang string, label int, logit double")
+             .groupBy("lang", "label", "logit").count().toPandas().sort_values(["logit", "lang", "label"]))
+    if found["label"].nunique() == 2:
+        model.threshold = best_threshold(*[found[c].to_numpy() for c in ("logit", "label", "count")])
+        for name, own in found.groupby("lang"):
+            if own["count"][own["label"] == 1].sum() >= LANGUAGE_EXAMPLES:
+                model.thresholds[name] = best_threshold(*[own[c].to_numpy() for c in ("logit", "label", "count")])
     return model
 
 
