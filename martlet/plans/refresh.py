@@ -17,6 +17,7 @@ Order of work in one run:
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 FACT_TABLE = "order_fact2"
 MART_ORDER = ["sales_by_country", "sales_by_category", "monthly_sales", "sales_trend_analysis",
               "product_sales_performance", "customer_purchase_behavior", "customer_order_status"]
+# Marts written side by side, so that the last tasks of one don't leave the cluster idle.
+MARTS_AT_ONCE = 4
 # Row order each stored mart is read back in: (column, ascending).
 MART_SORT = {
     "sales_by_country": [("amount", False), ("country", True)],
@@ -75,10 +78,9 @@ def build_marts(tables, warehouse: Warehouse) -> RefreshResult:
         "customer_purchase_behavior": m.customer_purchase_behavior(stored_fact),
         "customer_order_status": m.customer_order_status(lines, product, m.clean_dimension(tables, "customers")),
     }
-    counts = [(FACT_TABLE, stored_fact.count())]
-    for name in MART_ORDER:
-        stored = warehouse.replace(marts[name], name)
-        counts.append((name, stored.count()))
+    with ThreadPoolExecutor(MARTS_AT_ONCE) as pool:
+        rows = pool.map(lambda name: warehouse.replace(marts[name], name).count(), MART_ORDER)
+        counts = [(FACT_TABLE, stored_fact.count()), *zip(MART_ORDER, rows)]
 
     performance = warehouse.table("product_sales_performance")
     best = m.most_popular_product(performance).first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from martlet.__main__ import main
@@ -100,3 +102,23 @@ def test_command_line(spark, tmp_path, capsys):
         main(["full-refresh", "order=somewhere", *target])
     message = capsys.readouterr().err
     assert all(table in message for table in LOADERS if table != "order")
+
+
+def test_marts_are_written_side_by_side(spark, tmp_path):
+    class Watched(Warehouse):
+        writing, most = 0, 0
+
+        def replace(self, *args, **options):
+            with lock:
+                Watched.writing += 1
+                Watched.most = max(Watched.most, Watched.writing)
+            try:
+                return super().replace(*args, **options)
+            finally:
+                with lock:
+                    Watched.writing -= 1
+
+    lock = threading.Lock()
+    built = refresh.build_marts(RawTables(spark, data_dir("sf0.001")), Watched(spark, str(tmp_path), "side_by_side"))
+    assert [r["table_name"] for r in built.tables.collect()] == [refresh.FACT_TABLE, *refresh.MART_ORDER]
+    assert Watched.most > 1
