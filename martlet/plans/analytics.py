@@ -485,11 +485,11 @@ def run_coupon_usage(spark, folder):
 
 
 def run_customer_lifetime_summary(spark, folder):
-    return customer_lifetime_summary(m.fact_of(_t(spark, folder)))
+    return customer_lifetime_summary(m.fact_by_order(_t(spark, folder)))
 
 
 def run_customer_rfm(spark, folder, as_of: dt.date | None = None):
-    return customer_rfm(m.fact_of(_t(spark, folder)), as_of)
+    return customer_rfm(m.fact_by_order(_t(spark, folder)), as_of)
 
 
 def run_cohort_retention(spark, folder):
@@ -497,15 +497,15 @@ def run_cohort_retention(spark, folder):
 
 
 def run_order_totals(spark, folder):
-    return order_totals(m.fact_of(_t(spark, folder)))
+    return order_totals(m.fact_by_order(_t(spark, folder)))
 
 
 def run_order_size_distribution(spark, folder):
-    return order_size_distribution(m.fact_of(_t(spark, folder)))
+    return order_size_distribution(m.fact_by_order(_t(spark, folder)))
 
 
 def run_revenue_per_order_by_month(spark, folder):
-    return revenue_per_order_by_month(m.fact_of(_t(spark, folder)))
+    return revenue_per_order_by_month(m.fact_by_order(_t(spark, folder)))
 
 
 def run_net_revenue_by_month(spark, folder):
@@ -513,11 +513,11 @@ def run_net_revenue_by_month(spark, folder):
 
 
 def run_top_customers_by_spending(spark, folder):
-    return top_customers_by_spending(m.fact_of(_t(spark, folder)))
+    return top_customers_by_spending(m.fact_by_order(_t(spark, folder)))
 
 
 def run_customer_segments(spark, folder):
-    return customer_segments(m.customer_purchase_behavior(m.fact_of(_t(spark, folder))))
+    return customer_segments(m.customer_purchase_behavior(m.fact_by_order(_t(spark, folder))))
 
 
 def run_customer_order_status_by_status(spark, folder):

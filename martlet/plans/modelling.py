@@ -38,6 +38,10 @@ from martlet.operators.cleaning import clean
 from martlet.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, merge
 
 
+# Rows that a task joins when orders stay whole, so that its memory doesn't grow with the tables.
+ROWS_PER_PART = 500_000
+
+
 def clean_dimension(tables, name: str) -> DataFrame:
     """A cleaned dimension, broadcast when its raw rows and bytes prove it small."""
     return bounded_broadcast(clean(tables[name]), tables.bound(name),
@@ -71,6 +75,20 @@ def fact_of(tables) -> DataFrame:
     return order_fact(lines_of(tables), clean_dimension(tables, "product"), clean_dimension(tables, "coupons"))
 
 
+def fact_by_order(tables) -> DataFrame:
+    """The rows of ``fact_of``, in parts that hold orders whole and about ``ROWS_PER_PART`` raw rows each.
+
+    For figures that count or sum within orders. Those are grouped by the
+    task that joins an order's lines, so Spark never splits its part, and a
+    part of the usual size would fill several tables in memory at once.
+    """
+    orders, items = tables["order"], tables["order_item"]
+    rows = tables.bound("order") + tables.bound("order_item")
+    parts = max(orders.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PART))
+    lines = merge(clean(orders).repartition(parts, "id"), clean(items).repartition(parts, "order_id"), "id", "order_id")
+    return order_fact(lines, clean_dimension(tables, "product"), clean_dimension(tables, "coupons"))
+
+
 def sales_by_country(lines: DataFrame, product: DataFrame, supplier: DataFrame) -> DataFrame:
     """Units per supplier country, largest first; countries compare exactly."""
     joined = merge(with_product(lines, product), supplier, "supplier_id", "id", ("", "_supplier"))

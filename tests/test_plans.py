@@ -7,7 +7,7 @@ import pytest
 from martlet.plans import analytics as a
 from martlet.plans import modelling as m
 from martlet.sources.tables import RawTables
-from tests.conftest import data_dir
+from tests.conftest import as_multiset, data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -37,6 +37,26 @@ def test_plan_shape(spark, capsys, name):
     assert "WholeStageCodegen" in plan or "HashAggregate" in plan
 
 
+BY_ORDER = {
+    "order_totals": a.run_order_totals,
+}
+
+
+@pytest.mark.parametrize("name", sorted(BY_ORDER))
+def test_orders_are_joined_in_parts_of_bounded_size(spark, capsys, monkeypatch, name):
+    folder = data_dir("sf0.001")
+    tables = RawTables(spark, folder)
+    monkeypatch.setattr(m, "ROWS_PER_PART", 50, raising=False)
+    BY_ORDER[name](spark, folder).explain()
+    parts = -(-(tables.bound("order") + tables.bound("order_item")) // 50)
+    assert capsys.readouterr().out.count(f", {parts}), REPARTITION_BY_NUM") == 2
+
+
+def test_parts_of_orders_hold_the_whole_fact(spark):
+    tables = RawTables(spark, data_dir("sf0.001"))
+    assert as_multiset(m.fact_by_order(tables).collect()) == as_multiset(m.fact_of(tables).collect())
+
+
 def test_broadcast_needs_both_bounds(spark, capsys):
     from pyspark.sql import functions as F
 
