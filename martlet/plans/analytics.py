@@ -481,7 +481,7 @@ def run_approx_distinct_customers_by_month(spark, folder):
 
 
 def run_coupon_usage(spark, folder):
-    return coupon_usage(m.fact_of(_t(spark, folder)))
+    return coupon_usage(m.fact_by_order(_t(spark, folder)))
 
 
 def run_customer_lifetime_summary(spark, folder):

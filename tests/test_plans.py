@@ -39,6 +39,7 @@ def test_plan_shape(spark, capsys, name):
 
 BY_ORDER = {
     "order_totals": a.run_order_totals,
+    "coupon_usage": a.run_coupon_usage,
 }
 
 
