@@ -106,8 +106,11 @@ def compute_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tables = RawTables(spark, folder)
     if name == FACT_TABLE:
         return m.fact_of(tables)
-    fact = m.fact_of(tables) if name in ("sales_trend_analysis", "product_sales_performance",
-                                         "customer_purchase_behavior") else None
+    fact = None
+    if name == "sales_trend_analysis":
+        fact = m.fact_of(tables)
+    elif name in ("product_sales_performance", "customer_purchase_behavior"):
+        fact = m.fact_by_order(tables)
     return m.mart_builders()[name](tables, fact)
 
 

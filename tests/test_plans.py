@@ -6,6 +6,7 @@ import pytest
 
 from martlet.plans import analytics as a
 from martlet.plans import modelling as m
+from martlet.plans import refresh
 from martlet.sources.tables import RawTables
 from tests.conftest import as_multiset, data_dir
 
@@ -40,6 +41,7 @@ def test_plan_shape(spark, capsys, name):
 BY_ORDER = {
     "order_totals": a.run_order_totals,
     "coupon_usage": a.run_coupon_usage,
+    "product_sales_performance": lambda spark, folder: refresh.compute_mart(spark, folder, "product_sales_performance"),
 }
 
 
