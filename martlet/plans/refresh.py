@@ -161,7 +161,7 @@ def run_customer_order_status(spark, folder):
 
 
 def run_most_popular_product(spark, folder):
-    return m.most_popular_product(m.product_sales_performance(m.fact_of(RawTables(spark, folder))))
+    return m.most_popular_product(m.product_sales_performance(m.fact_by_order(RawTables(spark, folder))))
 
 
 def run_least_popular_product(spark, folder):
