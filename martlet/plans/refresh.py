@@ -165,7 +165,7 @@ def run_most_popular_product(spark, folder):
 
 
 def run_least_popular_product(spark, folder):
-    return m.least_popular_product(m.product_sales_performance(m.fact_of(RawTables(spark, folder))))
+    return m.least_popular_product(m.product_sales_performance(m.fact_by_order(RawTables(spark, folder))))
 
 
 def run_daily_modelling_refresh(spark, folder):
