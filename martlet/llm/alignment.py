@@ -94,7 +94,8 @@ def aligned_tokens(text: str | None, byte_level: str, sentence: str) -> tuple[Se
     spaced, b = " " + text, encode_b(text)
     if b"".join(map(pieces.__getitem__, b)) != spaced.encode():
         return (), (), (), ()
-    a, b = np.array(encode_a(spaced)), np.array(b)
+    # Arrow takes arrays of the type that it stores as they are, and converts others one number at a time.
+    a, b = np.array(encode_a(spaced), np.int32), np.array(b, np.int32)
     return a, b, *group_sizes(np.cumsum(lengths_a[a]), np.cumsum(lengths_b[b]))
 
 
@@ -171,8 +172,14 @@ def align_texts(df: DataFrame, byte_level: str, sentence: str, id_col: str = "do
     return rows.filter("links is null").select("id", *LISTS), counts
 
 
-def groups_as_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-    """Groups as ``a1,a2|b1;a3|b2,b3``."""
+@lru_cache(maxsize=None)
+def _marked_ids(bits: int) -> np.ndarray:
+    """At 3 * id + k, the id in decimal and the mark k, for all ids of up to ``bits`` bits."""
+    return np.array([f"{number}{mark}" for number in range(1 << bits) for mark in ",|;"], "S")
+
+
+def groups_as_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+    """Groups as ``a1,a2|b1;a3|b2,b3``, in ASCII."""
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     # Where each token stands when the groups are written out, and the mark after it.
     place_a = np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)
@@ -181,22 +188,13 @@ def groups_as_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: n
     written[place_a], written[place_b] = 3 * a, 3 * b
     written[place_a[a_ends - 1]] += 1
     written[place_b[b_ends - 1]] += 2
-    return "".join(map(_MARKED.__getitem__, written.tolist()))[:-1]
-
-
-class _MarkedIds(dict):
-    """3 * id + k -> the id in decimal and the mark k, made when first asked for."""
-
-    def __missing__(self, key: int) -> str:
-        self[key] = text = f"{key // 3}{',|;'[key % 3]}"
-        return text
-
-
-_MARKED = _MarkedIds()
+    # Short ids are filled up with null bytes, which go.
+    marked = _marked_ids(int(written.max() // 3).bit_length())[written]
+    return marked.tobytes().translate(None, b"\0")[:-1]
 
 
 def _digest(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-    return hashlib.sha256(groups_as_text(a, b, a_sizes, b_sizes).encode()).hexdigest() if len(a) else ""
+    return hashlib.sha256(groups_as_text(a, b, a_sizes, b_sizes)).hexdigest() if len(a) else ""
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:

@@ -39,6 +39,16 @@ def test_groups_end_where_both_sides_do(a, b):
         assert got.tolist() == np.diff([side.index(e) for e in ends], prepend=-1).tolist()
 
 
+def test_tokens_have_the_type_that_is_stored():
+    for numbers in alignment.aligned_tokens("Unusual tokenisation", A, B):
+        assert numbers.dtype == np.int32
+
+
+def test_groups_are_written_in_decimal():
+    a, b, a_sizes, b_sizes = map(np.array, ([0, 50256, 7], [31999, 10, 0], [2, 1], [1, 2]))
+    assert alignment.groups_as_text(a, b, a_sizes, b_sizes) == b"0,50256|31999;7|10,0"
+
+
 def plainly(rows):
     """What ``score_links`` returns, from common byte offsets alone."""
     tokens_a, tokens_b, model = BYTE_TOKENS, sentence_tokens(B), SentencePieceProcessor(model_file=B)
