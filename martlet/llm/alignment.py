@@ -1,11 +1,10 @@
 """Alignment of two tokenizers' tokens over the same text, and how reliably their tokens meet.
 
 Both tokenizers cut the same bytes, so a text's tokens fall into groups at
-the offsets where a token of each ends. Mostly one token meets one token:
-the two lists of ends then agree at a fixed difference of their indexes. Such
-a stretch is jumped by comparing ever longer slices; where it breaks, the
-ends are walked one at a time until they meet again, which sets the next
-difference.
+the offsets where a token of each ends. Each side marks its ends in a row of
+bytes as long as the text; a token ends a group if the other side has marked
+its end too. Prose repeats its words, so texts are cut into pieces where both
+tokenizers cut them, and each distinct piece is aligned once per worker process.
 
 The last tokens of a group end together and form a link. How often a pair of
 ids is linked in the whole corpus tells a translation from a coincidence.
@@ -14,15 +13,20 @@ ids is linked in the whole corpus tells a translation from a coincidence.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import chain, count, islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from martlet.llm.encoding import byte_level_encoder, byte_level_tokens, sentence_tokens
 from martlet.session import new_run_dir, ship_package
@@ -30,73 +34,97 @@ from martlet.session import new_run_dir, ship_package
 # Rows that a task handles at a time.
 SLICE_ROWS = 256
 
+# Neither tokenizer has tokens across these cuts: before a space or line break that follows a word, and between a run
+# of Latin letters and an ASCII mark. Other white space stays with what surrounds it.
+PIECES = re.compile(r"[ \n]*(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]++(?![^ \n!-/:-@\[-`{-~])|(?:\S+|[^\S \n]\s*)++)|[ \n]+")
+MEMO_TOKENS = 1_000_000
 
-def irregular_groups(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """Groups other than one token to one token: the first one's index in ``a``, and how many of each side.
+
+def group_sizes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side form each group.
 
     ``a`` and ``b`` are ascending byte offsets where tokens end. Both end at
     the same offset, and no token is empty.
     """
-    # Slices are compared as bytes, single ends as numbers.
-    wide_a, wide_b = a.astype("<i8").tobytes(), b.astype("<i8").tobytes()
-    a, b, total, found = a.tolist(), b.tolist(), len(a), []
-    at = shift = 0
-    while True:
-        step = 4
-        while at + step <= total and (wide_a[8 * at:8 * (at + step)]
-                                      == wide_b[8 * (at + shift):8 * (at + shift + step)]):
-            at += step
-            step *= 2
-        i, j = at, at + shift
-        while i < total and a[i] == b[j]:
-            i += 1
-            j += 1
-        if i == total:
-            return found
-        at, other = i, j
-        while a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-        found.append((at, i + 1 - at, j + 1 - other))
-        at, shift = i + 1, j - i
-
-
-def group_sizes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of each side form each group; see ``irregular_groups``."""
-    at, n_a, n_b = np.array(irregular_groups(a, b), np.int64).reshape(-1, 3).T
-    sizes_a = np.ones(len(a) - (n_a - 1).sum(), np.int32)
-    sizes_b = sizes_a.copy()
-    group = at - np.cumsum(n_a - 1) + n_a - 1
-    sizes_a[group], sizes_b[group] = n_a, n_b
-    return sizes_a, sizes_b
+    ends_a, ends_b = np.zeros((2, a[-1] + 1), bool)
+    ends_a[a] = ends_b[b] = True
+    return tuple(np.diff(np.flatnonzero(met), prepend=-1).astype(np.int32) for met in (ends_b[a], ends_a[b]))
+
+
+class _Aligner:
+    """Aligns texts piece by piece and remembers the pieces it has seen; starts afresh when they have many tokens."""
+
+    def __init__(self, byte_level: str, sentence: str):
+        self._encode_a = byte_level_encoder(byte_level)
+        model = ModelProto.FromString(Path(sentence).read_bytes())
+        model.normalizer_spec.add_dummy_prefix = False  # texts come with their leading space
+        self._model = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self._tokens_b = sentence_tokens(sentence)
+        self._lengths = [np.array(list(map(len, x))) for x in (byte_level_tokens(byte_level), self._tokens_b)]
+        # A vocabulary with tokens across the cuts needs whole texts.
+        self._split = PIECES.findall if all(len(PIECES.findall(x.decode(errors="replace"))) < 2
+                                            for x in self._tokens_b) else lambda text: [text]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers = defaultdict(count().__next__)
+        # Where each piece's ids of both sides and its groups start, and the lists themselves, one after the other.
+        self._starts = [np.zeros(1, np.int64)] * 3
+        self._values = [np.zeros(0, np.int32)] * 4
+
+    def _learn(self, pieces: list[str]) -> None:
+        b = [ids if b"".join(map(self._tokens_b.__getitem__, ids)) == piece.encode() else []
+             for piece, ids in zip(pieces, self._model.encode(pieces, num_threads=1))]
+        a = [self._encode_a(piece) if ids else [] for piece, ids in zip(pieces, b)]
+        ends = [np.cumsum(list(map(len, side))) for side in (a, b)]
+        ids = [np.fromiter(chain.from_iterable(side), np.int32) for side in (a, b)]
+        if not len(ids[0]):
+            sizes = ids
+        else:
+            sizes = group_sizes(*[np.cumsum(lengths[side]) for lengths, side in zip(self._lengths, ids)])
+        ends.append(np.searchsorted(np.cumsum(sizes[0]), ends[0], "right"))
+        self._starts = [np.concatenate([x, x[-1] + new]) for x, new in zip(self._starts, ends)]
+        self._values = [np.concatenate(x) for x in zip(self._values, (*ids, *sizes))]
+
+    def align(self, texts: list[str | None]) -> list[pa.ListArray]:
+        """The lists that ``aligned_tokens`` describes, for each text."""
+        if len(self._values[0]) > MEMO_TOKENS:
+            self._forget()
+        known, found, n_pieces = len(self._numbers), [], []
+        for text in texts:
+            pieces = self._split(" " + text) if text else ()
+            found.extend(map(self._numbers.__getitem__, pieces))
+            n_pieces.append(len(pieces))
+        if len(self._numbers) > known:
+            self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
+        found, row = np.array(found, np.int64), np.repeat(np.arange(len(texts)), n_pieces)
+        # A piece without groups isn't spelt by its tokens, nor is its text then.
+        groups = self._starts[2]
+        spelt = np.ones(len(texts), bool)
+        spelt[row[groups[found] == groups[found + 1]]] = False
+        found, row = found[spelt[row]], row[spelt[row]]
+        lists = []
+        for starts, values in zip(self._starts, (self._values[:1], self._values[1:2], self._values[2:])):
+            lengths = starts[found + 1] - starts[found]
+            at = np.repeat(starts[found] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(row, lengths, len(texts)))]).astype(np.int32)
+            lists += [pa.ListArray.from_arrays(offsets, x[at]) for x in values]
+        return lists
 
 
 @lru_cache(maxsize=2)
-def _tokenizers(byte_level: str, sentence: str):
-    """Both encoders, the bytes of every token of the second, and for each side how many bytes tokens have."""
-    pieces = sentence_tokens(sentence)
-    return (byte_level_encoder(byte_level), SentencePieceProcessor(model_file=sentence).encode, pieces,
-            np.array(list(map(len, byte_level_tokens(byte_level)))), np.array(list(map(len, pieces))))
+def _aligner(byte_level: str, sentence: str) -> _Aligner:
+    return _Aligner(byte_level, sentence)
 
 
-def aligned_tokens(text: str | None, byte_level: str, sentence: str) -> tuple[Sequence[int], ...]:
+def aligned_tokens(text: str | None, byte_level: str, sentence: str) -> tuple[np.ndarray, ...]:
     """Ids of both tokenizers for a space and ``text``, and the sizes of their groups.
 
     All four are empty for missing and empty text, and where the second
     tokenizer's pieces don't spell the text byte for byte, since it may
     replace characters. Byte-level tokens always spell it.
     """
-    if not text:
-        return (), (), (), ()
-    encode_a, encode_b, pieces, lengths_a, lengths_b = _tokenizers(byte_level, sentence)
-    spaced, b = " " + text, encode_b(text)
-    if b"".join(map(pieces.__getitem__, b)) != spaced.encode():
-        return (), (), (), ()
-    # Arrow takes arrays of the type that it stores as they are, and converts others one number at a time.
-    a, b = np.array(encode_a(spaced), np.int32), np.array(b, np.int32)
-    return a, b, *group_sizes(np.cumsum(lengths_a[a]), np.cumsum(lengths_b[b]))
+    return tuple(x.flatten().to_numpy() for x in _aligner(byte_level, sentence).align([text]))
 
 
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
@@ -150,10 +178,9 @@ def align_texts(df: DataFrame, byte_level: str, sentence: str, id_col: str = "do
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _Counts()
         for batch in batches:
-            aligned = zip(*[aligned_tokens(text, byte_level, sentence) for text in batch.column(1).to_pylist()])
-            columns = [pa.array(x, lists) for x in aligned]
-            if not columns:
+            if not len(batch):
                 continue
+            columns = _aligner(byte_level, sentence).align(batch.column(1).to_pylist())
             counts.add(_links(columns))
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *[pa.nulls(len(batch), numbers)] * 2],
                                              names=["id", *LISTS, "links", "n"])

@@ -19,6 +19,7 @@ from tests.llm.test_encoding import ODD
 A, B = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
 BY_RANK, BYTE_TOKENS, WHOLE = byte_level_encoder(A), byte_level_tokens(A), Tokenizer.from_file(A)
 WHOLE.encode_special_tokens = True
+PIECES_B, BYTES_B = SentencePieceProcessor(model_file=B), sentence_tokens(B)
 
 
 @settings(max_examples=1500, deadline=None)
@@ -44,6 +45,29 @@ def test_tokens_have_the_type_that_is_stored():
         assert numbers.dtype == np.int32
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.one_of(ODD, st.sampled_from(["it's", " word.", "naïve", "  ", "();\r\n", "\t", "▁", "l'eau"])), max_size=6)
+       .map("".join))
+def test_pieces_align_like_whole_texts(text):
+    a, b, a_sizes, b_sizes = (x.tolist() for x in alignment.aligned_tokens(text, A, B))
+    whole = PIECES_B.encode(text)
+    if not text or b"".join(BYTES_B[i] for i in whole) != (" " + text).encode():
+        assert a == b == a_sizes == b_sizes == []
+        return
+    assert (a, b) == (WHOLE.encode(" " + text, add_special_tokens=False).ids, whole)
+    ends = [np.cumsum([len(tokens[i]) for i in ids]) for tokens, ids in ((BYTE_TOKENS, a), (BYTES_B, b))]
+    assert [a_sizes, b_sizes] == [x.tolist() for x in alignment.group_sizes(*ends)]
+
+
+def test_a_repeated_piece_is_encoded_once(monkeypatch):
+    aligner, learnt = alignment._Aligner(A, B), []
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda pieces: (learnt.extend(pieces), learn(pieces)))
+    aligner.align(["one two, two", None, "two one"])
+    aligner.align(["two three"])
+    assert learnt == [" one", " two", ",", " three"]
+
+
 def test_groups_are_written_in_decimal():
     a, b, a_sizes, b_sizes = map(np.array, ([0, 50256, 7], [31999, 10, 0], [2, 1], [1, 2]))
     assert alignment.groups_as_text(a, b, a_sizes, b_sizes) == b"0,50256|31999;7|10,0"
