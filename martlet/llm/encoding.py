@@ -14,6 +14,7 @@ import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 
@@ -26,6 +27,7 @@ _WORD = f"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?![^{_SPACE}{_MARKS}])"
 # Byte-level vocabularies attach one leading space to a word, so a piece takes
 # the white-space character before it; longer runs leave pieces of their own.
 _SPACED_PIECES = re.compile(f"[{_SPACE}]?(?:{_WORD}|[^{_SPACE}]+)|[{_SPACE}]+(?![^{_SPACE}])")
+_SINGLE_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+").fullmatch
 _BARE_PIECES = re.compile(f"{_WORD}|[^{_SPACE}]+")
 
 MEMO_PIECES = 800_000
@@ -49,6 +51,30 @@ class _PieceIds(dict):
         return ids
 
 
+def _byte_characters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    # Printable bytes stand for themselves, all others for the characters from 256 on, in order.
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = count(256)
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+def _word_encoder(tokenizer) -> Callable[[str], list[int]]:
+    """A function from a piece to its ids that hands single words straight to the byte-level model.
+
+    The tokenizer wouldn't split such a piece either; without looking for
+    names and splits, a new word takes a third of the time.
+    """
+    merge, characters = tokenizer.model.tokenize, _byte_characters()
+
+    def encode(piece: str) -> list[int]:
+        if _SINGLE_WORD(piece):
+            return [token.id for token in merge("".join([characters[b] for b in piece.encode()]))]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return encode
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """``name`` in ``folder``, which defaults to the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -70,7 +96,8 @@ def text_encoder(path: str, plain_names: bool = False) -> Callable[[str | None],
         settings = json.load(file)
     byte_level = (settings["pre_tokenizer"] or {}).get("type") == "ByteLevel"
     pieces = (_SPACED_PIECES if byte_level else _BARE_PIECES).findall
-    ids_of = _PieceIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids).__getitem__
+    ids_of = _PieceIds(_word_encoder(tokenizer) if byte_level and not settings["normalizer"] else
+                       lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids).__getitem__
 
     def encode(text: str | None) -> bytes:
         return b"".join(map(ids_of, pieces(text))) if text else b""
@@ -90,10 +117,7 @@ def text_encoder(path: str, plain_names: bool = False) -> Callable[[str | None],
 
 def byte_level_tokens(path: str) -> list[bytes]:
     """The bytes of every token of a byte-level vocabulary, by id."""
-    # Printable bytes stand for themselves, all others for the characters from 256 on, in order.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(printable))
-    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    byte_of = {c: b for b, c in enumerate(_byte_characters())}
     with open(path, encoding="utf-8") as file:
         settings = json.load(file)
     vocabulary = settings["model"]["vocab"] | {t["content"]: t["id"] for t in settings["added_tokens"]}

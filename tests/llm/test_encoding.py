@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from martlet.llm.encoding import text_encoder, tokenizer_path
+from martlet.llm.encoding import _word_encoder, text_encoder, tokenizer_path
 
 NAMES = ("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>")
 ODD = st.text(alphabet=st.one_of(st.sampled_from(list(" \n\t\r_-…\x1c\x1f\x85\xa0　aAbΣé'1.,!<|>́​中")),
@@ -34,3 +34,13 @@ def test_piecewise_ids_equal_whole_text_ids(name, plain_names):
         assert np.frombuffer(encoder(text), dtype="<u4").tolist() == whole.encode(
             text, add_special_tokens=False).ids
     assert encoder(None) == b""
+
+
+def test_single_words_go_straight_to_the_model():
+    class Tokenizing:
+        """Has the model of a tokenizer and can't split text."""
+        model = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).model
+
+    whole, encode = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), _word_encoder(Tokenizing)
+    for word in (" Tokenisation", "naïvely", " Žižek", "x", " ßƻǃɏ"):
+        assert encode(word) == whole.encode(word, add_special_tokens=False).ids
