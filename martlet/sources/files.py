@@ -133,14 +133,14 @@ def read_json_documents(spark: SparkSession, pattern: str, epoch_unit: str = "ms
     """Every JSON document matching ``pattern`` as one table of text cells.
 
     A document is either an array of records or a column-oriented object
-    ``{column: {row label: value}}``. Records become rows where they are
-    read; column objects become (document, row, column, value) cells, pivoted
-    to one row per (document, row). Documents go by number there, as a path in
-    every cell would take more memory than the cell. A column that a row lacks
-    is null. Values arrive as their JSON text (numbers keep their digits, so
-    integers are never widened to floating point). Each document must fit in
-    one task. Columns named like times are parsed with
-    ``json_time_value``.
+    ``{column: {row label: value}}``. Both become rows where they are read.
+    Only column objects whose columns don't all list the same rows in the same
+    order become (document, row, column, value) cells, pivoted to one row per
+    (document, row), since sorting cells takes many times the memory of the
+    document. A column that a row lacks is null. Values arrive as their JSON
+    text (numbers keep their digits, so integers are never widened to floating
+    point). Each document must fit in one task. Columns named like times are
+    parsed with ``json_time_value``.
     """
     list_files(spark, pattern)
     docs = spark.read.text(pattern, wholetext=True).select(
@@ -148,13 +148,22 @@ def read_json_documents(spark: SparkSession, pattern: str, epoch_unit: str = "ms
     records = docs.filter(F.col("_doc").startswith("[")).select(
         F.explode(F.from_json("_doc", "array<map<string,string>>")).alias("_rec"))
     columns = docs.filter(F.col("_doc").startswith("{")).select(
-        "_number", F.explode(F.from_json("_doc", "map<string,map<string,string>>")).alias("_col", "_cells"))
-    found = records.select(F.explode(F.map_keys("_rec")).alias("_col")).union(columns.select("_col")).distinct()
-    names = sorted(r["_col"] for r in found.collect())
-    cells = columns.select("_number", "_col", F.explode("_cells").alias("_row", "_val"))
-    pivoted = cells.groupBy("_number", "_row").pivot("_col", names).agg(F.first("_val"))
-    wide = records.select(*[F.col("_rec")[n].alias(n) for n in names]).union(
-        pivoted.select(*[F.col(f"`{n}`") for n in names]))
+        "_number", F.from_json("_doc", "map<string,map<string,string>>").alias("_columns"))
+    labels = F.map_keys(F.get(F.map_values("_columns"), F.lit(0)))
+    even = F.coalesce(F.forall(F.map_values("_columns"), lambda cells: F.map_keys(cells) == labels)
+                      & (F.size(F.array_distinct(labels)) == F.size(labels)), F.lit(False))
+    found = records.select(F.explode(F.map_keys("_rec")).alias("_col"), F.lit(True).alias("_even")).union(
+        columns.select(F.explode(F.map_keys("_columns")).alias("_col"), even.alias("_even"))).distinct().collect()
+    names = sorted({r["_col"] for r in found})
+    wide = records.select(*[F.col("_rec")[n].alias(n) for n in names])
+    if names:
+        values = [F.coalesce(F.map_values(F.col("_columns")[n]), F.array().cast("array<string>")) for n in names]
+        wide = wide.union(columns.select(F.inline(F.when(even, F.arrays_zip(*values))).alias(*names)))
+    if not all(r["_even"] for r in found):
+        cells = (columns.select("_number", F.explode(F.when(~even, F.col("_columns"))).alias("_col", "_cells"))
+                 .select("_number", "_col", F.explode("_cells").alias("_row", "_val")))
+        pivoted = cells.groupBy("_number", "_row").pivot("_col", names).agg(F.first("_val"))
+        wide = wide.union(pivoted.select(*[F.col(f"`{n}`") for n in names]))
     out = [F.col(f"`{n}`") if not _is_time_column(n) else json_time_value(F.col(f"`{n}`"), epoch_unit).alias(n)
            for n in names]
     return wide.select(*out)
@@ -184,7 +193,8 @@ def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 # ---------------------------------------------------------------- workbooks
 
-CELL_SCHEMA = "_file string, _row long, _col string, _val string"
+# Rows of a workbook that are handed from Python to Spark at once.
+SHEET_ROWS_AT_ONCE = 10_000
 
 
 def _cell_text(value) -> str | None:
@@ -217,27 +227,19 @@ def decode_first_sheet(content: bytes) -> list[list]:
         return first_sheet_rows(content)
 
 
-def _workbook_cells(decoder):
+def _workbook_rows(decoder):
     def run(batches):
         for pdf in batches:
-            files, rows, cols, vals = [], [], [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for content in pdf["content"]:
                 table = decoder(bytes(content))
                 if not table:
                     continue
                 header = [_cell_text(h) or f"_c{i}" for i, h in enumerate(table[0])]
-                for r, values in enumerate(table[1:]):
-                    for name, value in zip(header, values):
-                        files.append(path)
-                        rows.append(r)
-                        cols.append(name)
-                        vals.append(_cell_text(value))
-                    for name in header[len(values):]:
-                        files.append(path)
-                        rows.append(r)
-                        cols.append(name)
-                        vals.append(None)
-            yield pd.DataFrame({"_file": files, "_row": rows, "_col": cols, "_val": vals})
+                places = {name: header.index(name) for name in header}
+                for start in range(1, len(table), SHEET_ROWS_AT_ONCE):
+                    yield pd.DataFrame({"_cells": [
+                        {name: _cell_text(values[i]) if i < len(values) else None for name, i in places.items()}
+                        for values in table[start:start + SHEET_ROWS_AT_ONCE]]})
     return run
 
 
@@ -245,14 +247,13 @@ def read_workbooks(spark: SparkSession, pattern: str, decoder=decode_first_sheet
     """The first sheet of every workbook matching ``pattern``, united by header name.
 
     Workbooks are decoded on executors (one workbook per call of
-    ``decoder``, which returns the sheet's rows, header first). Cells
-    arrive as text as written (a country may be ``NA``); only empty cells
-    are null.
+    ``decoder``, which returns the sheet's rows, header first), so a task
+    needs memory for one workbook's values. Cells arrive as text as written
+    (a country may be ``NA``); only empty cells are null.
     """
     ship_package(spark)
     list_files(spark, pattern)
-    books = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    cells = books.mapInPandas(_workbook_cells(decoder), CELL_SCHEMA)
-    names = [r["_col"] for r in cells.select("_col").distinct().collect()]
-    wide = cells.groupBy("_file", "_row").pivot("_col", sorted(names)).agg(F.first("_val"))
-    return wide.drop("_file", "_row")
+    books = spark.read.format("binaryFile").load(pattern).select("content")
+    rows = books.mapInPandas(_workbook_rows(decoder), "_cells map<string,string>")
+    names = rows.select(F.explode(F.map_keys("_cells")).alias("_col")).distinct().collect()
+    return rows.select(*[F.col("_cells")[name].alias(name) for name in sorted(r["_col"] for r in names)])

@@ -44,37 +44,60 @@ def _first_sheet_path(book: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _elements(part, tag: str):
+    """Each ``tag`` element of an XML part in turn, forgotten once it has been used."""
+    name, parents = f"{{{_NS['m']}}}{tag}", []
+    for event, node in ElementTree.iterparse(part, events=("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == name:
+            yield node
+            if parents:
+                parents[-1].remove(node)
+
+
+def _cell_value(cell, shared: list[str]):
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return _text(node) if node is not None else None
+    value_node = cell.find("m:v", _NS)
+    raw = value_node.text if value_node is not None else None
+    if kind == "b":
+        return raw == "1" if raw is not None else None
+    if raw is None or kind in ("str", "e"):
+        return raw
+    if kind == "s":
+        return shared[int(raw)]
+    return int(raw) if re.fullmatch(r"-?[0-9]+", raw) else float(raw)
+
+
 def first_sheet_rows(content: bytes) -> list[list]:
-    """Rows of the first sheet, padded with None to the widest row."""
+    """Rows of the first sheet, padded with None to the widest row.
+
+    The sheet is read row by row: its XML tree would take many times the
+    memory of its values.
+    """
+    rows: list[list] = []
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
-            table = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in table.findall("m:si", _NS)]
-        sheet = ElementTree.fromstring(book.read(_first_sheet_path(book)))
-    rows: dict[int, dict[int, object]] = {}
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r")) - 1
-        cells = rows.setdefault(r, {})
-        for position, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            c = _column_index(_REF.match(ref).group(1)) if ref else position
-            kind = cell.get("t", "n")
-            value_node = cell.find("m:v", _NS)
-            raw = value_node.text if value_node is not None else None
-            if kind == "s":
-                value = shared[int(raw)] if raw is not None else None
-            elif kind == "inlineStr":
-                node = cell.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            elif kind == "b":
-                value = raw == "1" if raw is not None else None
-            elif kind in ("str", "e"):
-                value = raw
-            else:
-                value = None if raw is None else (int(raw) if re.fullmatch(r"-?[0-9]+", raw) else float(raw))
-            cells[c] = value
-    if not rows:
-        return []
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows.get(r, {}).get(c) for c in range(width)] for r in range(max(rows) + 1)]
+            with book.open("xl/sharedStrings.xml") as part:
+                shared = [_text(si) for si in _elements(part, "si")]
+        with book.open(_first_sheet_path(book)) as part:
+            for row in _elements(part, "row"):
+                r = int(row.get("r")) - 1
+                while len(rows) <= r:
+                    rows.append([])
+                values = rows[r]
+                for position, cell in enumerate(row.findall("m:c", _NS)):
+                    ref = cell.get("r")
+                    c = _column_index(_REF.match(ref).group(1)) if ref else position
+                    values.extend([None] * (c + 1 - len(values)))
+                    values[c] = _cell_value(cell, shared)
+    width = max(map(len, rows), default=0)
+    for values in rows:
+        values.extend([None] * (width - len(values)))
+    return rows

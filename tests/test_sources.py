@@ -6,9 +6,12 @@ All file contents here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
 import tempfile
+import tracemalloc
+import zipfile
 from decimal import Decimal
 
 import pytest
@@ -18,6 +21,7 @@ from martlet.schemas import RAW_SCHEMAS
 from martlet.sources import files
 from martlet.sources.generate import generate_activities
 from martlet.sources.warehouse import Warehouse
+from martlet.sources.xlsx import first_sheet_rows
 
 
 @pytest.fixture()
@@ -85,6 +89,20 @@ def test_cells_of_json_documents_carry_no_path(spark, folder):
     assert "file_path" not in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_only_uneven_column_documents_are_put_together_from_cells(spark, folder):
+    write(f"{folder}/even-1.json", '{"a": {"0": 1, "1": null}, "b": {"0": "x", "1": "y"}}')
+    write(f"{folder}/even-2.json", '{"b": {"5": "z"}}')
+    even = [("1", "x"), (None, "y"), (None, "z")]
+    df = files.read_json_documents(spark, f"{folder}/even-*.json")
+    assert rows(df) == sorted(even, key=repr)
+    assert "Aggregate" not in df._jdf.queryExecution().optimizedPlan().toString()
+    write(f"{folder}/uneven-1.json", '{"a": {"0": 2, "1": 3}, "b": {"1": "p", "0": "q"}}')
+    write(f"{folder}/uneven-2.json", '{"a": null, "b": {"0": "r"}}')
+    write(f"{folder}/none.json", '{}')
+    df = files.read_json_documents(spark, f"{folder}/*.json")
+    assert rows(df) == sorted([*even, ("2", "q"), ("3", "p"), (None, "r")], key=repr)
+
+
 def test_avro_keeps_nullable_bigints(spark, folder):
     df = spark.createDataFrame([(1, 2, 3, 4, None), (2, 2, 3, 4, 5)], RAW_SCHEMAS["order_item"])
     files.write_avro(df, f"{folder}/items")
@@ -94,9 +112,6 @@ def test_avro_keeps_nullable_bigints(spark, folder):
 
 
 def test_workbooks_first_sheet_only(spark, folder):
-    from martlet.sources.xlsx import first_sheet_rows
-
-    import zipfile
     sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
              '<row r="1"><c r="A1" t="inlineStr"><is><t>id</t></is></c><c r="B1" t="inlineStr"><is><t>name</t>'
              '</is></c></row><row r="2"><c r="A2"><v>1</v></c><c r="B2" t="inlineStr"><is><t>Kitchen </t></is>'
@@ -125,6 +140,49 @@ def test_workbooks_first_sheet_only(spark, folder):
     assert rows(df) == [(1, "Kitchen "), (2, None), (3, "NA"), (4, "None")]
 
 
+def _workbook(sheet_rows: str) -> bytes:
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                                      '<sheet name="a" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", (
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'))
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t>id</t></si><si><r><t>na</t></r><r><t>me</t></r></si></sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{sheet_rows}</sheetData></worksheet>')
+    return content.getvalue()
+
+
+def test_a_sheet_takes_little_more_memory_than_its_values():
+    n = 20_000
+    content = _workbook("".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c><c r="B{r}" t="inlineStr"><is><t>name {r}</t></is></c></row>'
+                                for r in range(1, n + 1)))
+    tracemalloc.start()
+    try:
+        found = first_sheet_rows(content)
+        kept, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [[r, f"name {r}"] for r in range(1, n + 1)]
+    assert most < 1.5 * kept
+
+
+def test_workbooks_with_gaps_and_other_columns_are_united_by_header(spark, folder):
+    first = _workbook('<row r="1"><c t="s"><v>0</v></c><c t="s"><v>1</v></c></row>'
+                      '<row r="2"><c r="A2"><v>1</v></c><c r="C2"><v>2.5</v></c></row>'
+                      '<row r="4"><c r="B4" t="str"><v>x</v></c></row>')
+    second = _workbook('<row r="1"><c r="A1" t="s"><v>1</v></c></row><row r="2"><c r="A2" t="b"><v>1</v></c></row>')
+    assert first_sheet_rows(first) == [["id", "name", None], [1, None, 2.5], [None, None, None], [None, "x", None]]
+    for name, content in (("a", first), ("b", second)):
+        with open(f"{folder}/{name}.xlsx", "wb") as handle:
+            handle.write(content)
+    df = files.read_workbooks(spark, f"{folder}/*.xlsx")
+    assert df.columns == ["_c2", "id", "name"]
+    assert rows(df) == sorted([("2.5", "1", None), (None, None, None), (None, None, "x"), (None, None, "True")], key=str)
+
+
 def test_replacing_a_table_keeps_only_the_second_version(spark, folder):
     warehouse = Warehouse(spark, f"{folder}/wh")
     warehouse.replace(spark.createDataFrame([(1, "a")], "id bigint, name string"), "order")
